@@ -1,0 +1,8 @@
+"""DuckDB statements that state what some queries return, used as tests.
+
+Each statement reads the tables as views named after them. Only queries
+whose result does not depend on JSON decoding are stated here; the decoding
+queries are tested against hand-built records and brute-force replays.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

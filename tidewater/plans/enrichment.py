@@ -78,14 +78,18 @@ def lineage(order_field: str, product_field: str) -> F.Column:
     return F.when(~F.col("p_has_audit"), F.raise_error(message)).otherwise(merged)
 
 
-def merge_order_product(pairs: DataFrame) -> DataFrame:
-    """The merged record of each (order, product version) pair, as flat columns."""
+def merge_order_product(pairs: DataFrame, keep: list | None = None) -> DataFrame:
+    """The merged record of each (order, product version) pair, as flat columns.
+
+    ``keep`` adds further columns of the pairs (such as the version's id).
+    """
     return pairs.select(
         "order_partition", "order_offset", "timestamp", "catalog_number",
         F.col("key_country").alias("country"), "order_number", "quantity", "sales_date",
         "value_country", *[F.col("p_" + c).alias(c) for c in PRODUCT_PAYLOAD],
         lineage("event_name", "p_event_name").alias("event_name"),
-        lineage("source_system", "p_source_system").alias("source_system"))
+        lineage("source_system", "p_source_system").alias("source_system"),
+        *(keep or []))
 
 
 def as_of_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,

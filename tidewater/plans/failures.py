@@ -13,6 +13,39 @@ from tidewater.sources.records import table_path
 BLOCK_COLUMNS = ["app_id", "block", "first_failure_id", "last_failure_id", "first_at",
                  "last_at", "span_ms", "is_burst"]
 
+# DuckDB statements stating the results, over the tables as views.
+FAILURE_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT ON (failure_id) * FROM failure_events)
+SELECT app_id, exception_class, CAST(failed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS failures, count(DISTINCT thread_name) AS threads,
+       count(message) AS with_message, min(failed_at) AS first_at, max(failed_at) AS last_at
+FROM f GROUP BY ALL
+"""
+
+FAILURE_BLOCKS_SQL = """
+WITH f AS (SELECT DISTINCT ON (failure_id) failure_id, app_id, failed_at FROM failure_events),
+n AS (SELECT f.*, coalesce(c.max_failures, 5) AS n, coalesce(c.failure_window_ms, 10000) AS w,
+             row_number() OVER (PARTITION BY f.app_id ORDER BY failed_at, failure_id) AS rn
+      FROM f LEFT JOIN country_configs c USING (app_id)),
+b AS (SELECT app_id, (rn - 1) // n + 1 AS block, any_value(n) AS n, any_value(w) AS w,
+             count(*) AS size, arg_min(failure_id, rn) AS first_failure_id,
+             arg_max(failure_id, rn) AS last_failure_id, min(failed_at) AS first_at,
+             max(failed_at) AS last_at
+      FROM n GROUP BY app_id, (rn - 1) // n + 1)
+SELECT app_id, CAST(block AS BIGINT) AS block, first_failure_id, last_failure_id, first_at, last_at,
+       CAST((epoch_us(last_at) - epoch_us(first_at)) // 1000 AS BIGINT) AS span_ms,
+       (epoch_us(last_at) - epoch_us(first_at)) <= w * 1000 AS is_burst
+FROM b WHERE size = n
+"""
+
+SHUTDOWN_TIMES_SQL = """
+WITH blocks AS (""" + FAILURE_BLOCKS_SQL + """),
+cfg AS (SELECT app_id, max_failures FROM country_configs)
+SELECT app_id, arg_min(last_at, block) AS shutdown_at,
+       CAST(min(block) * any_value(coalesce(max_failures, 5)) AS BIGINT) AS failures_seen
+FROM blocks LEFT JOIN cfg USING (app_id) WHERE is_burst GROUP BY app_id
+"""
+
 # Service configurations are one row per deployed service.
 MAX_SERVICES = 10_000
 

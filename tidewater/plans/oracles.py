@@ -5,4 +5,18 @@ whose result does not depend on JSON decoding are stated here; the decoding
 queries are tested against hand-built records and brute-force replays.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from tidewater.plans.failures import FAILURE_BLOCKS_SQL, FAILURE_SUMMARY_SQL, SHUTDOWN_TIMES_SQL
+from tidewater.plans.record_stats import (FIRST_COPIES_SQL, LATE_RECORDS_SQL, LATER_COPIES_SQL,
+                                          PARTITION_STATS_SQL)
+from tidewater.plans.routing_jobs import SOURCE_RECORDS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "partition_stats": PARTITION_STATS_SQL,
+    "dedupe_raw_orders": FIRST_COPIES_SQL,
+    "duplicate_order_records": LATER_COPIES_SQL,
+    "out_of_order_records": LATE_RECORDS_SQL,
+    "source_records": SOURCE_RECORDS_SQL,
+    "failure_summary": FAILURE_SUMMARY_SQL,
+    "failure_bursts": FAILURE_BLOCKS_SQL,
+    "shutdown_times": SHUTDOWN_TIMES_SQL,
+}

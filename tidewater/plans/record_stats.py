@@ -11,6 +11,43 @@ from tidewater.sources.records import distinct_records
 
 COPY_KEY = ["key", "value", "timestamp"]
 
+# DuckDB statements stating the results, over the tables as views.
+PARTITION_STATS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") * FROM order_records)
+SELECT partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM r GROUP BY partition
+"""
+
+FIRST_COPIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+           FROM order_records),
+g AS (SELECT *, row_number() OVER (PARTITION BY key, value, "timestamp"
+                                   ORDER BY partition, "offset") AS rn FROM r)
+SELECT partition, "offset", key, value, "timestamp" FROM g WHERE rn = 1
+"""
+
+LATER_COPIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
+           FROM order_records),
+g AS (SELECT *, row_number() OVER w AS rn, first_value(partition) OVER w AS first_partition,
+             first_value("offset") OVER w AS first_offset
+      FROM r WINDOW w AS (PARTITION BY key, value, "timestamp" ORDER BY partition, "offset"))
+SELECT partition, "offset", first_partition, first_offset FROM g WHERE rn > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp"
+           FROM order_records),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM r)
+SELECT partition, "offset", "timestamp",
+       CAST(floor((epoch_us(prev_max) - epoch_us("timestamp")) / 1000) AS BIGINT) AS behind_ms
+FROM m WHERE epoch_us(prev_max) - epoch_us("timestamp") > CAST(3600 AS BIGINT) * 1000000
+"""
+
 
 def _first_copies(records: DataFrame) -> DataFrame:
     """Per group of copies (equal key, value and timestamp; nulls equal): the first record.

@@ -12,6 +12,12 @@ from tidewater.session import new_work_dir
 from tidewater.sources.records import (ENVELOPE, ENVELOPE_COLUMNS, distinct_records,
                                        read_records, table_path)
 
+# DuckDB statement stating the result, over the tables as views.
+SOURCE_RECORDS_SQL = """
+SELECT DISTINCT ON (partition, "offset") key, value, topic, partition, "offset", "timestamp"
+FROM order_records
+"""
+
 BRANCH_CANONICAL = "canonical"
 BRANCH_DEAD_LETTER = "dead_letter"
 

@@ -43,27 +43,31 @@ def variant_schema(contract: Contract) -> T.StructType:
         + [T.StructField(CORRUPT, T.StringType())])
 
 
-def _is_container(v: Column) -> Column:
-    """True when a variant leaf holds an object or an array."""
-    kind = F.schema_of_variant(v)
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
-
-
 def variant_text(v: Column) -> Column:
     """The text of a scalar variant: strings as given, numbers and booleans as written."""
     return F.try_variant_get(v, "$", "string")
 
 
+def container_flag(v: Column, text: Column) -> Column:
+    """True when a variant leaf holds an object or an array.
+
+    Its text then starts with a brace or a bracket; only for such text (rare,
+    and also possible for a genuine string) is the leaf rendered as JSON,
+    where a string would start with a quote instead.
+    """
+    maybe = F.substring(text, 1, 1).isin("{", "[")
+    return F.when(maybe, F.substring(F.to_json(v), 1, 1).isin("{", "[")).otherwise(F.lit(False))
+
+
 def lenient_boolean(v: Column) -> Column:
-    """true, 'true' or 1 read as true; false, 'false' or 0 as false; else null."""
-    kind = F.schema_of_variant(v)
-    text = variant_text(v)
-    is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    return (F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-             .when((kind == "STRING") & (text == "true"), F.lit(True))
-             .when((kind == "STRING") & (text == "false"), F.lit(False))
-             .when(is_int & (text == "1"), F.lit(True))
-             .when(is_int & (text == "0"), F.lit(False))
+    """true, 'true' or 1 read as true; false, 'false' or 0 as false; else null.
+
+    Decided on the leaf's JSON rendering, which tells a boolean (true) from a
+    string ("true") and an integer (1) from a decimal (1.0).
+    """
+    rendered = F.to_json(v)
+    return (F.when(rendered.isin("true", '"true"', "1"), F.lit(True))
+             .when(rendered.isin("false", '"false"', "0"), F.lit(False))
              .otherwise(F.lit(None).cast("boolean")))
 
 
@@ -72,41 +76,62 @@ def parse_document(value: Column, contract: Contract) -> Column:
     return F.from_json(value, variant_schema(contract), JSON_OPTIONS)
 
 
-def document_from_parsed(parsed: Column, contract: Contract, strict_booleans: bool = False):
-    """Typed view of a parsed document.
+def leaf_name(obj: str, field: str) -> str:
+    return f"_t_{obj}__{field}"
 
-    Returns ``(decoded, doc)``: ``decoded`` is a non-null boolean, ``doc`` a
-    struct of the contract's objects holding text fields (boolean fields
-    read leniently), null unless the value decodes. An absent or null object
-    is a null struct; an absent or null field a null value.
 
-    With ``strict_booleans`` a boolean field that holds an object or array
-    makes the record fail to decode, as it would for a string field; any
-    other unreadable boolean becomes null.
-    """
-    bad_leaves = []
-    objects = []
+def flag_name(obj: str, field: str) -> str:
+    return f"_c_{obj}__{field}"
+
+
+def leaf_columns(parsed: Column, contract: Contract) -> list[Column]:
+    """One column per declared leaf: its text, or for boolean fields its lenient value."""
+    out = []
     for obj, fields in contract.objects:
-        o = parsed.getField(obj)
-        leaves = []
         for f in fields:
-            v = o.getField(f)
-            path = f"{obj}.{f}"
-            if path in contract.booleans:
-                leaves.append(lenient_boolean(v).alias(f))
+            v = parsed.getField(obj).getField(f)
+            if f"{obj}.{f}" in contract.booleans:
+                out.append(lenient_boolean(v).alias(leaf_name(obj, f)))
+            else:
+                out.append(variant_text(v).alias(leaf_name(obj, f)))
+    return out
+
+
+def flag_columns(parsed: Column, contract: Contract, strict_booleans: bool) -> list[Column]:
+    """One column per leaf that must not hold an object or array."""
+    out = []
+    for obj, fields in contract.objects:
+        for f in fields:
+            v = parsed.getField(obj).getField(f)
+            if f"{obj}.{f}" in contract.booleans:
                 if strict_booleans:
-                    bad_leaves.append(F.coalesce(_is_container(v), F.lit(False)))
+                    out.append(F.substring(F.to_json(v), 1, 1).isin("{", "[")
+                               .alias(flag_name(obj, f)))
             else:
-                leaves.append(variant_text(v).alias(f))
-                bad_leaves.append(F.coalesce(_is_container(v), F.lit(False)))
-        objects.append(F.when(o.isNotNull(), F.struct(*leaves)).alias(obj))
+                out.append(container_flag(v, F.col(leaf_name(obj, f))).alias(flag_name(obj, f)))
+    return out
+
+
+def document_columns(parsed: Column, contract: Contract):
+    """``(decoded, doc)`` built from the leaf and flag columns.
+
+    ``decoded`` is a non-null boolean; ``doc`` a struct of the contract's
+    objects, null unless the value decodes. An absent or null object is a
+    null struct; an absent or null field a null value.
+    """
+    flags = [F.coalesce(F.col(flag_name(o, f)), F.lit(False))
+             for o, fs in contract.objects for f in fs]
     any_bad = F.lit(False)
-    for b in bad_leaves:
+    for b in flags:
         any_bad = any_bad | b
-    decoded = (parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & ~any_bad)
-    decoded = F.coalesce(decoded, F.lit(False))
-    doc = F.when(decoded, F.struct(*objects))
-    return decoded, doc
+    decoded = F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & ~any_bad,
+                         F.lit(False))
+    objects = []
+    for obj, fields in contract.objects:
+        present = parsed.getField(obj).isNotNull()
+        objects.append(F.when(present, F.struct(*[F.col(leaf_name(obj, f)).alias(f)
+                                                  for f in fields])).alias(obj))
+    return decoded, F.when(decoded, F.struct(*objects))
 
 
 def encode_document(doc: Column) -> Column:

@@ -32,9 +32,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read a topic dump stored as parquet under the declared envelope."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a topic dump stored as parquet under the declared envelope.
+
+    A dump written as one large row group is scanned by one task, and every
+    JSON parse after it would run there. With ``spread`` (the default) a
+    scan planned with fewer partitions than the cluster has cores is
+    redistributed round-robin first. Only a small input can be planned that
+    way, so the extra shuffle stays small; a large input, which the scan
+    already splits across the cluster, is never reshuffled.
+    """
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_records_stream(spark: SparkSession, path: str,

@@ -77,3 +77,16 @@ def test_product_in_other_country_is_not_seen(spark):
                                                             ("13", v2, 0, 2, 5)]),
                              root, "001").collect()
     assert [r["registration_id"] for r in rows] == ["int4123"]
+
+
+def test_services_in_one_pass_equal_one_job_per_country(spark, data_dir):
+    from tidewater.plans.enrich_jobs import enrich_orders_by_config
+    base = f"{data_dir}/odd"
+    got = enrich_orders_by_config(spark, base).toPandas()
+    cfg = spark.read.parquet(f"{base}/country_configs.parquet").filter(
+        F.col("enabled") & (F.col("starting_offsets") == "earliest")).collect()
+    parts = [enrichment.enriched_rows(spark, base, r["country"]).toPandas().assign(
+        app_id=r["app_id"]) for r in cfg]
+    import pandas as pd
+    expected = pd.concat(parts, ignore_index=True)
+    assert same_rows(expected[list(got.columns)], got)

@@ -81,34 +81,96 @@ def upsert_enriched_orders(spark: SparkSession, base_dir: str, cut: str = DEFAUL
 
 def enrich_orders_by_config(spark: SparkSession, base_dir: str,
                             out_root: str | None = None) -> DataFrame:
-    """One enrichment per enabled service row of ``country_configs``.
-
-    Each service writes to the topics named in its row, under its own folder
-    keyed by app id, so services keep their progress apart. A service that
-    starts from the latest position sees none of the stored records.
+    """One enrichment per enabled service of ``country_configs``, in a single pass.
+
+    Services differ only in their country and output topics, so the topics
+    are read and parsed once: orders and products are matched to services by
+    country through a broadcast of the (bounded) configuration table, and one
+    as-of join keyed by (country, catalog number) serves every service. Each
+    service's filtered and joined outputs go to the topics named in its row.
+    A service starting from the latest position sees none of the stored
+    records, and disabled services yield nothing.
     """
     from tidewater.sources.records import table_path
     root = out_root or new_work_dir(spark, "enrich_by_config")
     configs = spark.read.parquet(table_path(base_dir, "country_configs"))
-    # One row per deployed service: a small, fixed table read to the driver
-    # to launch one job per service.
-    services = configs.filter(F.col("enabled")).collect()
-    orders, products = raw_orders(spark, base_dir), raw_products(spark, base_dir)
-    results = []
-    for svc in sorted(services, key=lambda r: r["app_id"]):
-        if svc["starting_offsets"] != "earliest":
-            continue
-        topics = Topics(canonical=svc["source_topic"], dead_letters=svc["error_topic"],
-                        filtered_orders=svc["filtered_source_topic"],
-                        filtered_products=svc["filtered_lookup_topic"],
-                        enriched=svc["join_topic"])
-        rows = enrich_orders_job(spark, orders, products, f"{root}/app_id={svc['app_id']}",
-                                 svc["country"], topics)
-        results.append(rows.select(F.lit(svc["app_id"]).alias("app_id"), *ENRICHED_COLUMNS))
-    if not results:
-        return spark.createDataFrame([], "app_id string").join(
-            enriched_rows(spark, base_dir).limit(0), how="left")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    services = configs.filter(F.col("enabled") & (F.col("starting_offsets") == "earliest"))
+    return enrich_services(spark, raw_orders(spark, base_dir), raw_products(spark, base_dir),
+                           services, root)
+
+
+def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: DataFrame,
+                    services: DataFrame, root: str) -> DataFrame:
+    """Enrich for every service row (app_id, country and topic names) in one pass."""
+    from tidewater.operators.lookup import as_of_lookup, bounded_broadcast
+    from tidewater.plans.enrichment import ENRICHED_SCHEMA, joinable_versions, merge_order_product
+    from tidewater.plans.inputs import decoded_products, product_fields
+    from tidewater.plans.pipeline import _write_topics, route_orders, topic_path
+    from tidewater.sources.records import distinct_records
+
+    svc = bounded_broadcast(services.select(
+        "app_id", "country", "source_topic", "error_topic", "filtered_source_topic",
+        "filtered_lookup_topic", "join_topic"), 10_000)
+    # The canonical and error topic names of the services (a handful of rows
+    # of configuration) decide where the routed orders go.
+    pairs = [(r["source_topic"], r["error_topic"])
+             for r in svc.select("source_topic", "error_topic").distinct().collect()]
+    empty = spark.createDataFrame([], "app_id string, " + ENRICHED_SCHEMA)
+    if not pairs:
+        return empty
+    first_topics = Topics(canonical=pairs[0][0], dead_letters=pairs[0][1])
+    _write_topics(route_orders(orders_raw, first_topics), root)
+    canonical = spark.read.parquet(topic_path(root, first_topics.canonical))
+    for canon, errors in pairs[1:]:
+        _write_topics(route_orders(orders_raw, Topics(canonical=canon, dead_letters=errors)),
+                      root)
+
+    filtered = (canonical.join(svc.select("app_id", F.col("country").alias("key_country"),
+                                          "filtered_source_topic"), "key_country")
+                .withColumn("key", F.col("catalog_number"))
+                .withColumn("topic", F.col("filtered_source_topic"))
+                .drop("filtered_source_topic"))
+    _write_topics(filtered, root)
+
+    d = decoded_products(products_raw)
+    countries = svc.select(F.col("country").alias("_c"), "app_id", "filtered_lookup_topic")
+    matched = d.join(countries, F.col("doc.key.country") == F.col("_c"), "left")
+    reason = (F.when(~F.col("decoded"), F.lit("decode"))
+               .when(F.col("doc.key.country").isNull(), F.lit("no_country"))
+               .when(F.col("_c").isNotNull() & F.col("doc.value").isNull(), F.lit("no_value")))
+    message = F.concat(F.lit("unusable product ("), reason, F.lit(") at partition "),
+                       F.col("partition").cast("string"), F.lit(" offset "),
+                       F.col("offset").cast("string"))
+    kept = matched.filter(F.when(reason.isNotNull(), F.raise_error(message))
+                          .otherwise(F.col("_c").isNotNull()))
+    prod_rows = distinct_records(kept.select(
+        F.col("doc.value.catalog_number").alias("key"), "value",
+        F.col("filtered_lookup_topic").alias("topic"), "partition", "offset", "timestamp",
+        "app_id", *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit")))
+    _write_topics(prod_rows, root)
+
+    topics = [r["filtered_source_topic"] for r in svc.select("filtered_source_topic").collect()]
+    lookups = [r["filtered_lookup_topic"] for r in svc.select("filtered_lookup_topic").collect()]
+    orders = spark.read.parquet(*[topic_path(root, t) for t in topics]).select(
+        "app_id", F.col("partition").alias("order_partition"),
+        F.col("offset").alias("order_offset"), "timestamp", "key_catalog_number",
+        "key_country", "catalog_number", "order_number", "quantity", "sales_date",
+        "value_country", "event_name", "source_system").withColumn(
+        "_ck", F.struct("app_id", "catalog_number"))
+    prods = spark.read.parquet(*[topic_path(root, t) for t in lookups])
+    versions = joinable_versions(prods.drop("key", "value"), keep=["app_id"]).withColumn(
+        "_ck", F.struct("app_id", "catalog_number")).drop("catalog_number", "app_id")
+    horizon = orders.agg(F.max("timestamp")).first()[0]
+    if horizon is None:
+        return empty
+    joined = as_of_lookup(orders, versions, "_ck", horizon)
+    merged = merge_order_product(joined, keep=["app_id"])
+    out = merged.join(svc.select("app_id", F.col("join_topic").alias("topic")), "app_id").select(
+        F.col("catalog_number").alias("key"),
+        encode_document(enriched_document(merged)).alias("value"), "topic", "app_id",
+        *ENRICHED_COLUMNS)
+    _write_topics(out, root)
+    joins = [r["join_topic"] for r in svc.select("join_topic").collect()]
+    return spark.read.parquet(*[topic_path(root, t) for t in joins]).select(
+        "app_id", *ENRICHED_COLUMNS)
+

@@ -32,6 +32,13 @@ ENRICHED_COLUMNS = [
     "event_name", "source_system",
 ]
 
+ENRICHED_SCHEMA = (
+    "order_partition int, order_offset bigint, timestamp timestamp, catalog_number string, "
+    "country string, order_number string, quantity string, sales_date string, "
+    "value_country string, is_selling boolean, model string, product_id string, "
+    "registration_id string, registration_number string, selling_status_date string, "
+    "event_name string, source_system string")
+
 # Product columns carried through the join, renamed so they cannot clash.
 PRODUCT_PAYLOAD = ["is_selling", "model", "product_id", "registration_id",
                    "registration_number", "selling_status_date"]
@@ -45,7 +52,7 @@ def country_orders(checked: DataFrame, country: str) -> DataFrame:
     return flat.dropDuplicates(["order_partition", "order_offset"])
 
 
-def joinable_versions(versions: DataFrame) -> DataFrame:
+def joinable_versions(versions: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Product versions that can match a valid order, with prefixed payload.
 
     Valid orders have five-digit catalog numbers, so other versions can never
@@ -57,7 +64,7 @@ def joinable_versions(versions: DataFrame) -> DataFrame:
         *[F.col(c).alias("p_" + c) for c in PRODUCT_PAYLOAD],
         F.col("event_name").alias("p_event_name"),
         F.col("source_system").alias("p_source_system"),
-        F.col("has_audit").alias("p_has_audit"))
+        F.col("has_audit").alias("p_has_audit"), *(keep or []))
 
 
 def horizon_of(raw: DataFrame):

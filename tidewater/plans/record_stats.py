@@ -146,16 +146,20 @@ def order_totals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_daily(spark: SparkSession, base_dir: str,
-                                 rsd: float = 0.01) -> DataFrame:
-    """Per day and key country: distinct order numbers estimated with HyperLogLog++.
-
-    Each task keeps a fixed-size sketch per group, so the estimate costs the
-    same memory however many orders a day holds; ``rsd`` 0.01 keeps the
-    error well inside 5%.
+                                 lg_config_k: int = 14) -> DataFrame:
+    """Per day and key country: distinct order numbers estimated with an HLL sketch.
+
+    Each task keeps one bounded sketch per group (2^lg_config_k slots at
+    most), merged after the shuffle, so memory does not grow with the number
+    of orders. The sketch stores exact hashes while a group is small and
+    switches to HyperLogLog registers only when it is large, so small days
+    are not hit by register collisions; at lg_config_k 14 the relative error
+    of large groups is under 1%.
     """
     v = _valid_orders(spark, base_dir)
+    sketch = F.hll_sketch_agg("order_number", lg_config_k)
     return v.groupBy(utc_date("timestamp").alias("day"), "country").agg(
-        F.approx_count_distinct("order_number", rsd).alias("est_orders"))
+        F.hll_sketch_estimate(sketch).cast("long").alias("est_orders"))
 
 
 def order_quantity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordering import position_within
+from tidewater.operators.ordering import position_within, time_slice
 
 DEFAULT_MAX_FAILURES = 5
 DEFAULT_WINDOW_MS = 10_000
@@ -28,7 +28,8 @@ def failure_blocks(failures: DataFrame, rules: DataFrame, by: str = "app_id",
     partial block is dropped. Columns: by, block, first/last failure id,
     first_at, last_at, span_ms (whole milliseconds, rounded down), is_burst.
     """
-    numbered = position_within(failures.select(by, time_col, id_col), by, [time_col, id_col])
+    numbered = position_within(failures.select(by, time_col, id_col), by, [time_col, id_col],
+                               time_slice(time_col, 3600))
     with_rule = numbered.join(F.broadcast(rules.select(by, "max_failures", "failure_window_ms")),
                               by, "left")
     n = F.coalesce(F.col("max_failures"), F.lit(DEFAULT_MAX_FAILURES)).cast("long")

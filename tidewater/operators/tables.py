@@ -8,10 +8,11 @@ given time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.time_columns import instant
+from tidewater.operators.ordering import number_slice, running_extreme, time_slice
 
 ARRIVAL = ("offset", "partition")
 
@@ -50,24 +51,25 @@ def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp") -> D
     version stays the same; valid_to is null for the last interval. Versions
     that are never current get no row.
 
-    Each key's versions are sorted in one task; changelogs hold few versions
-    per key, and only the winning version's identity travels through the sort.
+    Versions are first reduced to the best one per (key, timestamp). The
+    running maximum over time and the next change are computed per (key,
+    day) with the days before carried in, so a key holding a third of all
+    versions is spread over as many tasks as it has days.
     """
-    k = F.col(key)
-    per_time = (df.filter(k.isNotNull())
+    per_time = (df.filter(F.col(key).isNotNull())
                   .groupBy(key, time_col)
                   .agg(F.max(arrival_order()).alias("_best")))
-    by_time = Window.partitionBy(key).orderBy(time_col)
-    running = per_time.withColumn(
-        "_current", F.max("_best").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    flagged = running.withColumn("_before", F.lag("_current").over(by_time))
-    changes = flagged.filter(F.col("_before").isNull() | (F.col("_before") != F.col("_current")))
-    intervals = changes.select(
+    day = time_slice(time_col)
+    current = running_extreme(per_time, key, [time_col], "_best", "_current", day)
+    both = running_extreme(current, key, [time_col], "_best", "_before", day, inclusive=False)
+    changes = both.filter(F.col("_before").isNull() | (F.col("_before") != F.col("_current")))
+    with_next = running_extreme(changes.select(key, time_col, "_current"), key, [time_col],
+                                time_col, "valid_to", day, how="min", inclusive=False,
+                                descending=True)
+    return with_next.select(
         key, F.col("_current.partition").alias("partition"),
         F.col("_current.offset").alias("offset"),
-        F.col(time_col).alias("valid_from"),
-        F.lead(time_col).over(by_time).alias("valid_to"))
-    return intervals
+        F.col(time_col).alias("valid_from"), "valid_to")
 
 
 def previous_value_changes(df: DataFrame, key: str, value_col: str,
@@ -75,15 +77,18 @@ def previous_value_changes(df: DataFrame, key: str, value_col: str,
     """Versions whose ``value_col`` differs from the previous version of the key.
 
     Adds ``previous`` (the earlier version's value). First versions and
-    versions repeating the previous value are left out.
+    versions repeating the previous value are left out. The previous
+    version is the exclusive running maximum of (order, value), computed
+    without sorting a whole key in one task.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
-    with_prev = df.filter(F.col(key).isNotNull()).withColumn(
-        "_has_prev", F.lag(F.lit(True)).over(w)).withColumn(
-        "previous", F.lag(value_col).over(w))
-    return (with_prev.filter(F.col("_has_prev")
-                             & ~F.col("previous").eqNullSafe(F.col(value_col)))
-                     .drop("_has_prev"))
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(
+        "_ord", F.struct(*[F.col(c) for c in order_cols], F.col(value_col).alias("_v")))
+    with_prev = running_extreme(keyed, key, list(order_cols), "_ord", "_prev",
+                                number_slice(order_cols[0]), inclusive=False)
+    return (with_prev.filter(F.col("_prev").isNotNull()
+                             & ~F.col("_prev._v").eqNullSafe(F.col(value_col)))
+                     .withColumn("previous", F.col("_prev._v"))
+                     .drop("_ord", "_prev"))
 
 
 def merge_latest(stored: DataFrame, batch: DataFrame, key: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time_columns import floor_to, utc_date
+from tidewater.operators.ordering import number_slice, running_extreme
 from tidewater.plans.inputs import checked_orders, raw_orders
 from tidewater.sources.records import distinct_records
 
@@ -99,14 +100,14 @@ def out_of_order_records(spark: SparkSession, base_dir: str,
                          lateness_seconds: int = 3600) -> DataFrame:
     """Records whose timestamp is more than ``lateness`` behind earlier arrivals.
 
-    The running maximum is taken per partition in offset order, so it follows
-    the topic's own partitioning: a window partitioned by topic partition.
+    The running maximum is taken per topic partition in offset order, with a
+    running extreme over offset ranges of a million, so one busy topic
+    partition is not sorted in a single task.
     """
     records = distinct_records(raw_orders(spark, base_dir).select(
         "partition", "offset", "timestamp"))
-    w = (Window.partitionBy("partition").orderBy("offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_max = records.withColumn("_prev_max", F.max("timestamp").over(w))
+    with_max = running_extreme(records, "partition", ["offset"], "timestamp", "_prev_max",
+                               number_slice("offset"), inclusive=False)
     behind = F.unix_micros(F.col("_prev_max")) - F.unix_micros(F.col("timestamp"))
     late = with_max.filter(behind > F.lit(lateness_seconds * 1_000_000))
     return late.select("partition", "offset", "timestamp",

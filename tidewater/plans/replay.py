@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.contracts import ORDER, Contract
 from tidewater.operators.decoding import decode
-from tidewater.operators.ordering import position_within
+from tidewater.operators.ordering import number_slice, position_within
 from tidewater.operators.validation import violation_count
 from tidewater.plans.inputs import checked_orders, raw_orders
 from tidewater.plans.routing_jobs import append_batch
@@ -39,12 +39,12 @@ def with_fresh_offsets(rows: DataFrame, topic_offsets: DataFrame) -> DataFrame:
     """Give rows new offsets after the last offset of their partition, in old order.
 
     ``topic_offsets`` has the raw topic's ``partition`` and ``offset``
-    columns; only its maximum per partition is used. Positions are computed
-    with a range-partitioned numbering, so a busy partition is not sorted in
-    one task.
+    columns; only its maximum per partition is used. Positions are counted
+    per offset range with earlier ranges carried in, so a busy partition is
+    not sorted in one task.
     """
     last = topic_offsets.groupBy("partition").agg(F.max("offset").alias("_last"))
-    numbered = position_within(rows, "partition", ["offset"], out="_pos")
+    numbered = position_within(rows, "partition", ["offset"], number_slice("offset"), out="_pos")
     return (numbered.join(last, "partition", "left")
             .withColumn("replayed_from_offset", F.col("offset"))
             .withColumn("offset", F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_pos"))

@@ -114,3 +114,35 @@ def test_order_decoded_once_in_plan(spark, capsys):
     text = capsys.readouterr().out
     optimized = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("from_json(") == 1
+
+
+def test_rule_table_agrees_with_order_contract(spark, data_dir):
+    from tidewater.plans.order_checks import validate_orders
+    from tidewater.plans.rule_table import validate_with_rule_table
+    base = f"{data_dir}/odd"
+    broken = (validate_with_rule_table(spark, base)
+              .filter(F.col("source") == "order_records")
+              .select("partition", "offset").distinct())
+    invalid = validate_orders(spark, base).filter(~F.col("is_valid")).select("partition", "offset")
+    assert broken.exceptAll(invalid).count() == 0
+    assert invalid.exceptAll(broken).count() == 0
+
+
+def test_rule_table_rule_ids_on_built_records(spark):
+    from tidewater.plans.rule_table import validate_source
+    rules = spark.createDataFrame(
+        [(1, "order", "key", "required", None), (2, "order", "value.quantity", "pattern",
+                                                 "^[1-9][0-9]*$"),
+         (3, "order", "audit.event_name", "type", "string"),
+         (4, "order", "value.quantity", "max_length", "2"),
+         (5, "order", "value.sales_date", "format", "yyyy")],
+        "rule_id long, contract string, path string, rule string, arg string")
+    records = envelope(spark, [
+        ("a", GOOD, 0, 1, 0),
+        ("b", GOOD.replace('"quantity":"2"', '"quantity":"007"'), 0, 2, 0),
+        ("c", GOOD.replace('"Sales Event"', '{"x":1}'), 0, 3, 0),
+        ("d", "{'single': 1}", 0, 4, 0),
+        ("e", '{"value":{"quantity":12}}', 0, 5, 0)]).select("partition", "offset", "value")
+    got = sorted((r["offset"], r["rule_id"]) for r in
+                 validate_source(spark, records, rules, "order", "order_records").collect())
+    assert got == [(2, 2), (2, 4), (3, 3), (4, 0), (5, 1)]

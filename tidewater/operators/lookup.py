@@ -44,10 +44,8 @@ def interval_pieces(versions: DataFrame, key: str, horizon, bucket_seconds: int
     payload columns; one row per version. Pieces carry the winning version's
     payload, so the big side is shuffled once.
     """
-    intervals = version_intervals(
-        versions.select(key, "partition", "offset", time_col), key, time_col)
-    payload = versions.drop(key, time_col)
-    with_payload = intervals.join(payload, ["partition", "offset"])
+    payload = [c for c in versions.columns if c not in (key, time_col, "partition", "offset")]
+    with_payload = version_intervals(versions, key, time_col, payload)
     end = F.coalesce(F.col("valid_to"), F.lit(horizon).cast("timestamp"))
     first_b = time_bucket(F.col("valid_from"), bucket_seconds)
     # The last bucket holding an instant before ``end`` (end is exclusive for

@@ -42,7 +42,8 @@ def state_at(df: DataFrame, key: str, at, time_col: str = "timestamp") -> DataFr
     return latest_by_key(df.filter(F.col(time_col) <= at_col), key)
 
 
-def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp") -> DataFrame:
+def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp",
+                      payload: list[str] | None = None) -> DataFrame:
     """Validity intervals of the current version per key.
 
     At time t the current version is the one with the greatest (offset,
@@ -51,14 +52,19 @@ def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp") -> D
     version stays the same; valid_to is null for the last interval. Versions
     that are never current get no row.
 
+    ``payload`` names further columns of the version carried along with its
+    identity, so callers need no join back to the versions.
+
     Versions are first reduced to the best one per (key, timestamp). The
     running maximum over time and the next change are computed per (key,
     day) with the days before carried in, so a key holding a third of all
     versions is spread over as many tasks as it has days.
     """
+    payload = list(payload or [])
+    version = F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in payload])
     per_time = (df.filter(F.col(key).isNotNull())
                   .groupBy(key, time_col)
-                  .agg(F.max(arrival_order()).alias("_best")))
+                  .agg(F.max(version).alias("_best")))
     day = time_slice(time_col)
     current = running_extreme(per_time, key, [time_col], "_best", "_current", day)
     both = running_extreme(current, key, [time_col], "_best", "_before", day, inclusive=False)
@@ -69,7 +75,8 @@ def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp") -> D
     return with_next.select(
         key, F.col("_current.partition").alias("partition"),
         F.col("_current.offset").alias("offset"),
-        F.col(time_col).alias("valid_from"), "valid_to")
+        F.col(time_col).alias("valid_from"), "valid_to",
+        *[F.col("_current." + c).alias(c) for c in payload])
 
 
 def previous_value_changes(df: DataFrame, key: str, value_col: str,

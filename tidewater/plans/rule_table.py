@@ -48,6 +48,21 @@ def _schema(paths: list[str]) -> tuple[T.StructType, dict[str, list[str]]]:
     return schema, objects
 
 
+def json_kind(v) -> F.Column:
+    """The JSON type of a variant leaf, read from its rendering.
+
+    OBJECT, ARRAY, STRING, BOOLEAN, NULL, INTEGER (no fraction or exponent)
+    or NUMBER.
+    """
+    r = F.to_json(v)
+    first = F.substring(r, 1, 1)
+    return (F.when(first == "{", F.lit("OBJECT")).when(first == "[", F.lit("ARRAY"))
+             .when(first == '"', F.lit("STRING")).when(r.isin("true", "false"), F.lit("BOOLEAN"))
+             .when(r == "null", F.lit("NULL"))
+             .when(r.rlike(r"\A-?[0-9]+\z"), F.lit("INTEGER"))
+             .when(r.isNotNull(), F.lit("NUMBER")))
+
+
 def leaf_rows(records: DataFrame, paths: list[str]) -> DataFrame:
     """Per parsed record, one row per path: parent present, null, JSON kind and text."""
     schema, objects = _schema(paths)
@@ -63,10 +78,10 @@ def leaf_rows(records: DataFrame, paths: list[str]) -> DataFrame:
                                 F.lit(None).cast("string").alias("text")))
         for f in fields:
             v = o.getField(f)
-            kind = F.schema_of_variant(v)
+            kind = json_kind(v)
             entries.append(F.struct(
                 F.lit(f"{obj}.{f}").alias("path"), o.isNotNull().alias("parent"),
-                (v.isNull() | (kind == "VOID")).alias("is_null"), kind.alias("kind"),
+                (v.isNull() | (kind == "NULL")).alias("is_null"), kind.alias("kind"),
                 variant_text(v).alias("text")))
     return ok.select("partition", "offset", F.explode(F.array(*entries)).alias("l")).select(
         "partition", "offset", "l.*")
@@ -76,12 +91,11 @@ def broken_rule(kind_col: str = "kind") -> F.Column:
     """True when the joined leaf row breaks its rule."""
     kind, text, rule, arg = F.col(kind_col), F.col("text"), F.col("rule"), F.col("arg")
     present = F.col("parent") & ~F.col("is_null")
-    container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    container = kind.isin("OBJECT", "ARRAY")
     scalar = present & ~container
     n = F.char_length(text)
-    is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     good_bool = ((kind == "BOOLEAN") | ((kind == "STRING") & text.isin(*BOOLEAN_TEXTS))
-                 | (is_int & text.isin("0", "1")))
+                 | ((kind == "INTEGER") & text.isin("0", "1")))
     return (F.when(rule == "required", F.col("parent") & F.col("is_null"))
              .when(rule == "type", present & F.when(arg == "boolean", ~good_bool)
                    .otherwise(container))

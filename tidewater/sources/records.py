@@ -85,12 +85,18 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows repeating (partition, offset) are copies.
 
-    Runs as a hash aggregate with a map-side partial step, so a record copied
-    many times is collapsed inside each task before anything is shuffled.
-    Project to the columns a job needs before calling this, so the shuffle
-    carries only those.
+    Copies are whole-row repeats of one record, so every column a job
+    derives from a record is the same on each copy, and a plain distinct
+    over the projected columns keeps one of them. That runs as a hash
+    aggregate on the grouping keys alone, combined map-side: a record copied
+    many times costs one row per task in the shuffle, and no task sorts its
+    input. Project to the columns a job needs before calling this, and keep
+    ``partition`` and ``offset`` among them.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return df.distinct()
 
 
 def write_records(df: DataFrame, path: str, mode: str = "append",

@@ -257,20 +257,27 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
             F.lit(topics.filtered_products).alias("topic"), "partition", "offset", "timestamp",
             *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit")
         ).dropDuplicates(RECORD_ID)
+        orders = filtered.select(
+            F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+            "timestamp", "key_catalog_number", "key_country", "catalog_number", "order_number",
+            "quantity", "sales_date", "value_country", "event_name", "source_system")
+        first, horizon = orders.agg(F.min("timestamp"), F.max("timestamp")).first()
+
         new_versions = joinable_versions(prod_rows.drop("key", "value", "topic"))
         prev = previous_batch(spark, state_path, batch_id)
         if prev is None:
+            stored = None
             versions = new_versions
         else:
-            stored = spark.read.parquet(state_path).filter(F.col(BATCH_COL) == prev).drop(BATCH_COL)
-            versions = stored.select(*new_versions.columns).unionByName(new_versions)
+            stored = (spark.read.parquet(state_path).filter(F.col(BATCH_COL) == prev)
+                      .drop(BATCH_COL).select(*new_versions.columns))
+            versions = stored.unionByName(new_versions)
         write_batch(latest_by_key(versions, "catalog_number"), state_path, batch_id)
-
-        orders = filtered.select(
-            F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
-            "timestamp", "key_catalog_number", "key_country", "catalog_number", "order_number",
-            "quantity", "sales_date", "value_country", "event_name", "source_system")
-        horizon = orders.agg(F.max("timestamp")).first()[0]
+        if stored is not None and first is not None:
+            # Versions already in the table are current for every order of
+            # this micro-batch, whatever their own timestamp.
+            visible = stored.withColumn("timestamp", F.least("timestamp", F.lit(first)))
+            versions = visible.unionByName(new_versions)
         envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
         outputs = [routed.select(*envelope), filtered.select(*envelope),
                    prod_rows.select(*envelope)]

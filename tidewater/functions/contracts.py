@@ -37,13 +37,6 @@ class Contract:
     def field_paths(self) -> list[str]:
         return [f"{obj}.{f}" for obj, fields in self.objects for f in fields]
 
-    @property
-    def required_paths(self) -> list[str]:
-        """Objects first, then their fields, in declaration order."""
-        return self.object_names + self.field_paths
-
-    def fields_of(self, obj: str) -> tuple[str, ...]:
-        return dict(self.objects)[obj]
 
 
 KEY_FIELDS = ("catalog_number", "country")

@@ -40,12 +40,3 @@ def decode(df: DataFrame, contract: Contract, value_col: str = "value",
     decoded, doc = document_columns(parsed, contract)
     checked = F.inline(F.array(F.struct(decoded.alias("decoded"), doc.alias("doc"))))
     return flagged.select(*cols, checked)
-
-
-def flatten_document(contract: Contract, doc_col: str = "doc") -> list:
-    """The document's fields as flat columns named ``<object>_<field>``."""
-    out = []
-    for obj, fields in contract.objects:
-        for f in fields:
-            out.append(F.col(f"{doc_col}.{obj}.{f}").alias(f"{obj}_{f}"))
-    return out

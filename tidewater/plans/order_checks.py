@@ -29,12 +29,7 @@ def _violation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     c = checked_orders(raw_orders(spark, base_dir))
     v = violations(ORDER, F.col("decoded"), F.col("doc"), include_lengths=False)
     rows = c.select("partition", "offset", F.explode(v).alias("v"))
-    return distinct_records_by(rows.select(
-        "partition", "offset", "v.path", "v.rule", "v.message"), ["partition", "offset", "path", "rule"])
-
-
-def distinct_records_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.dropDuplicates(keys)
+    return rows.select("partition", "offset", "v.path", "v.rule", "v.message").distinct()
 
 
 def violation_report(spark: SparkSession, base_dir: str) -> DataFrame:

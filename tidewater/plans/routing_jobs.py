@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.routing import split
+from tidewater.operators.routing import filter_country, split
 from tidewater.plans.inputs import checked_orders, raw_orders
 from tidewater.plans.products import DEFAULT_COUNTRY
 from tidewater.session import new_work_dir
@@ -59,7 +59,7 @@ def dead_letters(spark: SparkSession, base_dir: str, out_root: str | None = None
 def filter_orders(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Valid orders whose key country equals ``country`` exactly."""
     c = checked_orders(raw_orders(spark, base_dir))
-    kept = c.filter(F.col("is_valid") & (F.col("doc.key.country") == F.lit(country)))
+    kept = filter_country(c.filter(F.col("is_valid")), country)
     return distinct_records(kept.select("partition", "offset"))
 
 

@@ -55,3 +55,14 @@ def test_previous_value_changes(spark):
         "partition", "offset", "previous", "country").orderBy("offset", "partition").collect()
     assert [tuple(r) for r in out] == [(0, 3, "001", "002"), (0, 4, "002", None),
                                       (0, 5, None, "001")]
+
+
+def test_inclusive_and_exclusive_in_one_pass(spark):
+    data = rows(200, seed=11)
+    out = running_extreme(frame(spark, data), "g", ["o"], "v", "inc", number_slice("o", 5),
+                          exclusive_out="exc").collect()
+    got = {r["o"]: (r["inc"], r["exc"]) for r in out}
+    for g, o, v in data:
+        before = [x for g2, o2, x in data if g2 == g and o2 < o and x is not None]
+        upto = before + ([v] if v is not None else [])
+        assert got[o] == (max(upto) if upto else None, max(before) if before else None)

@@ -46,9 +46,9 @@ def position_within(df: DataFrame, group: str, order: list[str], slice_by: Colum
         "_slice", "_local", "_before")
 
 
-def running_extreme(df: DataFrame, group: str, order: list[str], value: str, out: str,
+def running_extreme(df: DataFrame, group: str, order: list[str], value: str, out: str | None,
                     slice_by: Column, how: str = "max", inclusive: bool = True,
-                    descending: bool = False) -> DataFrame:
+                    descending: bool = False, exclusive_out: str | None = None) -> DataFrame:
     """Add ``out``: the max (or min) of ``value`` over the group's rows up to this one.
 
     Rows are taken in ``order`` (reversed with ``descending``, which turns
@@ -58,15 +58,24 @@ def running_extreme(df: DataFrame, group: str, order: list[str], value: str, out
     make rows unique within a group. Nulls in ``value`` are ignored. Works
     for any orderable type, structs included, so a "previous row" lookup is
     the exclusive maximum of a struct led by the ordering columns.
+
+    ``exclusive_out`` adds the value over rows strictly before as well, in
+    the same pass (same sort, same carried table).
     """
     agg = F.max if how == "max" else F.min
     best = F.greatest if how == "max" else F.least
     cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     sliced = df.withColumn("_slice", slice_by)
-    upto = 0 if inclusive else -1
-    local_w = (Window.partitionBy(group, "_slice").orderBy(*cols)
-               .rowsBetween(Window.unboundedPreceding, upto))
-    local = sliced.withColumn("_local", agg(value).over(local_w))
+    ordered = Window.partitionBy(group, "_slice").orderBy(*cols)
+    wanted = []
+    if out is not None:
+        wanted.append((out, 0 if inclusive else -1))
+    if exclusive_out is not None:
+        wanted.append((exclusive_out, -1))
+    local = sliced
+    for name, upto in wanted:
+        local = local.withColumn(
+            "_local_" + name, agg(value).over(ordered.rowsBetween(Window.unboundedPreceding, upto)))
     per_slice = sliced.groupBy(group, "_slice").agg(agg(value).alias("_slice_best"))
     slice_order = F.col("_slice").desc() if descending else F.col("_slice").asc()
     earlier = (Window.partitionBy(group).orderBy(slice_order)
@@ -74,5 +83,7 @@ def running_extreme(df: DataFrame, group: str, order: list[str], value: str, out
     carry = per_slice.withColumn("_carry", agg("_slice_best").over(earlier)).select(
         group, "_slice", "_carry")
     joined = local.join(carry, [group, "_slice"])
-    return joined.withColumn(out, best(F.col("_local"), F.col("_carry"))).drop(
-        "_slice", "_local", "_carry")
+    for name, _ in wanted:
+        joined = joined.withColumn(name, best(F.col("_local_" + name), F.col("_carry"))).drop(
+            "_local_" + name)
+    return joined.drop("_slice", "_carry")

@@ -66,8 +66,8 @@ def version_intervals(df: DataFrame, key: str, time_col: str = "timestamp",
                   .groupBy(key, time_col)
                   .agg(F.max(version).alias("_best")))
     day = time_slice(time_col)
-    current = running_extreme(per_time, key, [time_col], "_best", "_current", day)
-    both = running_extreme(current, key, [time_col], "_best", "_before", day, inclusive=False)
+    both = running_extreme(per_time, key, [time_col], "_best", "_current", day,
+                           exclusive_out="_before")
     changes = both.filter(F.col("_before").isNull() | (F.col("_before") != F.col("_current")))
     with_next = running_extreme(changes.select(key, time_col, "_current"), key, [time_col],
                                 time_col, "valid_to", day, how="min", inclusive=False,

@@ -279,10 +279,9 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
             visible = stored.withColumn("timestamp", F.least("timestamp", F.lit(first)))
             versions = visible.unionByName(new_versions)
         envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
-        outputs = [routed.select(*envelope), filtered.select(*envelope),
-                   prod_rows.select(*envelope)]
-        for out in outputs:
-            write_batch(out, out_path, batch_id, ["topic"])
+        outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
+                   .unionByName(prod_rows.select(*envelope)))
+        write_batch(outputs, out_path, batch_id, ["topic"])
         if horizon is not None:
             pairs = as_of_lookup(orders, versions, "catalog_number", horizon)
             merged = merge_order_product(pairs, keep=[

@@ -38,9 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     themselves go below it, so that they survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+    if not root and context is not None and context.master.startswith("local"):
         # A single-machine session has no shared storage to name; give it a
         # fresh folder of its own and record it in the session.
         import tempfile

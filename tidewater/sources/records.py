@@ -44,8 +44,14 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
     """
     df = spark.read.schema(ENVELOPE).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            planned = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (such as Spark Connect) keep the
+            # scan as planned.
+            return df
+        if planned < cores:
             df = df.repartition(cores)
     return df
 

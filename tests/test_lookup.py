@@ -29,7 +29,8 @@ def run_as_of(spark, orders, versions, bucket_seconds):
     v = spark.createDataFrame(versions,
                               "catalog_number string, timestamp timestamp, partition int, offset long")
     horizon = max(t for _, _, t in orders)
-    j = as_of_lookup(o, v, "catalog_number", horizon, bucket_seconds=bucket_seconds)
+    start = min(t for _, _, t in orders)
+    j = as_of_lookup(o, v, "catalog_number", horizon, bucket_seconds=bucket_seconds, start=start)
     return {r["oid"]: (r["version_partition"], r["version_offset"]) for r in j.collect()}
 
 
@@ -50,7 +51,8 @@ def test_as_of_small_cases(spark):
 def test_as_of_random_against_replay(spark):
     rnd = random.Random(7)
     keys = ["k%d" % i for i in range(6)]
-    versions = [(rnd.choice(keys), BASE + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 20)),
+    versions = [(rnd.choice(keys), BASE + dt.timedelta(minutes=rnd.randrange(-60 * 24 * 400,
+                                                                           60 * 24 * 20)),
                  rnd.randrange(3), off) for off in range(120)]
     orders = [(i, rnd.choice(keys + ["none"]),
                BASE + dt.timedelta(minutes=rnd.randrange(-600, 60 * 24 * 25))) for i in range(800)]

@@ -37,17 +37,23 @@ def time_bucket(ts_col, bucket_seconds: int):
 
 
 def interval_pieces(versions: DataFrame, key: str, horizon, bucket_seconds: int = DAY_SECONDS,
-                    time_col: str = "timestamp") -> DataFrame:
+                    time_col: str = "timestamp", start=None) -> DataFrame:
     """Validity intervals of ``versions`` cut into (key, bucket) pieces.
 
     ``versions`` has the key, ``time_col``, ``partition``, ``offset`` and any
     payload columns; one row per version. Pieces carry the winning version's
-    payload, so the big side is shuffled once.
+    payload, so the big side is shuffled once. With ``start`` (the earliest
+    fact time) pieces before it are not made: the number of pieces grows
+    with the keys times the span of fact times, however old the versions.
     """
     payload = [c for c in versions.columns if c not in (key, time_col, "partition", "offset")]
     with_payload = version_intervals(versions, key, time_col, payload)
     end = F.coalesce(F.col("valid_to"), F.lit(horizon).cast("timestamp"))
     first_b = time_bucket(F.col("valid_from"), bucket_seconds)
+    if start is not None:
+        with_payload = with_payload.filter(
+            F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(start).cast("timestamp")))
+        first_b = F.greatest(first_b, time_bucket(F.lit(start).cast("timestamp"), bucket_seconds))
     # The last bucket holding an instant before ``end`` (end is exclusive for
     # closed intervals, inclusive for the horizon of an open one).
     last_b = F.when(F.col("valid_to").isNull(), time_bucket(end, bucket_seconds)).otherwise(
@@ -58,7 +64,8 @@ def interval_pieces(versions: DataFrame, key: str, horizon, bucket_seconds: int
 
 def as_of_lookup(facts: DataFrame, versions: DataFrame, key: str, horizon,
                  fact_time: str = "timestamp", version_time: str = "timestamp",
-                 bucket_seconds: int = DAY_SECONDS, how: str = "inner") -> DataFrame:
+                 bucket_seconds: int = DAY_SECONDS, how: str = "inner",
+                 start=None) -> DataFrame:
     """Join each fact to the version of its key current at the fact's time.
 
     ``versions`` columns other than the key and ``version_time`` must not
@@ -68,7 +75,7 @@ def as_of_lookup(facts: DataFrame, versions: DataFrame, key: str, horizon,
     A version is visible to a fact with an equal timestamp. With
     ``how="left"`` facts without a current version keep null version columns.
     """
-    pieces = interval_pieces(versions, key, horizon, bucket_seconds, version_time)
+    pieces = interval_pieces(versions, key, horizon, bucket_seconds, version_time, start)
     pieces = (pieces.withColumnRenamed("partition", "version_partition")
                     .withColumnRenamed("offset", "version_offset")
                     .withColumnRenamed(key, "_vkey"))

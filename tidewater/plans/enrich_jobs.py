@@ -160,10 +160,10 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
     prods = spark.read.parquet(*[topic_path(root, t) for t in lookups])
     versions = joinable_versions(prods.drop("key", "value"), keep=["app_id"]).withColumn(
         "_ck", F.struct("app_id", "catalog_number")).drop("catalog_number", "app_id")
-    horizon = orders.agg(F.max("timestamp")).first()[0]
+    start, horizon = orders.agg(F.min("timestamp"), F.max("timestamp")).first()
     if horizon is None:
         return empty
-    joined = as_of_lookup(orders, versions, "_ck", horizon)
+    joined = as_of_lookup(orders, versions, "_ck", horizon, start=start)
     merged = merge_order_product(joined, keep=["app_id"])
     out = merged.join(svc.select("app_id", F.col("join_topic").alias("topic")), "app_id").select(
         F.col("catalog_number").alias("key"),

@@ -67,9 +67,10 @@ def joinable_versions(versions: DataFrame, keep: list[str] | None = None) -> Dat
         F.col("has_audit").alias("p_has_audit"), *(keep or []))
 
 
-def horizon_of(raw: DataFrame):
-    """Latest record timestamp of a topic: a scan of one column."""
-    return raw.agg(F.max("timestamp")).first()[0]
+def time_span_of(raw: DataFrame):
+    """Earliest and latest record timestamps of a topic: a scan of one column."""
+    row = raw.agg(F.min("timestamp"), F.max("timestamp")).first()
+    return row[0], row[1]
 
 
 def lineage(order_field: str, product_field: str) -> F.Column:
@@ -105,7 +106,8 @@ def as_of_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNT
     raw = raw_orders(spark, base_dir)
     orders = country_orders(checked_orders(raw), country)
     versions = joinable_versions(product_versions(spark, base_dir, country))
-    return as_of_lookup(orders, versions, "catalog_number", horizon_of(raw), how=how)
+    start, horizon = time_span_of(raw)
+    return as_of_lookup(orders, versions, "catalog_number", horizon, how=how, start=start)
 
 
 def latest_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,

@@ -173,7 +173,12 @@ def order_quantity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_catalog_numbers(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
-    """The catalog numbers with the most valid orders, with their share."""
+    """The catalog numbers with the most valid orders, with their share.
+
+    The share's total is a window over the per-number counts, which hold at
+    most one row per five-digit catalog number (100,000) after the map-side
+    combined aggregation, never the orders themselves.
+    """
     v = _valid_orders(spark, base_dir)
     counts = v.groupBy("catalog_number").agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy())
@@ -190,7 +195,8 @@ def approx_hot_catalog_numbers(spark: SparkSession, base_dir: str,
 
     Counts per catalog number are combined map-side (one row per number per
     task), so even a number holding a third of all orders costs one row per
-    task in the shuffle; the threshold is applied to the global total.
+    task in the shuffle; the threshold is applied to the global total, a
+    window over at most one row per five-digit catalog number.
     """
     v = _valid_orders(spark, base_dir)
     counts = v.groupBy("catalog_number").agg(F.count(F.lit(1)).alias("est_records"))

@@ -283,7 +283,7 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
                    .unionByName(prod_rows.select(*envelope)))
         write_batch(outputs, out_path, batch_id, ["topic"])
         if horizon is not None:
-            pairs = as_of_lookup(orders, versions, "catalog_number", horizon)
+            pairs = as_of_lookup(orders, versions, "catalog_number", horizon, start=first)
             merged = merge_order_product(pairs, keep=[
                 F.col("version_partition").alias("product_partition"),
                 F.col("version_offset").alias("product_offset")])

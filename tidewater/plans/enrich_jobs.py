@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.contracts import MERGED
+from tidewater.functions.json_columns import encode_document
+from tidewater.functions.time_columns import instant
+from tidewater.operators.lookup import as_of_lookup, bounded_broadcast
 from tidewater.operators.validation import violation_count
-from tidewater.plans.enrichment import ENRICHED_COLUMNS, enriched_rows
-from tidewater.plans.inputs import raw_orders, raw_products
+from tidewater.plans.enrichment import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, enriched_rows,
+                                        joinable_versions, merge_order_product)
+from tidewater.plans.inputs import decoded_products, product_fields, raw_orders, raw_products
 from tidewater.plans.pipeline import (Topics, enrich_orders_job, enriched_document,
-                                      read_topic)
+                                      route_orders, topic_path, write_topics)
 from tidewater.plans.products import DEFAULT_COUNTRY
-from tidewater.functions.json_columns import encode_document
-from tidewater.functions.time_columns import instant
 from tidewater.session import new_work_dir
+from tidewater.sources.records import distinct_records, table_path
 
 DEFAULT_CUT = "2026-02-15T00:00:00Z"
 
@@ -91,7 +94,6 @@ def enrich_orders_by_config(spark: SparkSession, base_dir: str,
     A service starting from the latest position sees none of the stored
     records, and disabled services yield nothing.
     """
-    from tidewater.sources.records import table_path
     root = out_root or new_work_dir(spark, "enrich_by_config")
     configs = spark.read.parquet(table_path(base_dir, "country_configs"))
     services = configs.filter(F.col("enabled") & (F.col("starting_offsets") == "earliest"))
@@ -102,11 +104,6 @@ def enrich_orders_by_config(spark: SparkSession, base_dir: str,
 def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: DataFrame,
                     services: DataFrame, root: str) -> DataFrame:
     """Enrich for every service row (app_id, country and topic names) in one pass."""
-    from tidewater.operators.lookup import as_of_lookup, bounded_broadcast
-    from tidewater.plans.enrichment import ENRICHED_SCHEMA, joinable_versions, merge_order_product
-    from tidewater.plans.inputs import decoded_products, product_fields
-    from tidewater.plans.pipeline import _write_topics, route_orders, topic_path
-    from tidewater.sources.records import distinct_records
 
     svc = bounded_broadcast(services.select(
         "app_id", "country", "source_topic", "error_topic", "filtered_source_topic",
@@ -119,10 +116,10 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
     if not pairs:
         return empty
     first_topics = Topics(canonical=pairs[0][0], dead_letters=pairs[0][1])
-    _write_topics(route_orders(orders_raw, first_topics), root)
+    write_topics(route_orders(orders_raw, first_topics), root)
     canonical = spark.read.parquet(topic_path(root, first_topics.canonical))
     for canon, errors in pairs[1:]:
-        _write_topics(route_orders(orders_raw, Topics(canonical=canon, dead_letters=errors)),
+        write_topics(route_orders(orders_raw, Topics(canonical=canon, dead_letters=errors)),
                       root)
 
     filtered = (canonical.join(svc.select("app_id", F.col("country").alias("key_country"),
@@ -130,7 +127,7 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
                 .withColumn("key", F.col("catalog_number"))
                 .withColumn("topic", F.col("filtered_source_topic"))
                 .drop("filtered_source_topic"))
-    _write_topics(filtered, root)
+    write_topics(filtered, root)
 
     d = decoded_products(products_raw)
     countries = svc.select(F.col("country").alias("_c"), "app_id", "filtered_lookup_topic")
@@ -147,7 +144,7 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
         F.col("doc.value.catalog_number").alias("key"), "value",
         F.col("filtered_lookup_topic").alias("topic"), "partition", "offset", "timestamp",
         "app_id", *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit")))
-    _write_topics(prod_rows, root)
+    write_topics(prod_rows, root)
 
     topics = [r["filtered_source_topic"] for r in svc.select("filtered_source_topic").collect()]
     lookups = [r["filtered_lookup_topic"] for r in svc.select("filtered_lookup_topic").collect()]
@@ -169,7 +166,7 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
         F.col("catalog_number").alias("key"),
         encode_document(enriched_document(merged)).alias("value"), "topic", "app_id",
         *ENRICHED_COLUMNS)
-    _write_topics(out, root)
+    write_topics(out, root)
     joins = [r["join_topic"] for r in svc.select("join_topic").collect()]
     return spark.read.parquet(*[topic_path(root, t) for t in joins]).select(
         "app_id", *ENRICHED_COLUMNS)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.contracts import ORDER
 from tidewater.operators.routing import split
 from tidewater.operators.validation import violations
-from tidewater.plans.inputs import checked_orders, order_fields, raw_orders
+from tidewater.plans.inputs import (checked_orders, decoded_products, order_fields, raw_orders,
+                                    raw_products)
 from tidewater.sources.records import distinct_records
 
 
@@ -93,7 +94,6 @@ def _prefixer(prefix: str):
 
 def catalog_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid orders and all products whose key and payload catalog numbers differ."""
-    from tidewater.plans.inputs import decoded_products, raw_products
     o = checked_orders(raw_orders(spark, base_dir)).filter(F.col("is_valid"))
     p = decoded_products(raw_products(spark, base_dir))
 
@@ -120,7 +120,6 @@ def conforms_to_date_layout(text) -> F.Column:
 
 def check_date_format(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order and product dates that break the declared layout; nothing is rejected."""
-    from tidewater.plans.inputs import decoded_products, raw_products
     o = checked_orders(raw_orders(spark, base_dir)).filter(F.col("decoded")).select(
         F.lit("order").alias("source"), "partition", "offset",
         F.col("doc.value.sales_date").alias("text"))

@@ -46,3 +46,35 @@ def test_latest_products_stream_emits_changes_only(spark):
     assert emitted == [(0, "v2"), (1, "v3")]
     final = jobs.read_latest_products(spark, f"{w}/out").collect()
     assert [(r["catalog_number"], r["offset"]) for r in final] == [("29525", 3)]
+
+
+def test_failure_bursts_stream_with_a_late_row(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.monitoring import failure_blocks
+    w = new_work_dir(spark, "test_stream_bursts")
+    t0 = dt.datetime(2026, 1, 1)
+    schema = "failure_id long, app_id string, failed_at timestamp, logged_at timestamp"
+
+    def rows(ids_seconds, logged):
+        return spark.createDataFrame(
+            [(i, "app", t0 + dt.timedelta(seconds=s), t0 + dt.timedelta(seconds=logged))
+             for i, s in ids_seconds], schema)
+    # Made-up failure log: ten failures, then one logged late that belongs
+    # among the first block and shifts every block after it.
+    first = rows([(i, i * 3) for i in range(10)], 100)
+    late = rows([(99, 4)], 1000)
+    rules = spark.createDataFrame([("app", 3, 7_000)],
+                                  "app_id string, max_failures int, failure_window_ms long")
+    for i, df in enumerate([first, late]):
+        df.write.parquet(f"{w}/in/slice={i}")
+        jobs.stream_failure_bursts(spark, f"{w}/in/*", rules, f"{w}/out", f"{w}/ckpt",
+                                   first.schema)
+    got = sorted(tuple(r) for r in jobs.read_failure_bursts(spark, f"{w}/out").collect())
+    everything = first.unionByName(late)
+    expected = sorted(tuple(r) for r in failure_blocks(everything, rules)
+                      .filter(F.col("is_burst")).drop("block_size").collect())
+    assert got == expected
+    assert len(expected) > 0

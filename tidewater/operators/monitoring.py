@@ -19,7 +19,8 @@ DEFAULT_WINDOW_MS = 10_000
 
 
 def failure_blocks(failures: DataFrame, rules: DataFrame, by: str = "app_id",
-                   time_col: str = "failed_at", id_col: str = "failure_id") -> DataFrame:
+                   time_col: str = "failed_at", id_col: str = "failure_id",
+                   blocks_before: DataFrame | None = None) -> DataFrame:
     """One row per full block of consecutive failures per ``by``.
 
     ``failures`` holds one row per failure; ``rules`` holds ``by``,
@@ -27,6 +28,10 @@ def failure_blocks(failures: DataFrame, rules: DataFrame, by: str = "app_id",
     without a rule). Failures are ordered by time, then id. A trailing
     partial block is dropped. Columns: by, block, first/last failure id,
     first_at, last_at, span_ms (whole milliseconds, rounded down), is_burst.
+
+    ``blocks_before`` (``by`` and ``blocks``) says how many full blocks of a
+    group come before the given failures, when only the tail of a group's
+    failures is renumbered; its blocks are numbered on from there.
     """
     numbered = position_within(failures.select(by, time_col, id_col), by, [time_col, id_col],
                                time_slice(time_col, 3600))
@@ -34,8 +39,15 @@ def failure_blocks(failures: DataFrame, rules: DataFrame, by: str = "app_id",
                               by, "left")
     n = F.coalesce(F.col("max_failures"), F.lit(DEFAULT_MAX_FAILURES)).cast("long")
     window_ms = F.coalesce(F.col("failure_window_ms"), F.lit(DEFAULT_WINDOW_MS)).cast("long")
+    if blocks_before is not None:
+        with_rule = with_rule.join(blocks_before.select(by, F.col("blocks").alias("_skip")),
+                                   by, "left")
+        skip = F.coalesce(F.col("_skip"), F.lit(0)).cast("long")
+    else:
+        skip = F.lit(0).cast("long")
     blocks = (with_rule.withColumn("_n", n).withColumn("_window_ms", window_ms)
-              .withColumn("block", F.floor((F.col("position") - 1) / F.col("_n")).cast("long") + 1))
+              .withColumn("block", F.floor((F.col("position") - 1) / F.col("_n")).cast("long")
+                          + 1 + skip))
     order = F.struct(time_col, id_col)
     agg = blocks.groupBy(by, "block").agg(
         F.count(F.lit(1)).alias("_size"), F.first("_n").alias("_n"),

@@ -171,10 +171,12 @@ def stream_failure_bursts(spark: SparkSession, source: str, rules: DataFrame, ou
                           checkpoint: str, schema: T.StructType) -> None:
     """Flag failure bursts as the log streams in, late rows placed by failure time.
 
-    Each micro-batch adds its rows to a failure log kept under ``out_root``
-    and recomputes the blocks of the services it touched, since a late row
-    shifts every block after it. Blocks are written per batch; the newest
-    batch of each service holds its current blocks.
+    Each micro-batch adds its rows to a failure log kept under ``out_root``.
+    A late row shifts every block after it, but none before: per touched
+    service, the stored blocks that end before the batch's earliest new
+    failure are kept, and only the failures after them are renumbered, on
+    from the kept blocks. Blocks are written per batch; the newest batch of
+    each service holds its current blocks.
     """
     stream = spark.readStream.schema(schema).parquet(source)
     log_path, blocks_path = f"{out_root}/log", f"{out_root}/blocks"
@@ -182,16 +184,46 @@ def stream_failure_bursts(spark: SparkSession, source: str, rules: DataFrame, ou
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["failure_id"]).select("app_id", "failed_at", "failure_id")
         write_batch(rows, log_path, batch_id)
-        apps = rows.select("app_id").distinct()
-        log = spark.read.parquet(log_path).filter(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-        log = log.join(apps, "app_id", "left_semi").dropDuplicates(["failure_id"])
-        blocks = failure_blocks(log, rules)
-        write_batch(blocks.unionByName(_no_block_marker(spark, apps, blocks)), blocks_path,
-                    batch_id)
+        earliest = rows.groupBy("app_id").agg(
+            F.min(F.struct("failed_at", "failure_id")).alias("_new"))
+        kept = _kept_blocks(spark, blocks_path, batch_id, earliest)
+        resume = kept.groupBy("app_id").agg(
+            F.count(F.lit(1)).alias("blocks"),
+            F.max(F.struct("last_at", "last_failure_id")).alias("_end"))
+        log = (spark.read.parquet(log_path).filter(F.col(BATCH_COL) <= batch_id)
+               .drop(BATCH_COL).join(earliest.select("app_id"), "app_id", "left_semi")
+               .dropDuplicates(["failure_id"]))
+        tail = log.join(resume.select("app_id", "_end"), "app_id", "left").filter(
+            F.col("_end").isNull()
+            | (F.struct("failed_at", "failure_id") > F.col("_end"))).drop("_end")
+        fresh = failure_blocks(tail, rules, blocks_before=resume.select("app_id", "blocks"))
+        current = kept.unionByName(fresh.select(*kept.columns))
+        write_batch(current.unionByName(_no_block_marker(spark, earliest.select("app_id"),
+                                                         current)), blocks_path, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(process), checkpoint)
 
 
+def _kept_blocks(spark: SparkSession, blocks_path: str, batch_id: int,
+                 earliest: DataFrame) -> DataFrame:
+    """Stored full blocks of the touched services that end before their earliest new failure."""
+    columns = ["app_id", "block", "first_failure_id", "last_failure_id", "first_at", "last_at",
+               "span_ms", "is_burst", "block_size"]
+    try:
+        stored = spark.read.parquet(blocks_path).filter(F.col(BATCH_COL) < batch_id)
+    except Exception:
+        return spark.createDataFrame([], "app_id string, block bigint, first_failure_id bigint, "
+                                         "last_failure_id bigint, first_at timestamp, "
+                                         "last_at timestamp, span_ms bigint, is_burst boolean, "
+                                         "block_size bigint")
+    newest = stored.groupBy("app_id").agg(F.max(BATCH_COL).alias("_newest"))
+    current = (stored.join(newest, "app_id").filter(F.col(BATCH_COL) == F.col("_newest"))
+               .filter(F.col("block").isNotNull()))
+    before = current.join(earliest, "app_id").filter(
+        F.struct("last_at", "last_failure_id") < F.col("_new"))
+    return before.select(*columns)
+
+
 def _no_block_marker(spark: SparkSession, apps: DataFrame, blocks: DataFrame) -> DataFrame:
     """A row with a null block for each touched service, so emptied services are seen."""
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in blocks.schema.fields

@@ -3,6 +3,9 @@
 Every job takes its input folder (or folders), an output location and a
 checkpoint location, processes what is available and stops; started again
 on the same checkpoint it carries on after the last committed micro-batch.
+Single-topic jobs take ``max_files_per_trigger`` to bound a micro-batch
+during a backlog. The enrichment reads two topics and takes no such limit:
+limits apply per source, so orders could outrun the products they need.
 Records are never dropped for lateness: the jobs set no watermark, so late
 rows update their hour, window or block like any other.
 """
@@ -34,15 +37,17 @@ from tidewater.streaming.sinks import (BATCH_COL, batch_writer, latest_rows, pre
                                        run_to_end, write_batch)
 
 
-def stream_records(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+def stream_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> None:
     """Copy a record stream to a parquet dataset, one row per record, exactly once."""
-    s = read_records_stream(spark, source).dropDuplicates(RECORD_ID)
+    s = read_records_stream(spark, source, max_files_per_trigger).dropDuplicates(RECORD_ID)
     run_to_end(s.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def stream_route_orders(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+def stream_route_orders(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
     """Route a raw order stream into ``branch=canonical`` and ``branch=dead_letter``."""
-    c = checked_orders(read_records_stream(spark, source))
+    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
     labelled = split(c, [("canonical", F.col("is_valid"))], default="dead_letter")
     rows = labelled.select("partition", "offset", "key", "value", "timestamp",
                            "branch").dropDuplicates(RECORD_ID)
@@ -50,13 +55,14 @@ def stream_route_orders(spark: SparkSession, source: str, sink: str, checkpoint:
                checkpoint)
 
 
-def stream_dedupe_orders(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+def stream_dedupe_orders(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> None:
     """Keep the first copy (smallest partition, then offset) of each group of copies.
 
     Copies share key, value and timestamp. The state holds, per group seen,
     its first record; each micro-batch writes the groups it touched.
     """
-    s = read_records_stream(spark, source)
+    s = read_records_stream(spark, source, max_files_per_trigger)
     first = s.groupBy("key", "value", "timestamp").agg(
         F.min(F.struct("partition", "offset")).alias("_first"))
     rows = first.select(F.col("_first.partition").alias("partition"),
@@ -75,9 +81,10 @@ def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_hourly_dead_letter_rate(spark: SparkSession, source: str, sink: str,
-                                   checkpoint: str) -> None:
+                                   checkpoint: str,
+                                   max_files_per_trigger: int | None = None) -> None:
     """Records and dead letters per UTC hour, kept up to date as records arrive."""
-    c = checked_orders(read_records_stream(spark, source))
+    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
     records = c.select("partition", "offset", "timestamp", "is_valid").dropDuplicates(RECORD_ID)
     hourly = records.groupBy(floor_to("timestamp", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -93,9 +100,11 @@ def read_hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_order_windows(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         window_seconds: int = 600) -> None:
+                         window_seconds: int = 600,
+                         max_files_per_trigger: int | None = None) -> None:
     """Valid orders and quantity per key country in fixed windows of record time."""
-    c = checked_orders(read_records_stream(spark, source)).filter(F.col("is_valid"))
+    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger)).filter(
+        F.col("is_valid"))
     records = c.select("partition", "offset", "timestamp",
                        F.col("doc.key.country").alias("country"),
                        F.col("doc.value.quantity").try_cast("long").alias("quantity")
@@ -148,12 +157,13 @@ def _keep_latest(key, chunks, state):
 
 
 def stream_latest_products(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           country: str = "001") -> None:
+                           country: str = "001",
+                           max_files_per_trigger: int | None = None) -> None:
     """Keep the latest version per catalog number of one country; emit changed rows."""
     # The state function runs in Python workers; ship it with the job rather
     # than relying on this package being installed on every executor.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    kept = country_products(read_records_stream(spark, source), country)
+    kept = country_products(read_records_stream(spark, source, max_files_per_trigger), country)
     versions = kept.select("partition", "offset", *product_fields()).filter(
         F.col("catalog_number").isNotNull()).select(*TABLE_COLUMNS)
     changed = versions.groupBy("catalog_number").applyInPandasWithState(

@@ -7,6 +7,7 @@ from tidewater.plans.replay import (ORDER_ACCEPTING_PADDED_QUANTITY, replayable,
 
 
 def test_replay_assigns_offsets_after_the_partition_end(spark):
+    # Made-up dead letters and topic offsets for the test.
     padded = GOOD.replace('"quantity":"2"', '"quantity":"05"')
     zero = GOOD.replace('"quantity":"2"', '"quantity":"0"')
     dead = envelope(spark, [("a", padded, 0, 3, 0), ("b", zero, 0, 4, 0), ("c", padded, 1, 2, 0),

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from helpers import same_rows
-from tidewater.plans import failures, record_stats, routing_jobs
+from tidewater.plans import failures, products, record_stats, routing_jobs
 from tidewater.plans.oracles import ORACLE_SQL
 
 TABLES = ["order_records", "product_records", "failure_events", "country_configs",
@@ -19,6 +19,9 @@ QUERIES = {
     "failure_summary": failures.failure_summary,
     "failure_bursts": failures.failure_bursts,
     "shutdown_times": failures.shutdown_times,
+    "filter_products": products.filter_products,
+    "latest_products": products.latest_products,
+    "products_as_of_time": products.products_as_of_time,
 }
 
 

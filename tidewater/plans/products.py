@@ -18,6 +18,42 @@ from tidewater.sources.records import distinct_records
 DEFAULT_COUNTRY = "001"
 DEFAULT_AT = "2026-02-01T00:00:00Z"
 
+# DuckDB statements stating the results, over the tables as views. Product
+# values always hold one JSON object, so DuckDB's JSON functions read them
+# as the decoder does; the selling flag is read from its JSON rendering.
+_PRODUCT_FIELDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", value
+           FROM product_records),
+d AS (SELECT partition, "offset", "timestamp",
+             json_extract_string(value, '$.key.country') AS country,
+             json_extract_string(value, '$.value.catalog_number') AS catalog_number,
+             json_extract_string(value, '$.value.registration_id') AS registration_id,
+             CAST(json_extract(value, '$.value.is_selling') AS VARCHAR) AS selling,
+             json_extract_string(value, '$.value.model') AS model,
+             json_extract_string(value, '$.value.selling_status_date') AS selling_status_date
+      FROM r)
+"""
+
+FILTERED_PRODUCTS_SQL = _PRODUCT_FIELDS_SQL + """
+SELECT partition, "offset", catalog_number FROM d WHERE country = '001'
+"""
+
+_LATEST_SQL = """
+, v AS (SELECT *, row_number() OVER (PARTITION BY catalog_number
+                                     ORDER BY "offset" DESC, partition DESC) AS rn
+        FROM d WHERE country = '001' AND catalog_number IS NOT NULL {extra})
+SELECT catalog_number, partition, "offset", registration_id,
+       CASE WHEN selling IN ('true', '"true"', '1') THEN true
+            WHEN selling IN ('false', '"false"', '0') THEN false END AS is_selling,
+       model, selling_status_date
+FROM v WHERE rn = 1
+"""
+
+LATEST_PRODUCTS_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(extra="")
+
+PRODUCTS_AS_OF_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(
+    extra="AND \"timestamp\" <= TIMESTAMPTZ '2026-02-01 00:00:00+00'")
+
 # Columns of a product table row.
 TABLE_COLUMNS = ["catalog_number", "partition", "offset", "registration_id", "is_selling",
                  "model", "selling_status_date"]

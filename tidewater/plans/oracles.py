@@ -6,8 +6,9 @@ queries are tested against hand-built records and brute-force replays.
 """
 
 from tidewater.plans.failures import FAILURE_BLOCKS_SQL, FAILURE_SUMMARY_SQL, SHUTDOWN_TIMES_SQL
-from tidewater.plans.products import (FILTERED_PRODUCTS_SQL, LATEST_PRODUCTS_SQL,
-                                      PRODUCTS_AS_OF_SQL)
+from tidewater.plans.products import (COUNTRY_MOVES_SQL, FILTERED_PRODUCTS_SQL,
+                                      LATEST_PRODUCTS_SQL, PRODUCTS_AS_OF_SQL,
+                                      VERSION_HISTORY_SQL)
 from tidewater.plans.record_stats import (FIRST_COPIES_SQL, LATE_RECORDS_SQL, LATER_COPIES_SQL,
                                           PARTITION_STATS_SQL)
 from tidewater.plans.routing_jobs import SOURCE_RECORDS_SQL
@@ -24,4 +25,6 @@ ORACLE_SQL: dict[str, str] = {
     "filter_products": FILTERED_PRODUCTS_SQL,
     "latest_products": LATEST_PRODUCTS_SQL,
     "products_as_of_time": PRODUCTS_AS_OF_SQL,
+    "product_country_moves": COUNTRY_MOVES_SQL,
+    "product_version_history": VERSION_HISTORY_SQL,
 }

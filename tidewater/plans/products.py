@@ -54,6 +54,30 @@ LATEST_PRODUCTS_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(extra="")
 PRODUCTS_AS_OF_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(
     extra="AND \"timestamp\" <= TIMESTAMPTZ '2026-02-01 00:00:00+00'")
 
+COUNTRY_MOVES_SQL = _PRODUCT_FIELDS_SQL + """
+, o AS (SELECT catalog_number, partition, "offset", country,
+               lag(country) OVER w AS from_country, row_number() OVER w AS rn
+        FROM d WHERE catalog_number IS NOT NULL
+        WINDOW w AS (PARTITION BY catalog_number ORDER BY "offset", partition))
+SELECT catalog_number, partition, "offset", from_country, country AS to_country
+FROM o WHERE rn > 1 AND from_country IS DISTINCT FROM country
+"""
+
+VERSION_HISTORY_SQL = _PRODUCT_FIELDS_SQL + """
+, v AS (SELECT *, dense_rank() OVER (ORDER BY "offset", partition) AS arrival
+        FROM d WHERE country = '001' AND catalog_number IS NOT NULL),
+t AS (SELECT catalog_number, "timestamp", max(arrival) AS best FROM v GROUP BY ALL),
+c AS (SELECT catalog_number, "timestamp",
+             max(best) OVER (PARTITION BY catalog_number ORDER BY "timestamp"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur FROM t),
+ch AS (SELECT *, lag(cur) OVER (PARTITION BY catalog_number ORDER BY "timestamp") AS prev FROM c),
+k AS (SELECT catalog_number, "timestamp" AS valid_from, cur,
+             lead("timestamp") OVER (PARTITION BY catalog_number ORDER BY "timestamp") AS valid_to
+      FROM ch WHERE prev IS NULL OR prev <> cur)
+SELECT k.catalog_number, v.partition, v."offset", v.registration_id, k.valid_from, k.valid_to
+FROM k JOIN v ON v.catalog_number = k.catalog_number AND v.arrival = k.cur
+"""
+
 # Columns of a product table row.
 TABLE_COLUMNS = ["catalog_number", "partition", "offset", "registration_id", "is_selling",
                  "model", "selling_status_date"]

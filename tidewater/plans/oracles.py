@@ -6,9 +6,10 @@ queries are tested against hand-built records and brute-force replays.
 """
 
 from tidewater.plans.failures import FAILURE_BLOCKS_SQL, FAILURE_SUMMARY_SQL, SHUTDOWN_TIMES_SQL
-from tidewater.plans.products import (COUNTRY_MOVES_SQL, FILTERED_PRODUCTS_SQL,
-                                      LATEST_PRODUCTS_SQL, PRODUCTS_AS_OF_SQL,
-                                      VERSION_HISTORY_SQL)
+from tidewater.plans.products import (COUNTRY_MOVES_SQL, DECODED_PRODUCTS_SQL,
+                                      FILTERED_PRODUCTS_SQL, LATEST_PRODUCTS_SQL,
+                                      PRODUCT_VIOLATIONS_SQL, PRODUCTS_AS_OF_SQL,
+                                      REKEYED_PRODUCTS_SQL, VERSION_HISTORY_SQL)
 from tidewater.plans.record_stats import (FIRST_COPIES_SQL, LATE_RECORDS_SQL, LATER_COPIES_SQL,
                                           PARTITION_STATS_SQL)
 from tidewater.plans.routing_jobs import SOURCE_RECORDS_SQL
@@ -27,4 +28,7 @@ ORACLE_SQL: dict[str, str] = {
     "products_as_of_time": PRODUCTS_AS_OF_SQL,
     "product_country_moves": COUNTRY_MOVES_SQL,
     "product_version_history": VERSION_HISTORY_SQL,
+    "decode_products": DECODED_PRODUCTS_SQL,
+    "rekey_products": REKEYED_PRODUCTS_SQL,
+    "validate_products": PRODUCT_VIOLATIONS_SQL,
 }

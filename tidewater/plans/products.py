@@ -78,6 +78,68 @@ SELECT k.catalog_number, v.partition, v."offset", v.registration_id, k.valid_fro
 FROM k JOIN v ON v.catalog_number = k.catalog_number AND v.arrival = k.cur
 """
 
+_PRODUCT_JSON_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value
+           FROM product_records),
+j AS (SELECT partition, "offset", key, value,
+             coalesce(json_valid(value) AND json_type(value) = 'OBJECT', false) AS decoded,
+             CASE WHEN json_valid(value) THEN value END AS doc FROM r),
+f AS (SELECT partition, "offset", key, value, decoded,
+             json_extract(doc, '$.key') AS k, json_extract(doc, '$.value') AS v,
+             json_extract(doc, '$.audit') AS a,
+             json_extract_string(doc, '$.key.catalog_number') AS key_catalog_number,
+             json_extract_string(doc, '$.key.country') AS key_country,
+             json_extract_string(doc, '$.value.catalog_number') AS catalog_number,
+             CASE WHEN CAST(json_extract(doc, '$.value.is_selling') AS VARCHAR)
+                       IN ('true', '"true"', '1') THEN true
+                  WHEN CAST(json_extract(doc, '$.value.is_selling') AS VARCHAR)
+                       IN ('false', '"false"', '0') THEN false END AS is_selling,
+             json_extract_string(doc, '$.value.model') AS model,
+             json_extract_string(doc, '$.value.product_id') AS product_id,
+             json_extract_string(doc, '$.value.registration_id') AS registration_id,
+             json_extract_string(doc, '$.value.registration_number') AS registration_number,
+             json_extract_string(doc, '$.value.selling_status_date') AS selling_status_date,
+             json_extract_string(doc, '$.value.country') AS value_country,
+             json_extract_string(doc, '$.audit.event_name') AS event_name,
+             json_extract_string(doc, '$.audit.source_system') AS source_system
+      FROM j)
+"""
+
+DECODED_PRODUCTS_SQL = _PRODUCT_JSON_SQL + """
+SELECT partition, "offset", decoded, key_catalog_number, key_country, catalog_number,
+       is_selling, model, product_id, registration_id, registration_number,
+       selling_status_date, value_country, event_name, source_system
+FROM f
+"""
+
+REKEYED_PRODUCTS_SQL = _PRODUCT_JSON_SQL + """
+SELECT partition, "offset", key AS old_key, catalog_number AS new_key, value FROM f
+"""
+
+PRODUCT_VIOLATIONS_SQL = _PRODUCT_JSON_SQL + """
+, n AS (SELECT partition, "offset",
+          CASE WHEN NOT decoded THEN 1 ELSE
+            CAST(coalesce(json_type(k), 'NULL') = 'NULL' AS INT)
+          + CAST(coalesce(json_type(v), 'NULL') = 'NULL' AS INT)
+          + CAST(coalesce(json_type(a), 'NULL') = 'NULL' AS INT)
+          + CASE WHEN coalesce(json_type(k), 'NULL') <> 'NULL' THEN
+              CAST(key_catalog_number IS NULL AS INT) + CAST(key_country IS NULL AS INT) ELSE 0 END
+          + CASE WHEN coalesce(json_type(v), 'NULL') <> 'NULL' THEN
+              CAST(catalog_number IS NULL AS INT) + CAST(is_selling IS NULL AS INT)
+            + CAST(model IS NULL AS INT) + CAST(product_id IS NULL AS INT)
+            + CAST(registration_id IS NULL AS INT) + CAST(registration_number IS NULL AS INT)
+            + CAST(selling_status_date IS NULL AS INT) + CAST(value_country IS NULL AS INT)
+              ELSE 0 END
+          + CASE WHEN coalesce(json_type(a), 'NULL') <> 'NULL' THEN
+              CAST(event_name IS NULL AS INT) + CAST(source_system IS NULL AS INT) ELSE 0 END
+          + CAST(coalesce(length(key_catalog_number) <> 5, false) AS INT)
+          + CAST(coalesce(length(catalog_number) <> 5, false) AS INT)
+          END AS violations
+        FROM f)
+SELECT partition, "offset", violations = 0 AS is_valid, CAST(violations AS INT) AS violations
+FROM n
+"""
+
 # Columns of a product table row.
 TABLE_COLUMNS = ["catalog_number", "partition", "offset", "registration_id", "is_selling",
                  "model", "selling_status_date"]

@@ -9,7 +9,8 @@ from tidewater.plans.failures import FAILURE_BLOCKS_SQL, FAILURE_SUMMARY_SQL, SH
 from tidewater.plans.products import (COUNTRY_MOVES_SQL, DECODED_PRODUCTS_SQL,
                                       FILTERED_PRODUCTS_SQL, LATEST_PRODUCTS_SQL,
                                       PRODUCT_VIOLATIONS_SQL, PRODUCTS_AS_OF_SQL,
-                                      REKEYED_PRODUCTS_SQL, VERSION_HISTORY_SQL)
+                                      REKEYED_PRODUCTS_SQL, VERSION_HISTORY_SQL,
+                                      PUBLISHED_PRODUCTS_SQL, CATALOG_LENGTHS_SQL)
 from tidewater.plans.record_stats import (FIRST_COPIES_SQL, LATE_RECORDS_SQL, LATER_COPIES_SQL,
                                           PARTITION_STATS_SQL)
 from tidewater.plans.routing_jobs import SOURCE_RECORDS_SQL
@@ -31,4 +32,6 @@ ORACLE_SQL: dict[str, str] = {
     "decode_products": DECODED_PRODUCTS_SQL,
     "rekey_products": REKEYED_PRODUCTS_SQL,
     "validate_products": PRODUCT_VIOLATIONS_SQL,
+    "publish_filtered_products": PUBLISHED_PRODUCTS_SQL,
+    "check_length": CATALOG_LENGTHS_SQL,
 }

@@ -140,6 +140,23 @@ SELECT partition, "offset", violations = 0 AS is_valid, CAST(violations AS INT)
 FROM n
 """
 
+PUBLISHED_PRODUCTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", value
+           FROM product_records)
+SELECT partition, "offset", "timestamp", value,
+       json_extract_string(value, '$.value.catalog_number') AS new_key
+FROM r WHERE json_extract_string(value, '$.key.country') = '001'
+"""
+
+CATALOG_LENGTHS_SQL = _PRODUCT_JSON_SQL + """
+SELECT partition, "offset", path, CAST(n AS INT) AS length FROM (
+    SELECT partition, "offset", 'key.catalog_number' AS path, length(key_catalog_number) AS n
+    FROM f WHERE decoded
+    UNION ALL
+    SELECT partition, "offset", 'value.catalog_number', length(catalog_number) FROM f WHERE decoded)
+WHERE n IS NOT NULL AND n <> 5
+"""
+
 # Columns of a product table row.
 TABLE_COLUMNS = ["catalog_number", "partition", "offset", "registration_id", "is_selling",
                  "model", "selling_status_date"]

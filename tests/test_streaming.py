@@ -1,6 +1,6 @@
 """Streaming jobs over hand-landed slices, restarted between slices."""
 
-from helpers import envelope
+from helpers import T0, envelope
 from test_decoding import GOOD, PRODUCT
 from tidewater.session import new_work_dir
 from tidewater.streaming import jobs
@@ -78,3 +78,51 @@ def test_failure_bursts_stream_with_a_late_row(spark):
                       .filter(F.col("is_burst")).drop("block_size").collect())
     assert got == expected
     assert len(expected) > 0
+
+
+def test_live_enrichment_equals_batch_for_random_cuts(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.pipeline import enrich_orders_job
+    rnd = random.Random(5)
+    catalogs = ["29525", "11111", "22222"]
+    # Made-up topics: orders and product versions of three catalog numbers
+    # spread over ten days, some orders before any version of theirs.
+    o_rows, p_rows = [], []
+    for i in range(60):
+        c = rnd.choice(catalogs)
+        text = order(f"{i:05d}").replace('"29525"', f'"{c}"')
+        o_rows.append((str(i), text, rnd.randrange(2), i, rnd.randrange(0, 864_000)))
+    for i in range(12):
+        c = rnd.choice(catalogs)
+        text = product(f"r{i}").replace('"29525"', f'"{c}"')
+        p_rows.append((c, text, rnd.randrange(2), i, rnd.randrange(0, 864_000)))
+    orders, prods = envelope(spark, o_rows), envelope(spark, p_rows)
+    batch = enrich_orders_job(spark, orders, prods, new_work_dir(spark, "test_cut_batch"))
+    expected = sorted((r["order_partition"], r["order_offset"], r["registration_id"])
+                      for r in batch.collect())
+    assert expected
+    for trial in range(2):
+        cuts = sorted(rnd.sample(range(1, 864_000), 2))
+        bounds = [None] + [T0 + dt.timedelta(seconds=c) for c in cuts] + [None]
+        w = new_work_dir(spark, "test_cut_stream")
+        for i in range(len(bounds) - 1):
+            lo, hi = bounds[i], bounds[i + 1]
+
+            def piece(df):
+                cond = F.lit(True)
+                if lo is not None:
+                    cond = cond & (F.col("timestamp") >= F.lit(lo))
+                if hi is not None:
+                    cond = cond & (F.col("timestamp") < F.lit(hi))
+                return df.filter(cond)
+            piece(orders).write.parquet(f"{w}/orders/slice={i}")
+            piece(prods).write.parquet(f"{w}/products/slice={i}")
+            jobs.stream_enrich_orders(spark, f"{w}/orders/*", f"{w}/products/*", f"{w}/out",
+                                      f"{w}/ckpt")
+        got = sorted((r["order_partition"], r["order_offset"], r["registration_id"])
+                     for r in jobs.read_enriched(spark, f"{w}/out").collect())
+        assert got == expected, cuts

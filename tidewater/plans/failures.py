@@ -38,6 +38,8 @@ SELECT app_id, CAST(block AS BIGINT) AS block, first_failure_id, last_failure_id
 FROM b WHERE size = n
 """
 
+BURSTS_SQL = "SELECT * FROM (" + FAILURE_BLOCKS_SQL + ") WHERE is_burst"
+
 SHUTDOWN_TIMES_SQL = """
 WITH blocks AS (""" + FAILURE_BLOCKS_SQL + """),
 cfg AS (SELECT app_id, max_failures FROM country_configs)

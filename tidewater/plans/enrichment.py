@@ -147,7 +147,8 @@ def merge_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_order_product(latest_pairs(spark, base_dir, DEFAULT_COUNTRY))
 
 
-def unmatched_orders(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def unmatched_orders(spark: SparkSession, base_dir: str,
+                     country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Orders the enrichment drops: no version yet, or none registered at all."""
     pairs = as_of_pairs(spark, base_dir, country, how="left")
     missing = pairs.filter(F.col("version_offset").isNull()).select(

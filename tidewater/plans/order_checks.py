@@ -83,7 +83,8 @@ def unknown_field_report(spark: SparkSession, base_dir: str) -> DataFrame:
         undeclared = F.array_except(F.coalesce(keys, F.array().cast("array<string>")),
                                     F.array(*[F.lit(f) for f in fields]))
         paths.append(F.transform(undeclared, _prefixer(obj + ".")))
-    per_record = c.select("partition", "offset", F.explode(F.array_distinct(F.concat(*paths))).alias("path"))
+    per_record = c.select("partition", "offset",
+                          F.explode(F.array_distinct(F.concat(*paths))).alias("path"))
     per_record = per_record.dropDuplicates(["partition", "offset", "path"])
     return per_record.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
 

@@ -214,7 +214,8 @@ def decode_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_records(d.select("partition", "offset", "decoded", *product_fields()))
 
 
-def filter_products(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def filter_products(spark: SparkSession, base_dir: str,
+                    country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Product records whose key country equals ``country``; not validated."""
     d = decoded_products(raw_products(spark, base_dir))
     kept = d.filter(F.col("doc.key.country") == F.lit(country))
@@ -243,7 +244,8 @@ def publish_filtered_products(spark: SparkSession, base_dir: str,
     return spark.read.parquet(path)
 
 
-def latest_products(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def latest_products(spark: SparkSession, base_dir: str,
+                    country: str = DEFAULT_COUNTRY) -> DataFrame:
     """The product table of one country: latest arrival per catalog number."""
     return _table(latest_by_key(product_versions(spark, base_dir, country), "catalog_number"))
 
@@ -273,7 +275,8 @@ def product_country_moves(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("doc.key.country").alias("country")))
     moves = previous_value_changes(versions, "catalog_number", "country")
     return moves.select("catalog_number", "partition", "offset",
-                        F.col("previous").alias("from_country"), F.col("country").alias("to_country"))
+                        F.col("previous").alias("from_country"),
+                        F.col("country").alias("to_country"))
 
 
 def upsert_product_table(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to its own folder, replacing it if the batch is retried."""
     cols = list(partition_by or []) + [BATCH_COL]
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))

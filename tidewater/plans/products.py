@@ -259,12 +259,11 @@ def products_as_of_time(spark: SparkSession, base_dir: str, country: str = DEFAU
 def product_version_history(spark: SparkSession, base_dir: str,
                             country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Intervals during which each version was the current one."""
-    versions = product_versions(spark, base_dir, country)
-    intervals = version_intervals(versions.select("catalog_number", "partition", "offset",
-                                                  "timestamp"), "catalog_number")
-    ids = versions.select("partition", "offset", "registration_id")
-    return intervals.join(ids, ["partition", "offset"]).select(
-        "catalog_number", "partition", "offset", "registration_id", "valid_from", "valid_to")
+    versions = product_versions(spark, base_dir, country).select(
+        "catalog_number", "partition", "offset", "timestamp", "registration_id")
+    intervals = version_intervals(versions, "catalog_number", payload=["registration_id"])
+    return intervals.select("catalog_number", "partition", "offset", "registration_id",
+                            "valid_from", "valid_to")
 
 
 def product_country_moves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t
 # Learned beginnings of words are marked so that they are no whole words.
 STEM = 4
 FITTING_ROWS = 12_000
-LEARNED_WORDS = 5_000
+LEARNED_WORDS = 20_000
+# So strong by chance is one word of ten thousand.
+EVIDENCE = math.log(10_000)
 
 
 def features(text: str | None, learned: dict[str, float]) -> list[float]:
@@ -62,49 +64,66 @@ def features(text: str | None, learned: dict[str, float]) -> list[float]:
             math.log1p(n)]
 
 
-def learned_words(rows: DataFrame) -> dict[str, float]:
+def learned_words(rows: DataFrame) -> list[dict[str, float]]:
     """Words and beginnings of words that mark label 1, with the log of how much more
-    often its documents hold them. ``rows``: doc_id, text, label."""
+    often its documents hold them: as learned from the rows of part 0, from those of
+    part 1, and from all. ``rows``: doc_id, text, label, part."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = F.array_distinct(F.transform(words, lambda w: F.concat(F.substring(w, 1, STEM),
                                                                    F.lit("-"))))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    ones, zeros = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
-    lift = F.log((F.col("ones") + 0.1) / ones / ((F.col("zeros") + 0.5) / zeros))
-    counted = (rows.select("label", F.explode(F.concat(words, stems)).alias("word"))
-               .groupBy("word").agg(F.sum("label").alias("ones"),
-                                    F.sum(1 - F.col("label")).alias("zeros"))
-               .where("ones >= 5 and length(word) > 2").withColumn("lift", lift)
-               .where("lift > 3").orderBy(F.desc("ones"), "word").limit(LEARNED_WORDS))
-    return {r["word"]: r["lift"] for r in counted.collect()}
+    cells = [(part, label) for part in (0, 1) for label in (0, 1)]
+    counts = [F.count_if((F.col("part") == part) & (F.col("label") == label)).alias(f"n{part}{label}")
+              for part, label in cells]
+    sizes = np.array(rows.agg(*counts).first(), float).reshape(2, 2)
+    counted = (rows.select("part", "label", F.explode(F.concat(words, stems)).alias("word"))
+               .groupBy("word").agg(*counts)
+               .where("n01 + n11 >= 4 and n00 + n10 < n01 + n11 and length(word) > 2")
+               .orderBy(F.desc(F.expr("n01 + n11")), "word").limit(LEARNED_WORDS).collect())
+    found: list[dict[str, float]] = [{}, {}, {}]
+    for word, *n in counted:
+        held = np.array(n, float).reshape(2, 2)
+        for lexicon, parts in zip(found, ([0], [1], [0, 1])):
+            (zeros, ones), (all_zeros, all_ones) = held[parts].sum(axis=0), sizes[parts].sum(axis=0)
+            share = max(all_ones, 1) / max(all_ones + all_zeros, 1)
+            seen = max(ones + zeros, 1)
+            # Log likelihood ratio against a word that ignores the label.
+            evidence = sum(k * math.log(k / seen / p) for k, p in (
+                (ones, share), (zeros, 1 - share)) if k)
+            # Beginnings are shared by harmless words: they have to be almost pure.
+            if evidence > EVIDENCE and ones > (50 if word.endswith("-") else 8) * zeros:
+                lexicon[word] = math.log((ones + 0.1) / (all_ones + 1)
+                                         / ((zeros + 0.5) / (all_zeros + 1)))
+    return found
 
 
 def fit(docs: DataFrame, labels: DataFrame, limit: int = FITTING_ROWS):
     """A function from texts to scores, learned from at most ``limit`` labelled documents.
 
-    ``labels`` has doc_id and toxic (0 or 1). Three quarters of the sample grow the
-    trees, the rest calibrates their scores. Without both labels all scores are 0.
+    ``labels`` has doc_id and toxic (0 or 1). Scores are calibrated on each quarter of
+    the sample with trees grown on the rest. Without both labels all scores are 0.
     """
-    rows = fitting_rows(docs, labels, "toxic", limit)
-    # Words are learned from one half, so that the trees see how they do on other texts.
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    learned = learned_words(rows.where(half))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int")
+    rows = fitting_rows(docs, labels, "toxic", limit).withColumn("part", part)
+    # The trees see each half of the sample with the words learned from the other one.
+    *by_part, learned = learned_words(rows)
 
     def measured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"label": frame["label"], "x": [
-                features(t, learned) for t in frame["text"]]})
+                features(t, by_part[1 - p]) for t, p in zip(frame["text"], frame["part"])]})
 
     # A dozen numbers for each of at most ``limit`` rows.
-    sample = rows.where(~half).orderBy("doc_id").select("text", "label").mapInPandas(
+    sample = rows.orderBy("doc_id").select("text", "label", "part").mapInPandas(
         measured, "label int, x array<double>").toPandas()
     y = sample["label"].to_numpy(float)
     if len(set(y)) < 2:
         return lambda texts: np.zeros(len(texts))
     x = np.array(sample["x"].tolist())
-    held = np.arange(len(y)) % 4 == 0
-    trees = BoostedTrees().fit(x[~held], y[~held])
-    steps = isotonic(trees.margin(x[held]), y[held])
+    fold, margin = np.arange(len(y)) % 4, np.zeros(len(y))
+    for i in range(4):
+        margin[fold == i] = BoostedTrees().fit(x[fold != i], y[fold != i]).margin(x[fold == i])
+    steps = isotonic(margin, y, prior=5)
+    trees = BoostedTrees().fit(x, y)
 
     def score(texts: pd.Series) -> np.ndarray:
         if not len(texts):

@@ -77,9 +77,11 @@ class BoostedTrees:
         return total
 
 
-def isotonic(margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(margin: np.ndarray, y: np.ndarray,
+             prior: float = 0) -> tuple[np.ndarray, np.ndarray]:
     """Rising steps (margins, probabilities) that fit ``y`` best: neighbouring blocks
-    are pooled while a higher one has the lower mean. Read them with ``np.interp``."""
+    are pooled while a higher one has the lower mean. Read them with ``np.interp``.
+    ``prior`` rows of the overall mean are added to each block."""
     blocks: list[list[float]] = []
     for m, label in sorted(zip(margin.tolist(), y.tolist())):
         blocks.append([label, 1, m, m])
@@ -87,5 +89,7 @@ def isotonic(margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]
                                    or blocks[-2][3] == blocks[-1][2]):
             total, count, _, high = blocks.pop()
             blocks[-1] = [blocks[-1][0] + total, blocks[-1][1] + count, blocks[-1][2], high]
-    ends = [(m, total / count) for total, count, low, high in blocks for m in (low, high)]
-    return np.array([m for m, _ in ends]), np.array([p for _, p in ends])
+    ends = [(m, (total + prior * y.mean()) / (count + prior))
+            for total, count, low, high in blocks for m in (low, high)]
+    return (np.array([m for m, _ in ends]),
+            np.maximum.accumulate(np.array([p for _, p in ends])))

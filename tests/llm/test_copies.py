@@ -128,15 +128,14 @@ def test_vector_links_match_all_pairs(spark):
     assert vectors.linked_vectors(table.limit(0)).count() == 0
 
 
-def test_graph_search_finds_the_closest():
+def test_graph_search_finds_links():
+    """Recall against exact search, for vectors that are not in the graph."""
     held = vectors.unit(random_vectors(seed=10, groups=40, size=40))
-    graph = vectors.SmallWorld(held)
-    width = vectors.audited_width(graph, 0.95)
-    assert width < len(held)
-    ids, _ = graph.search(held[::7], width)
-    true = np.argsort(-(held[::7] @ held.T), axis=1)[:, :10]
-    recall = np.mean([len(set(a[:10]) & set(b)) / 10 for a, b in zip(ids, true)])
-    assert recall > 0.9
+    graph = vectors.SmallWorld(held[::2])
+    width = vectors.audited_width(graph, 0.9, 0.98)
+    assert width < len(held) // 4
+    sims = graph.search(held[1::2], 4 * width)[1]
+    assert (sims >= 0.9).sum() >= 0.98 * (held[1::2] @ held[::2].T >= 0.9).sum() > 0
 
 
 def test_repeated_passages(spark, odd_docs, no_docs):

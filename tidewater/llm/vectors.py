@@ -164,15 +164,21 @@ def unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def audited_width(graph: SmallWorld, recall: float, width: int = 32, probes: int = 64) -> int:
-    """The first beam, doubling from ``width``, that finds a share ``recall`` of the ten
-    closest vectors of some of the graph's own."""
-    n = len(graph.vectors)
-    queries = graph.vectors[np.linspace(0, n - 1, min(probes, n)).astype(int)]
-    sims = np.sort(queries @ graph.vectors.T, axis=1)[:, -10:]
+def audited_width(graph: SmallWorld, least: float, recall: float, width: int = 16,
+                  probes: int = 200) -> int:
+    """The first beam, doubling from ``width``, that finds a share ``recall`` of the links
+    of some probes: vectors turned away from members of the graph to the cosine ``least``."""
+    n, dims = graph.vectors.shape
+    members = graph.vectors[np.linspace(0, n - 1, min(probes, n)).astype(int)]
+    aside = np.random.default_rng(7).normal(size=members.shape).astype(np.float32)
+    aside -= (aside * members).sum(axis=1, keepdims=True) * members
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    queries = least * members + (1 - least ** 2) ** 0.5 * aside
+    linked = (queries @ graph.vectors.T >= least - 1e-4).sum(axis=1)
     while width < n:
-        _, found = graph.search(queries, width)
-        if (found[:, :sims.shape[1]] >= sims[:, ::-1] - 1e-5).mean() >= recall:
+        # Links beyond the beam don't count: a beam full of them is widened anyway.
+        found = (graph.search(queries, width)[1] >= least - 1e-4).sum(axis=1)
+        if found.sum() >= recall * np.minimum(linked, width).sum():
             break
         width *= 2
     return width
@@ -236,7 +242,7 @@ def linked_vectors(embeddings: DataFrame, least: float = 0.9, shards: int = 8,
                     ids, copies = members["first_id"].to_numpy(), members["copies"].to_numpy()
                     exact = unit(members["embedding"])
                     graph, forest = SmallWorld(exact), Forest()
-                    width = audited_width(graph, recall)
+                    width = audited_width(graph, least, recall)
                 for start in range(0, len(part), block):
                     some = part.iloc[start:start + block]
                     yield links(some["first_id"].to_numpy(), unit(some["embedding"]), ids, copies,
@@ -262,7 +268,8 @@ def linked_vectors(embeddings: DataFrame, least: float = 0.9, shards: int = 8,
             "b": pd.array([None] * int(linked.sum()) + [b for _, b in joins], "Int64"),
             "n": np.concatenate([counts[linked], np.zeros(len(joins), np.int64)])})
 
-    found = (dealt.repartition("shard").sortWithinPartitions("shard", "asks")
+    # With more partitions than shards, few tasks get two of them.
+    found = (dealt.repartition(4 * shards, "shard").sortWithinPartitions("shard", "asks")
              .mapInPandas(search, "a long, b long, n long").checkpoint())
     joined = components(found.where("b is not null").select("a", "b"))
     counted = found.where("b is null").groupBy(F.col("a").alias("first_id")).agg(

@@ -81,10 +81,10 @@ def test_latest_by_key_ignores_time(spark):
     assert [(r["k"], r["tag"]) for r in rows] == [("A", "winner")]
 
 
-def test_latest_lookup_bounded_broadcast(spark):
+def test_latest_lookup_keeps_unmatched_facts(spark):
     facts = spark.createDataFrame([(1, "A"), (2, "B")], "oid int, k string")
     table = spark.createDataFrame([("A", 7)], "k string, v int")
-    rows = latest_lookup(facts, table, "k", how="left", max_broadcast_rows=10).collect()
+    rows = latest_lookup(facts, table, "k", how="left").collect()
     assert sorted((r["oid"], r["v"]) for r in rows) == [(1, 7), (2, None)]
 
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from documents import order, product
 from helpers import envelope, same_rows
-from test_decoding import GOOD, PRODUCT
 from tidewater.plans import enrichment
 from tidewater.plans.inputs import raw_orders, raw_products
 from tidewater.plans.pipeline import Topics, enrich_orders_job, read_topic
@@ -37,46 +37,45 @@ def test_outputs_partition_the_input(spark, data_dir):
 
 def test_unusable_product_stops_the_job(spark):
     root = new_work_dir(spark, "test_guard")
-    orders = envelope(spark, [("12", GOOD, 0, 1, 10)])
+    orders = envelope(spark, [("12", order(), 0, 1, 10)])
     # Made-up product changelog: one good version, one truncated record.
-    products = envelope(spark, [("13", PRODUCT.replace("SELL", "true"), 0, 1, 0),
-                                ("13", PRODUCT[:30], 0, 2, 1)])
+    products = envelope(spark, [("13", product(), 0, 1, 0),
+                                ("13", product()[:30], 0, 2, 1)])
     with pytest.raises(Exception, match="unusable product"):
         enrich_orders_job(spark, orders, products, root, "001").collect()
 
 
 def test_golden_merge(spark):
     root = new_work_dir(spark, "test_golden")
-    orders = envelope(spark, [("12", GOOD, 0, 1, 10)])
-    products = envelope(spark, [("13", PRODUCT.replace("SELL", "true"), 0, 1, 0)])
+    orders = envelope(spark, [("12", order(), 0, 1, 10)])
+    products = envelope(spark, [("13", product(), 0, 1, 0)])
     rows = enrich_orders_job(spark, orders, products, root, "001").collect()
     assert len(rows) == 1
     r = rows[0].asDict()
     assert (r["catalog_number"], r["order_number"], r["quantity"], r["is_selling"]) == (
-        "29525", "03814", "2", True)
-    assert (r["registration_id"], r["registration_number"]) == ("int4123", "REG03814")
-    assert (r["event_name"], r["source_system"]) == ("Sales Event+Registration", "SLS+RGR")
+        "40718", "000000512093", "7", True)
+    assert (r["registration_id"], r["registration_number"]) == ("reg-1", "N-305")
+    assert (r["event_name"], r["source_system"]) == ("Order placed+Listed", "shop+catalog")
 
 
 def test_missing_product_audit_field_written_null(spark):
     root = new_work_dir(spark, "test_lineage")
-    orders = envelope(spark, [("12", GOOD, 0, 1, 10)])
-    product = PRODUCT.replace("SELL", "false").replace(',"source_system":"RGR"', "")
-    rows = enrich_orders_job(spark, orders, envelope(spark, [("13", product, 0, 1, 0)]),
+    orders = envelope(spark, [("12", order(), 0, 1, 10)])
+    version = product(selling="false", audit='{"event_name": "Listed"}')
+    rows = enrich_orders_job(spark, orders, envelope(spark, [("13", version, 0, 1, 0)]),
                              root, "001").collect()
-    assert rows[0]["source_system"] == "SLS+null"
+    assert rows[0]["source_system"] == "shop+null"
     assert rows[0]["is_selling"] is False
 
 
 def test_product_in_other_country_is_not_seen(spark):
     root = new_work_dir(spark, "test_country")
-    orders = envelope(spark, [("12", GOOD, 0, 1, 10)])
-    v1 = PRODUCT.replace("SELL", "true")
-    v2 = v1.replace('"country":"001"}', '"country":"002"}', 1).replace("int4123", "int9999")
+    orders = envelope(spark, [("12", order(), 0, 1, 10)])
+    v1, v2 = product(), product("reg-2", country="002")
     rows = enrich_orders_job(spark, orders, envelope(spark, [("13", v1, 0, 1, 0),
                                                             ("13", v2, 0, 2, 5)]),
                              root, "001").collect()
-    assert [r["registration_id"] for r in rows] == ["int4123"]
+    assert [r["registration_id"] for r in rows] == ["reg-1"]
 
 
 def test_services_in_one_pass_equal_one_job_per_country(spark, data_dir):

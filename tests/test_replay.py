@@ -1,20 +1,20 @@
 """Dead-letter replay: re-validation under a fixed contract and fresh offsets."""
 
+from documents import order
 from helpers import envelope
-from test_decoding import GOOD
 from tidewater.plans.replay import (ORDER_ACCEPTING_PADDED_QUANTITY, replayable,
                                     with_fresh_offsets)
 
 
 def test_replay_assigns_offsets_after_the_partition_end(spark):
     # Made-up dead letters and topic offsets for the test.
-    padded = GOOD.replace('"quantity":"2"', '"quantity":"05"')
-    zero = GOOD.replace('"quantity":"2"', '"quantity":"0"')
+    padded = order(quantity='"05"')
+    zero = order(quantity='"0"')
     dead = envelope(spark, [("a", padded, 0, 3, 0), ("b", zero, 0, 4, 0), ("c", padded, 1, 2, 0),
                             ("d", padded, 0, 1, 0)])
-    topic = envelope(spark, [("x", GOOD, 0, 9, 0), ("y", GOOD, 1, 5, 0), ("z", GOOD, 0, 7, 0)])
+    topic = envelope(spark, [("x", order(), 0, 9, 0), ("y", order(), 1, 5, 0), ("z", order(), 0, 7, 0)])
     ok = replayable(dead, ORDER_ACCEPTING_PADDED_QUANTITY)
     rows = with_fresh_offsets(ok, topic.select("partition", "offset")).collect()
     got = sorted((r["key"], r["partition"], r["offset"], r["replayed_from_offset"]) for r in rows)
     assert got == [("a", 0, 11, 3), ("c", 1, 6, 2), ("d", 0, 10, 1)]
-    assert all(r["value"] == GOOD.replace('"quantity":"2"', '"quantity":"05"') for r in rows)
+    assert all(r["value"] == order(quantity='"05"') for r in rows)

@@ -1,17 +1,14 @@
 """Streaming jobs over hand-landed slices, restarted between slices."""
 
+import documents
+from documents import product
 from helpers import T0, envelope
-from test_decoding import GOOD, PRODUCT
 from tidewater.session import new_work_dir
 from tidewater.streaming import jobs
 
 
-def order(order_number, quantity="2"):
-    return GOOD.replace("03814", order_number).replace('"quantity":"2"', f'"quantity":"{quantity}"')
-
-
-def product(registration_id, selling="true"):
-    return PRODUCT.replace("SELL", selling).replace("int4123", registration_id)
+def order(number, catalog="40718"):
+    return documents.order(catalog=f'"{catalog}"', number=f'"{number}"')
 
 
 def test_live_enrichment_across_a_restart(spark):
@@ -33,6 +30,22 @@ def test_live_enrichment_across_a_restart(spark):
     assert got == [(2, "v1", True), (3, "v2", False), (4, "v1", True)]
 
 
+def test_records_delivered_again_are_enriched_once(spark):
+    w = new_work_dir(spark, "test_stream_again")
+    # Made-up topics: the second slice repeats an order, a broken order and a version.
+    orders = [("1", order("1"), 0, 1, 20), ("2", "{}", 0, 2, 21), ("3", order("3"), 0, 3, 90)]
+    versions = [("13", product("v1"), 0, 1, 10), ("13", product("v2"), 0, 2, 80)]
+    for i, (o, p) in enumerate([(orders[:2], versions[:1]), (orders, versions)]):
+        envelope(spark, o).write.parquet(f"{w}/orders/slice={i}")
+        envelope(spark, p).write.parquet(f"{w}/products/slice={i}")
+        jobs.stream_enrich_orders(spark, f"{w}/orders/*", f"{w}/products/*", f"{w}/out",
+                                  f"{w}/ckpt")
+    rows = jobs.read_enriched(spark, f"{w}/out").collect()
+    assert sorted((r["order_offset"], r["registration_id"]) for r in rows) == [(1, "v1"), (3, "v2")]
+    outputs = spark.read.parquet(f"{w}/out/outputs").groupBy("topic").count().collect()
+    assert sorted(r["count"] for r in outputs) == [1, 2, 2, 2]
+
+
 def test_latest_products_stream_emits_changes_only(spark):
     w = new_work_dir(spark, "test_stream_latest")
     first = envelope(spark, [("13", product("v1"), 0, 1, 0), ("13", product("v2"), 0, 2, 5)])
@@ -45,7 +58,7 @@ def test_latest_products_stream_emits_changes_only(spark):
                      for r in spark.read.parquet(f"{w}/out").collect())
     assert emitted == [(0, "v2"), (1, "v3")]
     final = jobs.read_latest_products(spark, f"{w}/out").collect()
-    assert [(r["catalog_number"], r["offset"]) for r in final] == [("29525", 3)]
+    assert [(r["catalog_number"], r["offset"]) for r in final] == [("40718", 3)]
 
 
 def test_failure_bursts_stream_with_a_late_row(spark):
@@ -88,17 +101,17 @@ def test_live_enrichment_equals_batch_for_random_cuts(spark):
 
     from tidewater.plans.pipeline import enrich_orders_job
     rnd = random.Random(5)
-    catalogs = ["29525", "11111", "22222"]
+    catalogs = ["40718", "11111", "22222"]
     # Made-up topics: orders and product versions of three catalog numbers
     # spread over ten days, some orders before any version of theirs.
     o_rows, p_rows = [], []
     for i in range(60):
         c = rnd.choice(catalogs)
-        text = order(f"{i:05d}").replace('"29525"', f'"{c}"')
+        text = order(f"{i:05d}", c)
         o_rows.append((str(i), text, rnd.randrange(2), i, rnd.randrange(0, 864_000)))
     for i in range(12):
         c = rnd.choice(catalogs)
-        text = product(f"r{i}").replace('"29525"', f'"{c}"')
+        text = product(f"r{i}", catalog=c)
         p_rows.append((c, text, rnd.randrange(2), i, rnd.randrange(0, 864_000)))
     orders, prods = envelope(spark, o_rows), envelope(spark, p_rows)
     batch = enrich_orders_job(spark, orders, prods, new_work_dir(spark, "test_cut_batch"))

@@ -71,9 +71,36 @@ def lenient_boolean(v: Column) -> Column:
              .otherwise(F.lit(None).cast("boolean")))
 
 
+# Numbers that a JSON parser does not give back as written: with a fraction or an
+# exponent, minus zero, and those of 16 digits or more.
+REWRITTEN_NUMBER = (r"(?<![\w.+-])(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
+                    r"|-0|-?[1-9]\d{15,})(?![\w.+-])")
+
+# Characters that stand for an escaped backslash and an escaped quote for a moment.
+ESCAPES = {"\\\\": "\ufdd0", '\\"': "\ufdd1"}
+
+
+def numbers_as_text(value: Column) -> Column:
+    """JSON text with such numbers in quotes, so that they are read as written.
+
+    Only values that hold one are rewritten. With escaped quotes out of the way, every
+    second piece between quotes lies outside of the strings.
+    """
+    plain = value
+    for escape, mark in ESCAPES.items():
+        plain = F.replace(plain, F.lit(escape), F.lit(mark))
+    pieces = F.transform(F.split(plain, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.regexp_replace(piece, REWRITTEN_NUMBER, '"$1"')).otherwise(piece))
+    quoted = F.array_join(pieces, '"')
+    for escape, mark in ESCAPES.items():
+        quoted = F.replace(quoted, F.lit(mark), F.lit(escape))
+    held = value.rlike(REWRITTEN_NUMBER) & ~value.rlike("[\ufdd0\ufdd1]")
+    return F.when(held, quoted).otherwise(value)
+
+
 def parse_document(value: Column, contract: Contract) -> Column:
     """The raw parse: a struct of variant leaves plus the corrupt-record text."""
-    return F.from_json(value, variant_schema(contract), JSON_OPTIONS)
+    return F.from_json(numbers_as_text(value), variant_schema(contract), JSON_OPTIONS)
 
 
 def leaf_name(obj: str, field: str) -> str:

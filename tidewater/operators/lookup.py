@@ -88,30 +88,10 @@ def as_of_lookup(facts: DataFrame, versions: DataFrame, key: str, horizon,
     return joined.drop("_vkey", "_bucket", "valid_from", "valid_to")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast, after checking it really holds at most ``max_rows``.
-
-    Use it where the row count has a bound the data cannot exceed (such as
-    one row per possible five-digit catalog number). The check runs a cheap
-    job over the small side and fails loudly rather than broadcasting a side
-    that grew beyond its bound.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows to broadcast, found more")
-    return F.broadcast(df)
-
-
-def latest_lookup(facts: DataFrame, latest: DataFrame, key: str, how: str = "inner",
-                  max_broadcast_rows: int | None = None) -> DataFrame:
+def latest_lookup(facts: DataFrame, latest: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join each fact to the single latest version of its key.
 
-    With ``max_broadcast_rows`` the table is broadcast after a size check, so
-    the facts are never shuffled and a hot key costs nothing extra; without
-    it the planner chooses (AQE broadcasts at run time when the table is
-    measured small, else a sort-merge join with skew splitting).
+    A plain join: Spark broadcasts the table at run time if it has measured it small,
+    and else splits skewed keys of a sort-merge join.
     """
-    table = latest
-    if max_broadcast_rows is not None:
-        table = bounded_broadcast(latest, max_broadcast_rows)
-    return facts.join(table, key, how)
+    return facts.join(latest, key, how)

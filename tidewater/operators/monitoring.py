@@ -35,8 +35,7 @@ def failure_blocks(failures: DataFrame, rules: DataFrame, by: str = "app_id",
     """
     numbered = position_within(failures.select(by, time_col, id_col), by, [time_col, id_col],
                                time_slice(time_col, 3600))
-    with_rule = numbered.join(F.broadcast(rules.select(by, "max_failures", "failure_window_ms")),
-                              by, "left")
+    with_rule = numbered.join(rules.select(by, "max_failures", "failure_window_ms"), by, "left")
     n = F.coalesce(F.col("max_failures"), F.lit(DEFAULT_MAX_FAILURES)).cast("long")
     window_ms = F.coalesce(F.col("failure_window_ms"), F.lit(DEFAULT_WINDOW_MS)).cast("long")
     if blocks_before is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.contracts import MERGED
 from tidewater.functions.json_columns import encode_document
 from tidewater.functions.time_columns import instant
-from tidewater.operators.lookup import as_of_lookup, bounded_broadcast
+from tidewater.operators.lookup import as_of_lookup
 from tidewater.operators.validation import violation_count
 from tidewater.plans.enrichment import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, enriched_rows,
                                         joinable_versions, merge_order_product)
@@ -105,9 +105,9 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
                     services: DataFrame, root: str) -> DataFrame:
     """Enrich for every service row (app_id, country and topic names) in one pass."""
 
-    svc = bounded_broadcast(services.select(
+    svc = services.select(
         "app_id", "country", "source_topic", "error_topic", "filtered_source_topic",
-        "filtered_lookup_topic", "join_topic"), 10_000)
+        "filtered_lookup_topic", "join_topic")
     # The canonical and error topic names of the services (a handful of rows
     # of configuration) decide where the routed orders go.
     pairs = [(r["source_topic"], r["error_topic"])
@@ -116,18 +116,19 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
     if not pairs:
         return empty
     first_topics = Topics(canonical=pairs[0][0], dead_letters=pairs[0][1])
-    write_topics(route_orders(orders_raw, first_topics), root)
+    write_topics(route_orders(orders_raw, first_topics), root, list(pairs[0]))
     canonical = spark.read.parquet(topic_path(root, first_topics.canonical))
     for canon, errors in pairs[1:]:
         write_topics(route_orders(orders_raw, Topics(canonical=canon, dead_letters=errors)),
-                      root)
+                     root, [canon, errors])
 
     filtered = (canonical.join(svc.select("app_id", F.col("country").alias("key_country"),
                                           "filtered_source_topic"), "key_country")
                 .withColumn("key", F.col("catalog_number"))
                 .withColumn("topic", F.col("filtered_source_topic"))
                 .drop("filtered_source_topic"))
-    write_topics(filtered, root)
+    topics = [r["filtered_source_topic"] for r in svc.select("filtered_source_topic").collect()]
+    write_topics(filtered, root, topics)
 
     d = decoded_products(products_raw)
     countries = svc.select(F.col("country").alias("_c"), "app_id", "filtered_lookup_topic")
@@ -144,10 +145,9 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
         F.col("doc.value.catalog_number").alias("key"), "value",
         F.col("filtered_lookup_topic").alias("topic"), "partition", "offset", "timestamp",
         "app_id", *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit")))
-    write_topics(prod_rows, root)
-
-    topics = [r["filtered_source_topic"] for r in svc.select("filtered_source_topic").collect()]
     lookups = [r["filtered_lookup_topic"] for r in svc.select("filtered_lookup_topic").collect()]
+    write_topics(prod_rows, root, lookups)
+
     orders = spark.read.parquet(*[topic_path(root, t) for t in topics]).select(
         "app_id", F.col("partition").alias("order_partition"),
         F.col("offset").alias("order_offset"), "timestamp", "key_catalog_number",
@@ -166,8 +166,8 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
         F.col("catalog_number").alias("key"),
         encode_document(enriched_document(merged)).alias("value"), "topic", "app_id",
         *ENRICHED_COLUMNS)
-    write_topics(out, root)
     joins = [r["join_topic"] for r in svc.select("join_topic").collect()]
+    write_topics(out, root, joins)
     return spark.read.parquet(*[topic_path(root, t) for t in joins]).select(
         "app_id", *ENRICHED_COLUMNS)
 

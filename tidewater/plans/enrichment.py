@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.contracts import CATALOG_NUMBER_PATTERN
+from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import utc_date
 from tidewater.operators.lookup import as_of_lookup, latest_lookup
 from tidewater.operators.tables import latest_by_key
@@ -21,10 +22,6 @@ from tidewater.plans.inputs import checked_orders, order_fields, raw_orders, raw
 from tidewater.plans.products import DEFAULT_COUNTRY, product_versions
 from tidewater.sources.records import distinct_records
 
-# Valid orders carry five-digit catalog numbers, so a product table that can
-# match them has at most this many rows: a proven bound for broadcasting it.
-MAX_CATALOG_NUMBERS = 100_000
-
 ENRICHED_COLUMNS = [
     "order_partition", "order_offset", "timestamp", "catalog_number", "country",
     "order_number", "quantity", "sales_date", "value_country", "is_selling", "model",
@@ -117,8 +114,7 @@ def latest_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUN
     versions = joinable_versions(product_versions(spark, base_dir, country)).drop("timestamp")
     latest = latest_by_key(versions, "catalog_number").withColumnRenamed(
         "partition", "version_partition").withColumnRenamed("offset", "version_offset")
-    return latest_lookup(orders, latest, "catalog_number", how=how,
-                         max_broadcast_rows=MAX_CATALOG_NUMBERS)
+    return latest_lookup(orders, latest, "catalog_number", how=how)
 
 
 def _pair_ids(pairs: DataFrame) -> DataFrame:
@@ -155,8 +151,7 @@ def unmatched_orders(spark: SparkSession, base_dir: str,
         "order_partition", "order_offset", "catalog_number")
     registered = (joinable_versions(product_versions(spark, base_dir, country))
                   .select("catalog_number").distinct().withColumn("_known", F.lit(True)))
-    out = latest_lookup(missing, registered, "catalog_number", how="left",
-                        max_broadcast_rows=MAX_CATALOG_NUMBERS)
+    out = latest_lookup(missing, registered, "catalog_number", how="left")
     return out.select("order_partition", "order_offset", "catalog_number",
                       F.when(F.col("_known"), F.lit("registered_later"))
                        .otherwise(F.lit("not_registered")).alias("reason"))
@@ -167,12 +162,12 @@ def order_product_coverage(spark: SparkSession, base_dir: str,
     """Per catalog number: orders, how many found a current version, and their quantity."""
     pairs = as_of_pairs(spark, base_dir, country, how="left")
     matched = F.col("version_offset").isNotNull()
-    qty = F.col("quantity").try_cast("long")
+    qty = whole_number("quantity")
     return pairs.groupBy("catalog_number").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(matched, F.lit(1))).alias("matched"),
         F.count(F.when(~matched, F.lit(1))).alias("unmatched"),
-        F.coalesce(F.sum(F.when(matched, qty)), F.lit(0)).cast("long").alias("quantity_matched"))
+        F.coalesce(fitting_long(F.sum(F.when(matched, qty))), F.lit(0)).alias("quantity_matched"))
 
 
 def asof_latest_differences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,8 +182,7 @@ def asof_latest_differences(spark: SparkSession, base_dir: str) -> DataFrame:
                            "catalog_number").select(
         "catalog_number", F.col("partition").alias("latest_partition"),
         F.col("offset").alias("latest_offset"))
-    both = latest_lookup(as_of, latest, "catalog_number", how="left",
-                         max_broadcast_rows=MAX_CATALOG_NUMBERS)
+    both = latest_lookup(as_of, latest, "catalog_number", how="left")
     same = (F.col("asof_partition").eqNullSafe(F.col("latest_partition"))
             & F.col("asof_offset").eqNullSafe(F.col("latest_offset")))
     return both.filter(~same).select(
@@ -209,7 +203,7 @@ def quantity_by_model_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = enriched_rows(spark, base_dir, DEFAULT_COUNTRY)
     return rows.groupBy(utc_date("timestamp").alias("day"), "model").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("quantity").try_cast("long")).cast("long").alias("quantity"))
+        fitting_long(F.sum(whole_number("quantity"))).alias("quantity"))
 
 
 def audit_lineage(spark: SparkSession, base_dir: str) -> DataFrame:

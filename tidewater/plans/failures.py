@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time_columns import utc_date
-from tidewater.operators.lookup import bounded_broadcast
 from tidewater.operators.monitoring import failure_blocks, first_shutdown
 from tidewater.sources.records import table_path
 
@@ -48,9 +47,6 @@ SELECT app_id, arg_min(last_at, block) AS shutdown_at,
 FROM blocks LEFT JOIN cfg USING (app_id) WHERE is_burst GROUP BY app_id
 """
 
-# Service configurations are one row per deployed service.
-MAX_SERVICES = 10_000
-
 
 def failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """The failure log, one row per failure id (shipped copies dropped)."""
@@ -60,8 +56,7 @@ def failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failure_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = spark.read.parquet(table_path(base_dir, "country_configs"))
-    return bounded_broadcast(cfg.select("app_id", "max_failures", "failure_window_ms"),
-                             MAX_SERVICES)
+    return cfg.select("app_id", "max_failures", "failure_window_ms")
 
 
 def failure_bursts(spark: SparkSession, base_dir: str) -> DataFrame:

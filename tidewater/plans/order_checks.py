@@ -128,6 +128,6 @@ def check_date_format(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("product").alias("source"), "partition", "offset",
         F.col("doc.value.selling_status_date").alias("text"))
     both = o.unionByName(p)
-    bad = both.filter(F.col("text").isNotNull() & (F.col("text") != "")
+    bad = both.filter(F.col("text").isNotNull()
                       & ~F.coalesce(conforms_to_date_layout(F.col("text")), F.lit(False)))
     return bad.dropDuplicates(["source", "partition", "offset"])

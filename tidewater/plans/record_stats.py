@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import floor_to, utc_date
 from tidewater.operators.ordering import number_slice, running_extreme
 from tidewater.plans.inputs import checked_orders, raw_orders
@@ -120,7 +121,7 @@ def _valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
         "partition", "offset", "timestamp", F.col("doc.key.country").alias("country"),
         F.col("doc.value.catalog_number").alias("catalog_number"),
         F.col("doc.value.order_number").alias("order_number"),
-        F.col("doc.value.quantity").try_cast("long").alias("quantity")))
+        whole_number("doc.value.quantity").alias("quantity")))
 
 
 def dead_letter_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def order_totals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.groupBy(utc_date("timestamp").alias("day"), "country").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("order_number").alias("orders"),
-        F.sum("quantity").cast("long").alias("quantity"))
+        fitting_long(F.sum("quantity")).alias("quantity"))
 
 
 def approx_distinct_orders_daily(spark: SparkSession, base_dir: str,

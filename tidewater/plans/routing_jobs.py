@@ -44,15 +44,20 @@ def route_raw_orders(spark: SparkSession, base_dir: str, out_root: str | None =
     """Split the raw topic into canonical orders and dead letters; write both."""
     root = out_root or new_work_dir(spark, "routed_orders")
     write_routed(routed_orders(spark, base_dir), root)
-    return spark.read.parquet(root).select("partition", "offset", "key", "value",
-                                           "timestamp", "branch")
+    return read_branches(spark, root)
+
+
+def read_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Both outputs with their label; an output without rows has no folder."""
+    return spark.read.schema("partition int, offset bigint, key string, value string, "
+                             "timestamp timestamp, branch string").parquet(root)
 
 
 def dead_letters(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Store rejected orders exactly as received, and read the dead-letter output back."""
     root = out_root or new_work_dir(spark, "dead_letters")
     write_routed(routed_orders(spark, base_dir), root)
-    return spark.read.parquet(f"{root}/branch={BRANCH_DEAD_LETTER}").select(
+    return read_branches(spark, root).where(F.col("branch") == BRANCH_DEAD_LETTER).select(
         "key", "value", "partition", "offset", "timestamp")
 
 

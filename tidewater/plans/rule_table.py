@@ -7,8 +7,7 @@ regular expression), ``min_length`` / ``max_length`` (code points) and
 
 Each record is parsed once against the paths its contract's rules mention;
 its leaves are exploded into (path, kind, text) rows and joined to the rules
-of the same contract and path. The rule table is small and broadcast after
-a size check; the records are never shuffled for the join.
+of the same contract and path.
 """
 
 from __future__ import annotations
@@ -17,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.json_columns import CORRUPT, JSON_OPTIONS, variant_text
-from tidewater.operators.lookup import bounded_broadcast
+from tidewater.functions.json_columns import (CORRUPT, JSON_OPTIONS, numbers_as_text,
+                                              variant_text)
 from tidewater.sources.records import read_records, table_path
 
-MAX_RULES = 100_000
-
 # Which table each stored contract applies to.
 CONTRACT_SOURCES = {"order": "order_records", "product": "product_records"}
 
@@ -67,7 +64,7 @@ def leaf_rows(records: DataFrame, paths: list[str]) -> DataFrame:
     """Per parsed record, one row per path: parent present, null, JSON kind and text."""
     schema, objects = _schema(paths)
     parsed = records.select("partition", "offset",
-                            F.explode(F.array(F.from_json("value", schema, JSON_OPTIONS)))
+                            F.explode(F.array(F.from_json(numbers_as_text(F.col("value")), schema, JSON_OPTIONS)))
                             .alias("_p"))
     ok = parsed.filter(F.col("_p").isNotNull() & F.col("_p." + CORRUPT).isNull())
     entries = []
@@ -109,14 +106,13 @@ def validate_source(spark: SparkSession, records: DataFrame, rules: DataFrame, c
                     source: str) -> DataFrame:
     """(source, partition, offset, rule_id) for every broken rule of one table."""
     paths = _paths(rules, contract)
-    contract_rules = bounded_broadcast(
-        rules.filter(F.col("contract") == contract).select("rule_id", "path", "rule", "arg"),
-        MAX_RULES)
+    contract_rules = rules.filter(F.col("contract") == contract).select(
+        "rule_id", "path", "rule", "arg")
     leaves = leaf_rows(records, paths)
     broken = leaves.join(contract_rules, "path").filter(F.coalesce(broken_rule(), F.lit(False)))
     schema, _ = _schema(paths)
     unparsed = records.select(
-        "partition", "offset", F.explode(F.array(F.from_json("value", schema, JSON_OPTIONS)))
+        "partition", "offset", F.explode(F.array(F.from_json(numbers_as_text(F.col("value")), schema, JSON_OPTIONS)))
         .alias("_p")).filter(F.col("_p").isNull() | F.col("_p." + CORRUPT).isNotNull())
     out = (broken.select("partition", "offset", "rule_id")
            .unionByName(unparsed.select("partition", "offset", F.lit(0).cast("long")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import floor_to
 from tidewater.operators.lookup import as_of_lookup
 from tidewater.operators.monitoring import failure_blocks
@@ -33,7 +34,8 @@ from tidewater.plans.pipeline import Topics, enriched_document
 from tidewater.plans.products import TABLE_COLUMNS, country_products
 from tidewater.functions.json_columns import encode_document
 from tidewater.sources.records import RECORD_ID, read_records_stream
-from tidewater.streaming.sinks import (BATCH_COL, batch_writer, latest_rows, previous_batch,
+from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, latest_rows,
+                                       previous_batch,
                                        run_to_end, write_batch)
 
 
@@ -107,11 +109,11 @@ def stream_order_windows(spark: SparkSession, source: str, sink: str, checkpoint
         F.col("is_valid"))
     records = c.select("partition", "offset", "timestamp",
                        F.col("doc.key.country").alias("country"),
-                       F.col("doc.value.quantity").try_cast("long").alias("quantity")
+                       whole_number("doc.value.quantity").alias("quantity")
                        ).dropDuplicates(RECORD_ID)
     windows = records.groupBy(floor_to("timestamp", window_seconds).alias("window_start"),
                               "country").agg(F.count(F.lit(1)).alias("orders"),
-                                             F.sum("quantity").cast("long").alias("quantity"))
+                                             fitting_long(F.sum("quantity")).alias("quantity"))
     run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
                checkpoint)
 
@@ -261,7 +263,7 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str, products_sourc
     bucketed as-of join as the batch job) and stores the new product table:
     one row per catalog number, written per batch under ``out_root``, so a
     restart finds it intact. Products arriving after an order never change
-    that order's row. Inputs must be delivered in time order across
+    that order's row, and a record delivered again changes nothing. Inputs must be delivered in time order across
     micro-batches; within one, any order is fine.
     """
     topics = topics or Topics.for_country(country)
@@ -271,6 +273,8 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str, products_sourc
     state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # A record delivered again in a later micro-batch is the same record.
+        batch = first_seen(spark, batch, ["_side", *RECORD_ID], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
             _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)

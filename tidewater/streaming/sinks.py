@@ -39,6 +39,29 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
                                                                   for c in others])
 
 
+# Offsets in one folder of the log of seen records.
+SEEN_RANGE = 1_000_000
+
+
+def first_seen(spark: SparkSession, batch: DataFrame, ids: list[str], path: str,
+               batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose ``ids`` (offset among them) no earlier batch had.
+
+    The ids are logged below ``path`` by batch and range of offsets; only the ranges that
+    the batch touches are read. A retried batch replaces its own log.
+    """
+    ranges = F.floor(F.col("offset") / SEEN_RANGE).cast("long")
+    here = batch.select(*ids).distinct().withColumn("range", ranges)
+    # One row per million offsets between the first and the last of the batch, at most.
+    touched = [r[0] for r in here.select("range").distinct().collect()]
+    log_schema = here.withColumn(BATCH_COL, F.lit(0).cast("long")).schema
+    # The log's folder exists from here on, also for the first batch.
+    write_batch(here, path, batch_id, ["range"])
+    before = (spark.read.schema(log_schema).parquet(path)
+              .where(F.col("range").isin(touched) & (F.col(BATCH_COL) < batch_id)).select(*ids))
+    return batch.join(before, ids, "left_anti") if touched else batch
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, commit it, and stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.lookup import as_of_lookup, latest_lookup
+from tidewater.operators.lookup import (as_of_lookup, interval_pieces, latest_lookup,
+                                        occupied_buckets)
 from tidewater.operators.tables import latest_by_key, version_intervals
 from tidewater.plans import enrichment as E
 from tidewater.plans import inputs as I
@@ -28,9 +29,8 @@ def run_as_of(spark, orders, versions, bucket_seconds):
     o = spark.createDataFrame(orders, "oid int, catalog_number string, timestamp timestamp")
     v = spark.createDataFrame(versions,
                               "catalog_number string, timestamp timestamp, partition int, offset long")
-    horizon = max(t for _, _, t in orders)
-    start = min(t for _, _, t in orders)
-    j = as_of_lookup(o, v, "catalog_number", horizon, bucket_seconds=bucket_seconds, start=start)
+    buckets = occupied_buckets(o, bucket_seconds=bucket_seconds)
+    j = as_of_lookup(o, v, "catalog_number", buckets, bucket_seconds=bucket_seconds)
     return {r["oid"]: (r["version_partition"], r["version_offset"]) for r in j.collect()}
 
 
@@ -48,6 +48,15 @@ def test_as_of_small_cases(spark):
     assert got == brute_as_of(orders, versions)
 
 
+def test_a_fact_far_off_adds_one_piece_per_key(spark):
+    versions = spark.createDataFrame([("A", BASE, 0, 1), ("B", BASE, 0, 2)],
+                                     "catalog_number string, timestamp timestamp, partition int, offset long")
+    facts = spark.createDataFrame([(BASE,), (dt.datetime(9999, 12, 30),)], "timestamp timestamp")
+    buckets = occupied_buckets(facts)
+    assert len(buckets) == 2
+    assert interval_pieces(versions, "catalog_number", buckets).count() == 4
+
+
 def test_as_of_random_against_replay(spark):
     rnd = random.Random(7)
     keys = ["k%d" % i for i in range(6)]

@@ -8,8 +8,9 @@ from helpers import envelope
 from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.plans.order_checks import check_date_format
 from tidewater.plans.pipeline import Topics, enrich_orders_job, read_topic
-from tidewater.plans.record_stats import order_totals_daily
-from tidewater.plans.routing_jobs import dead_letters, filter_orders, rekey_orders, split
+from tidewater.plans.record_stats import duplicate_order_records, order_totals_daily
+from tidewater.plans.routing_jobs import (dead_letters, filter_orders, read_country, rekey_orders,
+                                          split, write_canonical_by_country)
 from tidewater.session import new_work_dir
 
 
@@ -74,3 +75,18 @@ def test_filtered_and_rekeyed_orders(spark):
 def test_split_takes_the_first_branch(spark):
     rows = split(spark.range(4), [("low", F.col("id") < 1), ("mid", F.col("id") < 3)], default="rest")
     assert [r["branch"] for r in rows.orderBy("id").collect()] == ["low", "mid", "mid", "rest"]
+
+
+def test_each_country_is_readable_alone(spark):
+    folder, out = tables(spark, [("a", order(), 0, 1, 0), ("b", order(country='""'), 0, 2, 0),
+                                 ("c", order(country='" 1"'), 0, 3, 0)]), new_work_dir(spark, "test_countries")
+    assert write_canonical_by_country(spark, folder, out).count() == 3
+    assert {c: [r["offset"] for r in read_country(spark, out, c).collect()]
+            for c in ("001", "", " 1", "x")} == {"001": [1], "": [2], " 1": [3], "x": []}
+
+
+def test_later_copies_name_the_first(spark):
+    folder = tables(spark, [("a", "v", 0, 5, 0), ("a", "v", 0, 2, 0), ("a", "v", 1, 1, 0), (None, None, 0, 7, 0),
+                            (None, None, 0, 8, 0), ("a", "w", 0, 3, 0), ("a", "v", 0, 9, 1)])
+    assert sorted(tuple(r) for r in duplicate_order_records(spark, folder).collect()) == [
+        (0, 5, 0, 2), (0, 8, 0, 7), (1, 1, 0, 2)]

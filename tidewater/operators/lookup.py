@@ -10,7 +10,7 @@ How it runs without putting a hot key in one task:
 1. The versions (the small side) become validity intervals per key: one row
    per stretch of time in which the current version stays the same.
 2. Each interval is cut at time-bucket boundaries (a day by default), giving
-   pieces keyed by (key, bucket). An open last interval runs to ``horizon``.
+   pieces keyed by (key, bucket), for the buckets that hold facts.
 3. Facts are joined on (key, bucket) with ``valid_from <= t < valid_to``.
    Exactly one piece can hold a fact, so every fact yields at most one row,
    and a key with a tenth of all facts is spread over as many partitions as
@@ -18,7 +18,7 @@ How it runs without putting a hot key in one task:
    the join into a broadcast at run time when the pieces are measured small.
 
 ``latest_lookup`` pairs each fact with the latest version of its key,
-whatever the time, via a broadcast whose size is bounded by the caller.
+whatever the time.
 """
 
 from __future__ import annotations
@@ -36,46 +36,45 @@ def time_bucket(ts_col, bucket_seconds: int):
     return F.floor(F.unix_micros(ts_col) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-def interval_pieces(versions: DataFrame, key: str, horizon, bucket_seconds: int = DAY_SECONDS,
-                    time_col: str = "timestamp", start=None) -> DataFrame:
+def occupied_buckets(facts: DataFrame, time_col: str = "timestamp",
+                     bucket_seconds: int = DAY_SECONDS) -> list[int]:
+    """The time buckets that hold a fact: one number per day with data, by default."""
+    rows = facts.select(time_bucket(F.col(time_col), bucket_seconds).alias("b")).distinct()
+    return sorted(r["b"] for r in rows.dropna().collect())
+
+
+def interval_pieces(versions: DataFrame, key: str, buckets: list[int],
+                    bucket_seconds: int = DAY_SECONDS, time_col: str = "timestamp") -> DataFrame:
     """Validity intervals of ``versions`` cut into (key, bucket) pieces.
 
     ``versions`` has the key, ``time_col``, ``partition``, ``offset`` and any
     payload columns; one row per version. Pieces carry the winning version's
-    payload, so the big side is shuffled once. With ``start`` (the earliest
-    fact time) pieces before it are not made: the number of pieces grows
-    with the keys times the span of fact times, however old the versions.
+    payload, so the big side is shuffled once. Only ``buckets`` get pieces: one
+    fact with a time far off adds at most one piece per key.
     """
     payload = [c for c in versions.columns if c not in (key, time_col, "partition", "offset")]
     with_payload = version_intervals(versions, key, time_col, payload)
-    end = F.coalesce(F.col("valid_to"), F.lit(horizon).cast("timestamp"))
     first_b = time_bucket(F.col("valid_from"), bucket_seconds)
-    if start is not None:
-        with_payload = with_payload.filter(
-            F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(start).cast("timestamp")))
-        first_b = F.greatest(first_b, time_bucket(F.lit(start).cast("timestamp"), bucket_seconds))
-    # The last bucket holding an instant before ``end`` (end is exclusive for
-    # closed intervals, inclusive for the horizon of an open one).
-    last_b = F.when(F.col("valid_to").isNull(), time_bucket(end, bucket_seconds)).otherwise(
-        time_bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds))
-    last_b = F.greatest(first_b, last_b)
-    return with_payload.withColumn("_bucket", F.explode(F.sequence(first_b, last_b)))
-
-
-def as_of_lookup(facts: DataFrame, versions: DataFrame, key: str, horizon,
+    # The end is exclusive: the last bucket holds an instant before it.
+    last_b = time_bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds)
+    held = F.filter(F.array(*map(F.lit, buckets)).cast("array<bigint>"),
+                    lambda b: (b >= first_b) & F.coalesce(b <= last_b, F.lit(True)))
+    return with_payload.withColumn("_bucket", F.explode(held))
+
+
+def as_of_lookup(facts: DataFrame, versions: DataFrame, key: str, buckets: list[int],
                  fact_time: str = "timestamp", version_time: str = "timestamp",
-                 bucket_seconds: int = DAY_SECONDS, how: str = "inner",
-                 start=None) -> DataFrame:
+                 bucket_seconds: int = DAY_SECONDS, how: str = "inner") -> DataFrame:
     """Join each fact to the version of its key current at the fact's time.
 
     ``versions`` columns other than the key and ``version_time`` must not
     clash with the facts' columns; they come back on the joined rows, among
     them ``partition`` and ``offset`` as ``version_partition`` and
-    ``version_offset``. ``horizon`` must be at or after the latest fact time.
+    ``version_offset``. ``buckets`` must hold those of all facts (``occupied_buckets``).
     A version is visible to a fact with an equal timestamp. With
     ``how="left"`` facts without a current version keep null version columns.
     """
-    pieces = interval_pieces(versions, key, horizon, bucket_seconds, version_time, start)
+    pieces = interval_pieces(versions, key, buckets, bucket_seconds, version_time)
     pieces = (pieces.withColumnRenamed("partition", "version_partition")
                     .withColumnRenamed("offset", "version_offset")
                     .withColumnRenamed(key, "_vkey"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.contracts import MERGED
 from tidewater.functions.json_columns import encode_document
 from tidewater.functions.time_columns import instant
-from tidewater.operators.lookup import as_of_lookup
+from tidewater.operators.lookup import as_of_lookup, occupied_buckets
 from tidewater.operators.validation import violation_count
 from tidewater.plans.enrichment import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, enriched_rows,
                                         joinable_versions, merge_order_product)
@@ -112,9 +112,8 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
     # of configuration) decide where the routed orders go.
     pairs = [(r["source_topic"], r["error_topic"])
              for r in svc.select("source_topic", "error_topic").distinct().collect()]
-    empty = spark.createDataFrame([], "app_id string, " + ENRICHED_SCHEMA)
     if not pairs:
-        return empty
+        return spark.createDataFrame([], "app_id string, " + ENRICHED_SCHEMA)
     first_topics = Topics(canonical=pairs[0][0], dead_letters=pairs[0][1])
     write_topics(route_orders(orders_raw, first_topics), root, list(pairs[0]))
     canonical = spark.read.parquet(topic_path(root, first_topics.canonical))
@@ -157,10 +156,7 @@ def enrich_services(spark: SparkSession, orders_raw: DataFrame, products_raw: Da
     prods = spark.read.parquet(*[topic_path(root, t) for t in lookups])
     versions = joinable_versions(prods.drop("key", "value"), keep=["app_id"]).withColumn(
         "_ck", F.struct("app_id", "catalog_number")).drop("catalog_number", "app_id")
-    start, horizon = orders.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if horizon is None:
-        return empty
-    joined = as_of_lookup(orders, versions, "_ck", horizon, start=start)
+    joined = as_of_lookup(orders, versions, "_ck", occupied_buckets(orders))
     merged = merge_order_product(joined, keep=["app_id"])
     out = merged.join(svc.select("app_id", F.col("join_topic").alias("topic")), "app_id").select(
         F.col("catalog_number").alias("key"),

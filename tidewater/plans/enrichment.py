@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.contracts import CATALOG_NUMBER_PATTERN
 from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import utc_date
-from tidewater.operators.lookup import as_of_lookup, latest_lookup
+from tidewater.operators.lookup import as_of_lookup, latest_lookup, occupied_buckets
 from tidewater.operators.tables import latest_by_key
 from tidewater.operators.validation import whole_match
 from tidewater.plans.inputs import checked_orders, order_fields, raw_orders, raw_products
@@ -64,12 +64,6 @@ def joinable_versions(versions: DataFrame, keep: list[str] | None = None) -> Dat
         F.col("has_audit").alias("p_has_audit"), *(keep or []))
 
 
-def time_span_of(raw: DataFrame):
-    """Earliest and latest record timestamps of a topic: a scan of one column."""
-    row = raw.agg(F.min("timestamp"), F.max("timestamp")).first()
-    return row[0], row[1]
-
-
 def lineage(order_field: str, product_field: str) -> F.Column:
     """Order text, '+', product text; a null product field is written 'null'.
 
@@ -103,8 +97,8 @@ def as_of_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNT
     raw = raw_orders(spark, base_dir)
     orders = country_orders(checked_orders(raw), country)
     versions = joinable_versions(product_versions(spark, base_dir, country))
-    start, horizon = time_span_of(raw)
-    return as_of_lookup(orders, versions, "catalog_number", horizon, how=how, start=start)
+    # From all records, so that finding the days parses no message.
+    return as_of_lookup(orders, versions, "catalog_number", occupied_buckets(raw), how=how)
 
 
 def latest_pairs(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,

@@ -58,7 +58,7 @@ def _first_copies(records: DataFrame) -> DataFrame:
     each task sends one row for it to the shuffle.
     """
     return records.groupBy(*COPY_KEY).agg(
-        F.min(F.struct("partition", "offset")).alias("_first"))
+        F.min(F.struct("partition", "offset")).alias("_first"), F.count("*").alias("_copies"))
 
 
 def dedupe_raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,9 +74,12 @@ def duplicate_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redelivered records that are not the first of their group, with the first."""
     records = distinct_records(raw_orders(spark, base_dir).select(
         "partition", "offset", *COPY_KEY))
-    first = _first_copies(records)
+    digest = F.xxhash64(*[F.struct(c) for c in COPY_KEY])
+    first = _first_copies(records).where("_copies > 1").withColumn("_digest", digest)
+    records = records.withColumn("_digest", digest)
+    # Joined on a digest, confirmed on the whole text.
     cond = [records[c].eqNullSafe(first[c]) for c in COPY_KEY]
-    joined = records.join(first, cond)
+    joined = records.join(first, [records["_digest"] == first["_digest"], *cond])
     later = joined.filter((F.col("partition") != F.col("_first.partition"))
                           | (F.col("offset") != F.col("_first.offset")))
     return later.select("partition", "offset",

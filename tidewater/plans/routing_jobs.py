@@ -102,7 +102,8 @@ def write_canonical_by_country(spark: SparkSession, base_dir: str,
     rows = distinct_records(c.select("partition", "offset",
                                      F.col("doc.key.country").alias("country"),
                                      "key", "value", "timestamp"))
-    (rows.withColumn("country_dir", F.col("country"))
+    # All rows of a country in few files; large countries are split by size.
+    (rows.withColumn("country_dir", F.col("country")).hint("rebalance", "country_dir")
          .write.mode("overwrite").partitionBy("country_dir").parquet(path))
     return read_country(spark, path)
 
@@ -113,7 +114,9 @@ def read_country(spark: SparkSession, path: str, country: str | None = None) ->
               "timestamp timestamp, country_dir string")
     df = spark.read.schema(schema).parquet(path)
     if country is not None:
-        df = df.filter(F.col("country_dir") == F.lit(country))
+        # The folder of the empty country reads as null.
+        df = df.filter(F.col("country_dir").eqNullSafe(F.lit(country or None))
+                       & (F.col("country") == F.lit(country)))
     return df.drop("country_dir")
 
 

@@ -56,14 +56,17 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
     return df
 
 
-def read_records_stream(spark: SparkSession, path: str,
+def read_records_stream(spark: SparkSession, path: str | DataFrame,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of record files as an unbounded stream.
+    """Read a folder of record files as an unbounded stream; a streaming DataFrame of
+    records, such as that of ``read_kafka_stream``, is taken as it is.
 
     The file source starts from the earliest file present and records the
     files it has processed in the query checkpoint, so a restarted query
     carries on after the last committed micro-batch.
     """
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

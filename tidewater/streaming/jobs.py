@@ -19,11 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import floor_to
-from tidewater.operators.lookup import as_of_lookup
+from tidewater.operators.lookup import as_of_lookup, occupied_buckets
 from tidewater.operators.monitoring import failure_blocks
 from tidewater.operators.routing import split
 from tidewater.operators.tables import latest_by_key
@@ -35,30 +36,32 @@ from tidewater.plans.products import TABLE_COLUMNS, country_products
 from tidewater.functions.json_columns import encode_document
 from tidewater.sources.records import RECORD_ID, read_records_stream
 from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, latest_rows,
-                                       previous_batch,
                                        run_to_end, write_batch)
 
 
-def stream_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
+def stream_records(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None,
+                   every: str | None = None) -> StreamingQuery:
     """Copy a record stream to a parquet dataset, one row per record, exactly once."""
     s = read_records_stream(spark, source, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    run_to_end(s.writeStream.format("parquet").option("path", sink), checkpoint)
+    return run_to_end(s.writeStream.format("parquet").option("path", sink), checkpoint, every)
 
 
-def stream_route_orders(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+def stream_route_orders(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
     """Route a raw order stream into ``branch=canonical`` and ``branch=dead_letter``."""
     c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
     labelled = split(c, [("canonical", F.col("is_valid"))], default="dead_letter")
     rows = labelled.select("partition", "offset", "key", "value", "timestamp",
                            "branch").dropDuplicates(RECORD_ID)
-    run_to_end(rows.writeStream.format("parquet").option("path", sink).partitionBy("branch"),
-               checkpoint)
+    writer = rows.writeStream.format("parquet").option("path", sink).partitionBy("branch")
+    return run_to_end(writer, checkpoint, every)
 
 
-def stream_dedupe_orders(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
+def stream_dedupe_orders(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None,
+                         every: str | None = None) -> StreamingQuery:
     """Keep the first copy (smallest partition, then offset) of each group of copies.
 
     Copies share key, value and timestamp. The state holds, per group seen,
@@ -69,8 +72,8 @@ def stream_dedupe_orders(spark: SparkSession, source: str, sink: str, checkpoint
         F.min(F.struct("partition", "offset")).alias("_first"))
     rows = first.select(F.col("_first.partition").alias("partition"),
                         F.col("_first.offset").alias("offset"), "key", "value", "timestamp")
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
-               checkpoint)
+    return run_to_end(rows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+                      checkpoint, every)
 
 
 def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
@@ -82,17 +85,18 @@ def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
         "key", "value", "timestamp")
 
 
-def stream_hourly_dead_letter_rate(spark: SparkSession, source: str, sink: str,
+def stream_hourly_dead_letter_rate(spark: SparkSession, source: str | DataFrame, sink: str,
                                    checkpoint: str,
-                                   max_files_per_trigger: int | None = None) -> None:
+                                   max_files_per_trigger: int | None = None,
+                                   every: str | None = None) -> StreamingQuery:
     """Records and dead letters per UTC hour, kept up to date as records arrive."""
     c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
     records = c.select("partition", "offset", "timestamp", "is_valid").dropDuplicates(RECORD_ID)
     hourly = records.groupBy(floor_to("timestamp", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("dead_letters"))
-    run_to_end(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
-               checkpoint)
+    return run_to_end(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+                      checkpoint, every)
 
 
 def read_hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
@@ -101,9 +105,10 @@ def read_hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
                        (F.col("dead_letters") / F.col("records")).alias("rate"))
 
 
-def stream_order_windows(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_order_windows(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                          window_seconds: int = 600,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None,
+                         every: str | None = None) -> StreamingQuery:
     """Valid orders and quantity per key country in fixed windows of record time."""
     c = checked_orders(read_records_stream(spark, source, max_files_per_trigger)).filter(
         F.col("is_valid"))
@@ -114,8 +119,8 @@ def stream_order_windows(spark: SparkSession, source: str, sink: str, checkpoint
     windows = records.groupBy(floor_to("timestamp", window_seconds).alias("window_start"),
                               "country").agg(F.count(F.lit(1)).alias("orders"),
                                              fitting_long(F.sum("quantity")).alias("quantity"))
-    run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
-               checkpoint)
+    return run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+                      checkpoint, every)
 
 
 def read_order_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -158,9 +163,10 @@ def _keep_latest(key, chunks, state):
                              "model": best[4], "selling_status_date": best[5]}])
 
 
-def stream_latest_products(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_latest_products(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                            country: str = "001",
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None,
+                           every: str | None = None) -> StreamingQuery:
     """Keep the latest version per catalog number of one country; emit changed rows."""
     # The state function runs in Python workers; ship it with the job rather
     # than relying on this package being installed on every executor.
@@ -170,8 +176,8 @@ def stream_latest_products(spark: SparkSession, source: str, sink: str, checkpoi
         F.col("catalog_number").isNotNull()).select(*TABLE_COLUMNS)
     changed = versions.groupBy("catalog_number").applyInPandasWithState(
         _keep_latest, PRODUCT_ROW, PRODUCT_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(changed.writeStream.outputMode("append").foreachBatch(batch_writer(sink)),
-               checkpoint)
+    return run_to_end(changed.writeStream.outputMode("append").foreachBatch(batch_writer(sink)),
+                      checkpoint, every)
 
 
 def read_latest_products(spark: SparkSession, sink: str) -> DataFrame:
@@ -179,8 +185,9 @@ def read_latest_products(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(rows, "catalog_number").select(*TABLE_COLUMNS)
 
 
-def stream_failure_bursts(spark: SparkSession, source: str, rules: DataFrame, out_root: str,
-                          checkpoint: str, schema: T.StructType) -> None:
+def stream_failure_bursts(spark: SparkSession, source: str | DataFrame, rules: DataFrame, out_root: str,
+                          checkpoint: str, schema: T.StructType,
+                          every: str | None = None) -> StreamingQuery:
     """Flag failure bursts as the log streams in, late rows placed by failure time.
 
     Each micro-batch adds its rows to a failure log kept under ``out_root``.
@@ -190,7 +197,8 @@ def stream_failure_bursts(spark: SparkSession, source: str, rules: DataFrame, ou
     from the kept blocks. Blocks are written per batch; the newest batch of
     each service holds its current blocks.
     """
-    stream = spark.readStream.schema(schema).parquet(source)
+    stream = (source if isinstance(source, DataFrame)
+              else spark.readStream.schema(schema).parquet(source))
     log_path, blocks_path = f"{out_root}/log", f"{out_root}/blocks"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -213,7 +221,7 @@ def stream_failure_bursts(spark: SparkSession, source: str, rules: DataFrame, ou
         write_batch(current.unionByName(_no_block_marker(spark, earliest.select("app_id"),
                                                          current)), blocks_path, batch_id)
 
-    run_to_end(stream.writeStream.foreachBatch(process), checkpoint)
+    return run_to_end(stream.writeStream.foreachBatch(process), checkpoint, every)
 
 
 def _kept_blocks(spark: SparkSession, blocks_path: str, batch_id: int,
@@ -252,19 +260,22 @@ def read_failure_bursts(spark: SparkSession, out_root: str) -> DataFrame:
         "span_ms", "is_burst")
 
 
-def stream_enrich_orders(spark: SparkSession, orders_source: str, products_source: str,
-                         out_root: str, checkpoint: str, country: str = "001",
-                         topics: Topics | None = None) -> None:
+def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
+                         products_source: str | DataFrame, out_root: str, checkpoint: str, country: str = "001",
+                         topics: Topics | None = None,
+                         every: str | None = None) -> StreamingQuery:
     """The enrichment over both topics read as streams, with five outputs.
 
     Each micro-batch routes its orders, filters and re-keys both sides,
     joins its orders to the product versions current at their time (the
     stored product table plus the batch's own versions, through the same
-    bucketed as-of join as the batch job) and stores the new product table:
-    one row per catalog number, written per batch under ``out_root``, so a
-    restart finds it intact. Products arriving after an order never change
-    that order's row, and a record delivered again changes nothing. Inputs must be delivered in time order across
-    micro-batches; within one, any order is fine.
+    bucketed as-of join as the batch job) and stores the new product table,
+    one row per catalog number, under ``out_root``, where a restart finds it:
+    the tables of the last two batches are kept, so that a retried batch
+    starts from the same one. Products arriving after an order never change
+    that order's row, and a record delivered again changes nothing. Inputs
+    must be delivered in time order across micro-batches; within one, any
+    order is fine.
     """
     topics = topics or Topics.for_country(country)
     orders = read_records_stream(spark, orders_source).withColumn("_side", F.lit("order"))
@@ -281,7 +292,7 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str, products_sourc
         finally:
             batch.unpersist()
 
-    run_to_end(both.writeStream.foreachBatch(process), checkpoint)
+    return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
 
 def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics) -> None:
@@ -307,18 +318,18 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
             F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
             "timestamp", "key_catalog_number", "key_country", "catalog_number", "order_number",
             "quantity", "sales_date", "value_country", "event_name", "source_system")
-        first, horizon = orders.agg(F.min("timestamp"), F.max("timestamp")).first()
+        first = orders.agg(F.min("timestamp")).first()[0]
 
         new_versions = joinable_versions(prod_rows.drop("key", "value", "topic"))
-        prev = previous_batch(spark, state_path, batch_id)
-        if prev is None:
+        if batch_id == 0:
             stored = None
             versions = new_versions
         else:
-            stored = (spark.read.parquet(state_path).filter(F.col(BATCH_COL) == prev)
-                      .drop(BATCH_COL).select(*new_versions.columns))
+            stored = spark.read.parquet(f"{state_path}/slot{(batch_id - 1) % 2}").select(
+                *new_versions.columns)
             versions = stored.unionByName(new_versions)
-        write_batch(latest_by_key(versions, "catalog_number"), state_path, batch_id)
+        latest_by_key(versions, "catalog_number").write.mode("overwrite").parquet(
+            f"{state_path}/slot{batch_id % 2}")
         if stored is not None and first is not None:
             # Versions already in the table are current for every order of
             # this micro-batch, whatever their own timestamp.
@@ -328,8 +339,8 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
         outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
                    .unionByName(prod_rows.select(*envelope)))
         write_batch(outputs, out_path, batch_id, ["topic"])
-        if horizon is not None:
-            pairs = as_of_lookup(orders, versions, "catalog_number", horizon, start=first)
+        if first is not None:
+            pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders))
             merged = merge_order_product(pairs, keep=[
                 F.col("version_partition").alias("product_partition"),
                 F.col("version_offset").alias("product_offset")])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch_id"
 
@@ -62,17 +63,12 @@ def first_seen(spark: SparkSession, batch: DataFrame, ids: list[str], path: str,
     return batch.join(before, ids, "left_anti") if touched else batch
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, commit it, and stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
-def previous_batch(spark: SparkSession, path: str, batch_id: int):
-    """The newest micro-batch id below ``batch_id`` written under ``path``, or None."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    row = df.filter(F.col(BATCH_COL) < batch_id).agg(F.max(BATCH_COL)).first()
-    return None if row is None else row[0]
+def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Process everything available now, commit it, and stop; with ``every`` (such as
+    "1 minute") keep running with that interval and return the running query."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

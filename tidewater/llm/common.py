@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater.session import checkpoint_root
@@ -14,7 +16,9 @@ from tidewater.session import checkpoint_root
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound the bytes in one Arrow batch, so that very long texts fit a Python
-    worker, and make sure that ``checkpoint()`` has a shared folder."""
+    worker, make sure that ``checkpoint()`` has a shared folder, and ship the functions
+    that run in Python workers with their jobs, so that executors need no copy of them."""
+    cloudpickle.register_pickle_by_value(sys.modules["tidewater.llm"])
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4000")
     context = spark.sparkContext

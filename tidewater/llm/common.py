@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import sys
+import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater.session import checkpoint_root
@@ -16,12 +16,15 @@ from tidewater.session import checkpoint_root
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound the bytes in one Arrow batch, so that very long texts fit a Python
-    worker, make sure that ``checkpoint()`` has a shared folder, and ship the functions
-    that run in Python workers with their jobs, so that executors need no copy of them."""
-    cloudpickle.register_pickle_by_value(sys.modules["tidewater.llm"])
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4000")
+    worker, make sure that ``checkpoint()`` has a shared folder, and let Python workers
+    look for this package where the session found it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     context = spark.sparkContext
+    home = str(Path(__file__).resolve().parents[2])
+    paths = [p for p in context.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_root(spark))
     return spark
@@ -55,10 +58,10 @@ def small_side(rows: DataFrame, limit: int) -> DataFrame:
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered until the table holds a million of them."""
+    """64-bit hashes of words, remembered until the table holds 200,000 of them."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from documents import order, product
-from helpers import envelope
+from helpers import envelope, tables
 from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.plans.order_checks import check_date_format
 from tidewater.plans.pipeline import Topics, enrich_orders_job, read_topic
@@ -14,15 +14,6 @@ from tidewater.plans.routing_jobs import (dead_letters, filter_orders, read_coun
 from tidewater.session import new_work_dir
 
 
-def tables(spark, orders, products=()):
-    """A folder with the two record tables."""
-    folder = new_work_dir(spark, "test_tables")
-    envelope(spark, orders).write.parquet(f"{folder}/order_records.parquet")
-    (envelope(spark, list(products)) if products else envelope(spark, orders).limit(0)
-     ).write.parquet(f"{folder}/product_records.parquet")
-    return folder
-
-
 def test_second_run_leaves_no_row_of_the_first(spark):
     root, topics = new_work_dir(spark, "test_rerun"), Topics.for_country("001")
     products = envelope(spark, [("p", product(), 0, 1, 0)])

@@ -112,11 +112,11 @@ def catalog_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 DATE_SHAPE = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}(Z|[+-]\d{2}:\d{2})\z"
 
 
-def conforms_to_date_layout(text) -> F.Column:
-    """True when text has the declared layout and names a real calendar time."""
+def layout_instant(text) -> F.Column:
+    """The instant that a date in the declared layout names, or null for any other text."""
     normalised = F.regexp_replace(text, r"Z\z", "+00:00")
     parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return text.rlike(DATE_SHAPE) & parsed.isNotNull()
+    return F.when(text.rlike(DATE_SHAPE), parsed)
 
 
 def check_date_format(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,6 +128,5 @@ def check_date_format(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("product").alias("source"), "partition", "offset",
         F.col("doc.value.selling_status_date").alias("text"))
     both = o.unionByName(p)
-    bad = both.filter(F.col("text").isNotNull()
-                      & ~F.coalesce(conforms_to_date_layout(F.col("text")), F.lit(False)))
+    bad = both.filter(F.col("text").isNotNull() & layout_instant(F.col("text")).isNull())
     return bad.dropDuplicates(["source", "partition", "offset"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.contracts import PRODUCT
 from tidewater.functions.time_columns import instant
 from tidewater.operators.routing import guard
-from tidewater.operators.tables import (latest_by_key, merge_latest, previous_value_changes,
-                                        state_at, version_intervals)
+from tidewater.operators.tables import (arrival_order, latest_by_key, merge_latest,
+                                        previous_value_changes, state_at, version_intervals)
 from tidewater.operators.validation import violation_count
 from tidewater.plans.inputs import decoded_products, product_fields, raw_products
 from tidewater.session import new_work_dir
@@ -54,6 +54,21 @@ LATEST_PRODUCTS_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(extra="")
 PRODUCTS_AS_OF_SQL = _PRODUCT_FIELDS_SQL + _LATEST_SQL.format(
     extra="AND \"timestamp\" <= TIMESTAMPTZ '2026-02-01 00:00:00+00'")
 
+CHANGED_PRODUCTS_SQL = _PRODUCT_FIELDS_SQL + """
+, v AS (SELECT *, "timestamp" <= TIMESTAMPTZ '2026-02-01 00:00:00+00' AS early FROM d
+        WHERE country = '001' AND catalog_number IS NOT NULL
+              AND "timestamp" <= TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+n AS (SELECT DISTINCT ON (catalog_number) * FROM v
+      ORDER BY catalog_number, "offset" DESC, partition DESC),
+o AS (SELECT DISTINCT ON (catalog_number) * FROM v WHERE early
+      ORDER BY catalog_number, "offset" DESC, partition DESC)
+SELECT n.catalog_number, o.partition AS old_partition, o."offset" AS old_offset,
+       o.registration_id AS old_registration_id, n.partition AS new_partition,
+       n."offset" AS new_offset, n.registration_id AS new_registration_id
+FROM n LEFT JOIN o USING (catalog_number)
+WHERE o.partition IS NULL OR o.registration_id IS DISTINCT FROM n.registration_id
+"""
+
 COUNTRY_MOVES_SQL = _PRODUCT_FIELDS_SQL + """
 , o AS (SELECT catalog_number, partition, "offset", country,
                lag(country) OVER w AS from_country, row_number() OVER w AS rn
@@ -256,6 +271,28 @@ def products_as_of_time(spark: SparkSession, base_dir: str, country: str = DEFAU
     return _table(state_at(product_versions(spark, base_dir, country), "catalog_number", at))
 
 
+def products_changed_between(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY,
+                             start: str = "2026-02-01T00:00:00Z",
+                             end: str = "2026-03-01T00:00:00Z") -> DataFrame:
+    """Products with another registration at ``end`` than at ``start``, or none at ``start``.
+
+    Both states of the table come from one aggregate over the versions.
+    """
+    fields = ["partition", "offset", "registration_id"]
+    versions = product_versions(spark, base_dir, country).filter(
+        F.col("catalog_number").isNotNull() & (F.col("timestamp") <= instant(end)))
+    version, arrival = F.struct(*fields), arrival_order()
+    early = F.col("timestamp") <= instant(start)
+    both = versions.groupBy("catalog_number").agg(
+        F.max_by(version, F.when(early, arrival)).alias("old"),
+        F.max_by(version, arrival).alias("new"))
+    changed = F.col("old").isNull() | ~F.col("old.registration_id").eqNullSafe(
+        F.col("new.registration_id"))
+    return both.filter(changed).select("catalog_number", *[
+        F.col(f"{state}.{name}").alias(f"{state}_{name}")
+        for state in ("old", "new") for name in fields])
+
+
 def product_version_history(spark: SparkSession, base_dir: str,
                             country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Intervals during which each version was the current one."""

@@ -28,7 +28,7 @@ from tidewater.operators.lookup import as_of_lookup, occupied_buckets
 from tidewater.operators.monitoring import failure_blocks
 from tidewater.operators.routing import split
 from tidewater.operators.tables import latest_by_key
-from tidewater.plans.enrichment import (ENRICHED_COLUMNS, joinable_versions,
+from tidewater.plans.enrichment import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, joinable_versions,
                                         merge_order_product)
 from tidewater.plans.inputs import checked_orders, order_fields, product_fields
 from tidewater.plans.pipeline import Topics, enriched_document
@@ -38,6 +38,10 @@ from tidewater.sources.records import RECORD_ID, read_records_stream
 from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, latest_rows,
                                        run_to_end, write_batch)
 
+ENRICHED_OUTPUT_SCHEMA = (
+    f"key string, value string, {ENRICHED_SCHEMA}, product_partition int, "
+    f"product_offset bigint, joined_at timestamp, topic string, {BATCH_COL} bigint")
+
 
 def stream_records(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
@@ -262,8 +266,8 @@ def read_failure_bursts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
                          products_source: str | DataFrame, out_root: str, checkpoint: str, country: str = "001",
-                         topics: Topics | None = None,
-                         every: str | None = None) -> StreamingQuery:
+                         topics: Topics | None = None, every: str | None = None,
+                         wait: bool = False) -> StreamingQuery:
     """The enrichment over both topics read as streams, with five outputs.
 
     Each micro-batch routes its orders, filters and re-keys both sides,
@@ -276,26 +280,33 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
     that order's row, and a record delivered again changes nothing. Inputs
     must be delivered in time order across micro-batches; within one, any
     order is fine.
+
+    An order without a current version is dropped. With ``wait`` it is stored instead,
+    until the first version of its catalog number arrives, and enriched with that one;
+    ``joined_at`` is then the version's time, else the order's.
     """
     topics = topics or Topics.for_country(country)
     orders = read_records_stream(spark, orders_source).withColumn("_side", F.lit("order"))
     products = read_records_stream(spark, products_source).withColumn("_side", F.lit("product"))
     both = orders.unionByName(products)
     state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
+    # The folder of enriched orders exists even if no order ever finds a product.
+    (spark.createDataFrame([], ENRICHED_OUTPUT_SCHEMA).write.mode("ignore")
+     .partitionBy("topic", BATCH_COL).parquet(f"{out_path}_enriched"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A record delivered again in a later micro-batch is the same record.
         batch = first_seen(spark, batch, ["_side", *RECORD_ID], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
-            _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
+            _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait)
         finally:
             batch.unpersist()
 
     return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
 
-def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics) -> None:
+def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait) -> None:
     raw_o = batch.filter(F.col("_side") == "order").drop("_side")
     raw_p = batch.filter(F.col("_side") == "product").drop("_side")
     checked = checked_orders(raw_o)
@@ -339,24 +350,51 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics)
         outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
                    .unionByName(prod_rows.select(*envelope)))
         write_batch(outputs, out_path, batch_id, ["topic"])
-        if first is not None:
-            pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders))
+        if first is not None or wait:
+            pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders),
+                                 how="left" if wait else "inner").withColumn(
+                "joined_at", F.col("timestamp"))
+            if wait:
+                pairs = _with_waiting(spark, pairs, orders.columns, new_versions,
+                                      f"{state_path}/waiting", batch_id)
             merged = merge_order_product(pairs, keep=[
                 F.col("version_partition").alias("product_partition"),
-                F.col("version_offset").alias("product_offset")])
+                F.col("version_offset").alias("product_offset"), "joined_at"])
             enriched = merged.select(
                 F.col("catalog_number").alias("key"),
                 encode_document(enriched_document(merged)).alias("value"),
                 F.lit(topics.enriched).alias("topic"), *ENRICHED_COLUMNS,
-                "product_partition", "product_offset")
+                "product_partition", "product_offset", "joined_at")
             write_batch(enriched, f"{out_path}_enriched", batch_id, ["topic"])
     finally:
         routed.unpersist()
 
 
+def _with_waiting(spark: SparkSession, pairs: DataFrame, order_columns: list[str],
+                  new_versions: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The matched pairs of a micro-batch and those of orders whose first version came in it.
+
+    Orders that wait on are stored in the batch's slot below ``path``.
+    """
+    matched = F.col("version_offset").isNotNull()
+    waiting = pairs.where(~matched).select(*order_columns)
+    if batch_id > 0:
+        # These had no version in the stored table, or they would not wait.
+        waiting = waiting.unionByName(
+            spark.read.schema(waiting.schema).parquet(f"{path}{(batch_id - 1) % 2}"))
+    others = [c for c in new_versions.columns if c != "catalog_number"]
+    first = (new_versions.groupBy("catalog_number").agg(F.min_by(F.struct(*others), F.struct(
+        F.col("timestamp"), -F.col("offset"), -F.col("partition"))).alias("_v"))
+        .select("catalog_number", F.col("_v.timestamp").alias("joined_at"),
+                F.col("_v.partition").alias("version_partition"),
+                F.col("_v.offset").alias("version_offset"),
+                *[f"_v.{c}" for c in others if c.startswith("p_")]))
+    (waiting.join(first, "catalog_number", "left_anti").write.mode("overwrite")
+     .parquet(f"{path}{batch_id % 2}"))
+    return pairs.where(matched).unionByName(waiting.join(first, "catalog_number"))
+
+
 def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
     """Enriched rows of every committed micro-batch."""
-    try:
-        return spark.read.parquet(f"{out_root}/outputs_enriched").drop(BATCH_COL, "topic")
-    except Exception:
-        return None
+    return spark.read.schema(ENRICHED_OUTPUT_SCHEMA).parquet(
+        f"{out_root}/outputs_enriched").drop(BATCH_COL, "topic")

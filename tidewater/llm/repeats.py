@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.common import prepare, read
+from tidewater.session import new_work_dir
 
 # A sentence with its closing marks, or what is left of a line.
 PIECE = re.compile(r"[^\n.!?]*[.!?]+|[^\n.!?]+")
@@ -52,6 +53,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
         cut, "doc_id long, number int, start int, end int, words int, hash long"))
     first = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "number")).alias("first"),
                                         F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Stored, so that both sides of the join are dealt out anew: Spark splits the places of
+    # a frequent sentence over several tasks only then.
+    folder = new_work_dir(docs.sparkSession, "repeated_sentences")
+    first.write.parquet(folder)
+    first = docs.sparkSession.read.parquet(folder)
     later = (places.join(first, "hash").where(F.struct("doc_id", "number") > F.col("first"))
              .withColumn("run", F.col("number") - F.row_number().over(
                  Window.partitionBy("doc_id").orderBy("number", "start"))))

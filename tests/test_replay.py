@@ -1,9 +1,11 @@
 """Dead-letter replay: re-validation under a fixed contract and fresh offsets."""
 
 from documents import order
-from helpers import envelope
-from tidewater.plans.replay import (ORDER_ACCEPTING_PADDED_QUANTITY, replayable,
-                                    with_fresh_offsets)
+from helpers import envelope, tables
+from tidewater.functions.contracts import ORDER
+from tidewater.plans.replay import (ORDER_ACCEPTING_PADDED_QUANTITY, replay_dead_letters,
+                                    replayable, with_fresh_offsets)
+from tidewater.session import new_work_dir
 
 
 def test_replay_assigns_offsets_after_the_partition_end(spark):
@@ -18,3 +20,14 @@ def test_replay_assigns_offsets_after_the_partition_end(spark):
     got = sorted((r["key"], r["partition"], r["offset"], r["replayed_from_offset"]) for r in rows)
     assert got == [("a", 0, 11, 3), ("c", 1, 6, 2), ("d", 0, 10, 1)]
     assert all(r["value"] == order(quantity='"05"') for r in rows)
+
+
+def test_a_second_replay_adds_only_what_is_new(spark):
+    # Made-up topics: the second one has one more order with a padded quantity.
+    padded = order(quantity='"05"')
+    rows = [("a", padded, 0, 1, 0), ("b", order(), 0, 2, 0), ("c", padded, 0, 3, 0)]
+    out = new_work_dir(spark, "test_replays")
+    assert replay_dead_letters(spark, tables(spark, rows[:2]), ORDER, out).count() == 0
+    for topic, expected in ((rows[:2], [(3, 1)]), (rows, [(3, 1), (4, 3)]), (rows, [(3, 1), (4, 3)])):
+        found = replay_dead_letters(spark, tables(spark, topic), out_dir=out).collect()
+        assert sorted((r["offset"], r["replayed_from_offset"]) for r in found) == expected

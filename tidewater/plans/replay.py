@@ -12,15 +12,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.contracts import ORDER, Contract
 from tidewater.operators.decoding import decode
 from tidewater.operators.ordering import number_slice, position_within
 from tidewater.operators.validation import violation_count
 from tidewater.plans.inputs import checked_orders, raw_orders
-from tidewater.plans.routing_jobs import append_batch
 from tidewater.session import new_work_dir
-from tidewater.sources.records import distinct_records
+from tidewater.sources.records import (ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID,
+                                       distinct_records)
+
+REPLAYED = T.StructType([*ENVELOPE.fields, T.StructField("replayed_from_offset", T.LongType())])
 
 # An example fix: quantities written with leading zeros ("05") are accepted.
 ZERO_PADDED_QUANTITY = "^0*[1-9][0-9]*$"
@@ -54,12 +57,20 @@ def with_fresh_offsets(rows: DataFrame, topic_offsets: DataFrame) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, base_dir: str,
                         fixed: Contract = ORDER_ACCEPTING_PADDED_QUANTITY,
                         out_dir: str | None = None) -> DataFrame:
-    """Re-validate dead letters under ``fixed`` and append the passing ones to the raw topic."""
+    """Re-validate dead letters under ``fixed`` and append the passing ones to ``out_dir``.
+
+    A later replay into the same folder leaves out what was replayed before and gives
+    offsets after those given there. Returns all records replayed so far.
+    """
     raw = raw_orders(spark, base_dir)
-    dead = distinct_records(checked_orders(raw).filter(~F.col("is_valid")).select(
-        "key", "value", "topic", "partition", "offset", "timestamp"))
-    fresh = with_fresh_offsets(replayable(dead, fixed), raw.select("partition", "offset"))
     path = out_dir or new_work_dir(spark, "replayed_orders")
-    append_batch(fresh, path, batch_id=0)
-    return spark.read.parquet(path).select("key", "value", "topic", "partition", "offset",
-                                           "timestamp", "replayed_from_offset")
+    spark.createDataFrame([], REPLAYED).write.mode("ignore").parquet(path)
+    earlier = spark.read.schema(REPLAYED).parquet(path)
+    dead = distinct_records(checked_orders(raw).filter(~F.col("is_valid")).select(
+        *ENVELOPE_COLUMNS))
+    waiting = replayable(dead, fixed).join(
+        earlier.select("partition", F.col("replayed_from_offset").alias("offset")),
+        RECORD_ID, "left_anti")
+    used = raw.select(*RECORD_ID).unionByName(earlier.select(*RECORD_ID))
+    with_fresh_offsets(waiting, used).select(*REPLAYED.names).write.mode("append").parquet(path)
+    return spark.read.schema(REPLAYED).parquet(path)

@@ -140,3 +140,20 @@ def test_rule_table_rule_ids_on_built_records(spark):
     got = sorted((r["offset"], r["rule_id"]) for r in
                  validate_source(spark, records, rules, "order", "order_records").collect())
     assert got == [(2, 2), (2, 4), (3, 3), (4, 0), (5, 1)]
+
+
+def test_rules_reach_fields_of_any_depth(spark):
+    from tidewater.plans.rule_table import validate_source
+    rules = spark.createDataFrame(
+        [(1, "order", "note", "type", "string"), (2, "order", "a.b.c", "required", None),
+         (3, "order", "a.b.c", "max_length", "2"), (4, "order", "note", "min_length", "2")],
+        "rule_id long, contract string, path string, rule string, arg string")
+    # Made-up records.
+    records = envelope(spark, [
+        ("a", '{"note": "fine", "a": {"b": {"c": "ok"}}}', 0, 1, 0),
+        ("b", '{"note": "x", "a": {"b": {"c": "long"}}}', 0, 2, 0),
+        ("c", '{"note": {"x": 1}, "a": {"b": {}}}', 0, 3, 0),
+        ("d", '{"a": {}}', 0, 4, 0)]).select("partition", "offset", "value")
+    got = sorted((r["offset"], r["rule_id"]) for r in
+                 validate_source(spark, records, rules, "order", "order_records").collect())
+    assert got == [(2, 3), (2, 4), (3, 1), (3, 2)]

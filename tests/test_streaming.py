@@ -91,6 +91,28 @@ def test_failure_bursts_stream_with_a_late_row(spark):
                       .filter(F.col("is_burst")).drop("block_size").collect())
     assert got == expected
     assert len(expected) > 0
+    # A failure after all others: only the last block is new, the four before it stay.
+    rows([(100, 40), (101, 41)], 2000).write.parquet(f"{w}/in/slice=2")
+    jobs.stream_failure_bursts(spark, f"{w}/in/*", rules, f"{w}/out", f"{w}/ckpt", first.schema)
+    written = spark.read.parquet(f"{w}/out/blocks").filter("batch_id = 2").collect()
+    assert [(r["block"], r["first_failure_id"], r["renumbered_from"]) for r in written] == [
+        (4, 8, 4)]
+
+
+def test_a_later_copy_writes_nothing_unless_its_id_is_smaller(spark):
+    w = new_work_dir(spark, "test_stream_copies")
+    # Made-up records: a null key is no empty key, and times differ by a second.
+    slices = [[("a", "x", 1, 5, 0), (None, "x", 1, 6, 0), ("", "x", 1, 7, 0), ("a", "x", 1, 8, 0)],
+              [("a", "x", 1, 9, 0), ("a", "x", 1, 10, 1)], [("a", "x", 0, 20, 0)]]
+    for i, rows in enumerate(slices):
+        envelope(spark, rows).write.parquet(f"{w}/in/slice={i}")
+        jobs.stream_dedupe_orders(spark, f"{w}/in/*", f"{w}/out", f"{w}/ckpt")
+    written = spark.read.parquet(f"{w}/out").collect()
+    assert sorted((r["batch_id"], r["offset"]) for r in written) == [
+        (0, 5), (0, 6), (0, 7), (1, 10), (2, 20)]
+    kept = jobs.read_deduped(spark, f"{w}/out").collect()
+    assert sorted(r["offset"] for r in kept) == [6, 7, 10, 20]
+    assert {r["timestamp"] for r in kept if r["offset"] < 10} == {T0}
 
 
 def test_live_enrichment_equals_batch_for_random_cuts(spark):

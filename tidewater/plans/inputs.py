@@ -11,27 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.contracts import ORDER, PRODUCT
+from tidewater.functions.contracts import ORDER, PRODUCT, Contract
 from tidewater.operators.decoding import decode
 from tidewater.operators.validation import violation_count
-from tidewater.sources.records import read_records, table_path
+from tidewater.sources.records import read_records, scan_tasks, table_path
 
 ORDER_TABLE = "order_records"
 PRODUCT_TABLE = "product_records"
 
 
 def raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_records(spark, table_path(base_dir, ORDER_TABLE))
+    return read_records(spark, table_path(base_dir, ORDER_TABLE), scan_tasks(spark))
 
 
 def raw_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_records(spark, table_path(base_dir, PRODUCT_TABLE))
+    return read_records(spark, table_path(base_dir, PRODUCT_TABLE), scan_tasks(spark))
 
 
-def checked_orders(raw: DataFrame) -> DataFrame:
+def checked_orders(raw: DataFrame, contract: Contract = ORDER) -> DataFrame:
     """Raw order rows plus ``decoded``, ``doc``, ``n_violations`` and ``is_valid``."""
-    d = decode(raw, ORDER)
-    n = violation_count(ORDER, F.col("decoded"), F.col("doc"), include_lengths=False)
+    d = decode(raw, contract)
+    n = violation_count(contract, F.col("decoded"), F.col("doc"), include_lengths=False)
     return d.withColumn("n_violations", n).withColumn("is_valid", F.col("n_violations") == 0)
 
 

@@ -1,9 +1,12 @@
 """Replaying dead letters after a contract fix.
 
 Dead letters are re-validated against a corrected contract; those that now
-pass are appended to the raw topic with fresh offsets after the last offset
-of their partition, key, payload and timestamp unchanged, so the normal
-enrichment picks them up.
+pass go back to the raw topic, key, payload and timestamp unchanged, so that
+the live enrichment, run with the same contract, picks them up as new records.
+
+Partition p is replayed as partition -1 - p with the offsets kept. Such an id
+never meets one that the topic gives out later, and a record replayed twice
+keeps its id, so it counts once.
 """
 
 from __future__ import annotations
@@ -12,18 +15,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.contracts import ORDER, Contract
 from tidewater.operators.decoding import decode
-from tidewater.operators.ordering import number_slice, position_within
 from tidewater.operators.validation import violation_count
 from tidewater.plans.inputs import checked_orders, raw_orders
 from tidewater.session import new_work_dir
-from tidewater.sources.records import (ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID,
-                                       distinct_records)
-
-REPLAYED = T.StructType([*ENVELOPE.fields, T.StructField("replayed_from_offset", T.LongType())])
+from tidewater.sources.records import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID, distinct_records
 
 # An example fix: quantities written with leading zeros ("05") are accepted.
 ZERO_PADDED_QUANTITY = "^0*[1-9][0-9]*$"
@@ -38,39 +36,26 @@ def replayable(dead: DataFrame, fixed: Contract) -> DataFrame:
     return d.filter(n == 0).drop("decoded", "doc")
 
 
-def with_fresh_offsets(rows: DataFrame, topic_offsets: DataFrame) -> DataFrame:
-    """Give rows new offsets after the last offset of their partition, in old order.
+def replay(spark: SparkSession, raw: DataFrame, fixed: Contract, path: str) -> DataFrame:
+    """Append the dead letters of ``raw`` that pass ``fixed`` to the record folder ``path``.
 
-    ``topic_offsets`` has the raw topic's ``partition`` and ``offset``
-    columns; only its maximum per partition is used. Positions are counted
-    per offset range with earlier ranges carried in, so a busy partition is
-    not sorted in one task.
+    ``path`` may lie inside the folder that the live enrichment reads, and ``raw`` may
+    hold records replayed before. A later replay adds only what is new. Returns all
+    records replayed so far.
     """
-    last = topic_offsets.groupBy("partition").agg(F.max("offset").alias("_last"))
-    numbered = position_within(rows, "partition", ["offset"], number_slice("offset"), out="_pos")
-    return (numbered.join(last, "partition", "left")
-            .withColumn("replayed_from_offset", F.col("offset"))
-            .withColumn("offset", F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_pos"))
-            .drop("_last", "_pos"))
+    spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(path)
+    earlier = spark.read.schema(ENVELOPE).parquet(path).select(*RECORD_ID)
+    dead = distinct_records(checked_orders(raw.filter("partition >= 0")).filter(
+        ~F.col("is_valid")).select(*ENVELOPE_COLUMNS))
+    sent = replayable(dead, fixed).withColumn("partition", -1 - F.col("partition"))
+    sent.join(earlier, RECORD_ID, "left_anti").select(*ENVELOPE_COLUMNS).write.mode(
+        "append").parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def replay_dead_letters(spark: SparkSession, base_dir: str,
                         fixed: Contract = ORDER_ACCEPTING_PADDED_QUANTITY,
                         out_dir: str | None = None) -> DataFrame:
-    """Re-validate dead letters under ``fixed`` and append the passing ones to ``out_dir``.
-
-    A later replay into the same folder leaves out what was replayed before and gives
-    offsets after those given there. Returns all records replayed so far.
-    """
-    raw = raw_orders(spark, base_dir)
-    path = out_dir or new_work_dir(spark, "replayed_orders")
-    spark.createDataFrame([], REPLAYED).write.mode("ignore").parquet(path)
-    earlier = spark.read.schema(REPLAYED).parquet(path)
-    dead = distinct_records(checked_orders(raw).filter(~F.col("is_valid")).select(
-        *ENVELOPE_COLUMNS))
-    waiting = replayable(dead, fixed).join(
-        earlier.select("partition", F.col("replayed_from_offset").alias("offset")),
-        RECORD_ID, "left_anti")
-    used = raw.select(*RECORD_ID).unionByName(earlier.select(*RECORD_ID))
-    with_fresh_offsets(waiting, used).select(*REPLAYED.names).write.mode("append").parquet(path)
-    return spark.read.schema(REPLAYED).parquet(path)
+    """Replay the stored topic's dead letters that pass ``fixed`` into ``out_dir``."""
+    return replay(spark, raw_orders(spark, base_dir), fixed,
+                  out_dir or new_work_dir(spark, "replayed_orders"))

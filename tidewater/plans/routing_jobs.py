@@ -9,8 +9,7 @@ from tidewater.operators.routing import filter_country, split
 from tidewater.plans.inputs import checked_orders, raw_orders
 from tidewater.plans.products import DEFAULT_COUNTRY
 from tidewater.session import new_work_dir
-from tidewater.sources.records import (ENVELOPE, ENVELOPE_COLUMNS, distinct_records,
-                                       read_records, table_path)
+from tidewater.sources.records import ENVELOPE, ENVELOPE_COLUMNS, distinct_records
 
 # DuckDB statement stating the result, over the tables as views.
 SOURCE_RECORDS_SQL = """
@@ -24,7 +23,7 @@ BRANCH_DEAD_LETTER = "dead_letter"
 
 def source_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw order topic under the declared envelope, one row per record."""
-    return distinct_records(read_records(spark, table_path(base_dir, "order_records")))
+    return distinct_records(raw_orders(spark, base_dir))
 
 
 def routed_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.json_columns import (CORRUPT, JSON_OPTIONS, numbers_as_text,
                                               variant_text)
-from tidewater.sources.records import read_records, table_path
+from tidewater.sources.records import read_records, scan_tasks, table_path
 
 # Which table each stored contract applies to.
 CONTRACT_SOURCES = {"order": "order_records", "product": "product_records"}
@@ -32,17 +32,27 @@ def _paths(rules: DataFrame, contract: str) -> list[str]:
     return sorted(r["path"] for r in rows)
 
 
-def _schema(paths: list[str]) -> tuple[T.StructType, dict[str, list[str]]]:
-    objects: dict[str, list[str]] = {}
-    for p in paths:
-        head, _, tail = p.partition(".")
-        objects.setdefault(head, [])
-        if tail and tail not in objects[head]:
-            objects[head].append(tail)
-    schema = T.StructType(
-        [T.StructField(o, T.StructType([T.StructField(f, T.VariantType()) for f in fs]))
-         for o, fs in objects.items()] + [T.StructField(CORRUPT, T.StringType())])
-    return schema, objects
+def _tree(paths: list[str]) -> dict:
+    """The paths as nested dictionaries of field names; a leaf is an empty one."""
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for name in path.split("."):
+            node = node.setdefault(name, {})
+    return tree
+
+
+def _schema(tree: dict) -> T.StructType:
+    """Objects for fields that rules look into, anything for the others."""
+    return T.StructType([T.StructField(name, _schema(inner) if inner else T.VariantType())
+                         for name, inner in tree.items()])
+
+
+def _parsed(records: DataFrame, paths: list[str]) -> DataFrame:
+    """partition, offset and the document ``_p`` of each record, parsed once."""
+    schema = _schema(_tree(paths)).add(CORRUPT, T.StringType())
+    document = F.from_json(numbers_as_text(F.col("value")), schema, JSON_OPTIONS)
+    return records.select("partition", "offset", F.explode(F.array(document)).alias("_p"))
 
 
 def json_kind(v) -> F.Column:
@@ -60,26 +70,26 @@ def json_kind(v) -> F.Column:
              .when(r.isNotNull(), F.lit("NUMBER")))
 
 
+def _entries(tree: dict, parent: F.Column, parent_present: F.Column,
+             prefix: str = "") -> list[F.Column]:
+    """One struct per field below ``parent``: path, parent present, null, kind and text."""
+    found = []
+    for name, inner in tree.items():
+        value, path = parent.getField(name), prefix + name
+        kind = F.lit("OBJECT") if inner else json_kind(value)
+        text = F.lit(None).cast("string") if inner else variant_text(value)
+        found.append(F.struct(
+            F.lit(path).alias("path"), parent_present.alias("parent"),
+            (value.isNull() | (kind == "NULL")).alias("is_null"), kind.alias("kind"),
+            text.alias("text")))
+        found += _entries(inner, value, value.isNotNull(), path + ".")
+    return found
+
+
 def leaf_rows(records: DataFrame, paths: list[str]) -> DataFrame:
     """Per parsed record, one row per path: parent present, null, JSON kind and text."""
-    schema, objects = _schema(paths)
-    parsed = records.select("partition", "offset",
-                            F.explode(F.array(F.from_json(numbers_as_text(F.col("value")), schema, JSON_OPTIONS)))
-                            .alias("_p"))
-    ok = parsed.filter(F.col("_p").isNotNull() & F.col("_p." + CORRUPT).isNull())
-    entries = []
-    for obj, fields in objects.items():
-        o = F.col("_p." + obj)
-        entries.append(F.struct(F.lit(obj).alias("path"), F.lit(True).alias("parent"),
-                                o.isNull().alias("is_null"), F.lit("OBJECT").alias("kind"),
-                                F.lit(None).cast("string").alias("text")))
-        for f in fields:
-            v = o.getField(f)
-            kind = json_kind(v)
-            entries.append(F.struct(
-                F.lit(f"{obj}.{f}").alias("path"), o.isNotNull().alias("parent"),
-                (v.isNull() | (kind == "NULL")).alias("is_null"), kind.alias("kind"),
-                variant_text(v).alias("text")))
+    ok = _parsed(records, paths).filter(F.col("_p").isNotNull() & F.col("_p." + CORRUPT).isNull())
+    entries = _entries(_tree(paths), F.col("_p"), F.lit(True))
     return ok.select("partition", "offset", F.explode(F.array(*entries)).alias("l")).select(
         "partition", "offset", "l.*")
 
@@ -110,10 +120,8 @@ def validate_source(spark: SparkSession, records: DataFrame, rules: DataFrame, c
         "rule_id", "path", "rule", "arg")
     leaves = leaf_rows(records, paths)
     broken = leaves.join(contract_rules, "path").filter(F.coalesce(broken_rule(), F.lit(False)))
-    schema, _ = _schema(paths)
-    unparsed = records.select(
-        "partition", "offset", F.explode(F.array(F.from_json(numbers_as_text(F.col("value")), schema, JSON_OPTIONS)))
-        .alias("_p")).filter(F.col("_p").isNull() | F.col("_p." + CORRUPT).isNotNull())
+    unparsed = _parsed(records, paths).filter(
+        F.col("_p").isNull() | F.col("_p." + CORRUPT).isNotNull())
     out = (broken.select("partition", "offset", "rule_id")
            .unionByName(unparsed.select("partition", "offset", F.lit(0).cast("long")
                                         .alias("rule_id"))))
@@ -125,7 +133,7 @@ def validate_with_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = spark.read.parquet(table_path(base_dir, "contract_rules"))
     parts = []
     for contract, table in CONTRACT_SOURCES.items():
-        records = read_records(spark, table_path(base_dir, table)).select(
+        records = read_records(spark, table_path(base_dir, table), scan_tasks(spark)).select(
             "partition", "offset", "value")
         parts.append(validate_source(spark, records, rules, contract, table))
     out = parts[0]

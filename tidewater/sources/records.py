@@ -32,28 +32,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def scan_tasks(spark: SparkSession) -> int | None:
+    """The session's setting ``tidewater.scan.tasks``; None if it is not set."""
+    tasks = spark.conf.get("tidewater.scan.tasks", None)
+    return int(tasks) if tasks else None
+
+
+def read_records(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """Read a topic dump stored as parquet under the declared envelope.
 
-    A dump written as one large row group is scanned by one task, and every
-    JSON parse after it would run there. With ``spread`` (the default) a
-    scan planned with fewer partitions than the cluster has cores is
-    redistributed round-robin first. Only a small input can be planned that
-    way, so the extra shuffle stays small; a large input, which the scan
-    already splits across the cluster, is never reshuffled.
+    A file written as one large row group is scanned by one task, and every
+    JSON parse after it runs there. For such dumps give ``tasks``: the records
+    are then dealt out to that many tasks first, at the cost of a shuffle.
     """
     df = spark.read.schema(ENVELOPE).parquet(path)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            planned = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (such as Spark Connect) keep the
-            # scan as planned.
-            return df
-        if planned < cores:
-            df = df.repartition(cores)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 def read_records_stream(spark: SparkSession, path: str | DataFrame,

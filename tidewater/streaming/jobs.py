@@ -16,12 +16,13 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidewater.functions.contracts import ORDER, Contract
 from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import floor_to
 from tidewater.operators.lookup import as_of_lookup, occupied_buckets
@@ -63,30 +64,52 @@ def stream_route_orders(spark: SparkSession, source: str | DataFrame, sink: str,
     return run_to_end(writer, checkpoint, every)
 
 
+FIRST_COPY = "copies string, partition int, offset long, key string, value string, micros long"
+
+
+def _keep_first(key, chunks, state):
+    """Per group of copies: emit the smallest (partition, offset) so far, when it changes."""
+    best, row = (state.get if state.exists else None), None
+    for pdf in chunks:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["partition", "offset"]).iloc[:1]
+        here = (int(top["partition"].iloc[0]), int(top["offset"].iloc[0]))
+        if best is None or here < tuple(best):
+            best, row = here, top
+    if row is not None:
+        state.update(best)
+        yield row
+
+
 def stream_dedupe_orders(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
                          every: str | None = None) -> StreamingQuery:
     """Keep the first copy (smallest partition, then offset) of each group of copies.
 
-    Copies share key, value and timestamp. The state holds, per group seen,
-    its first record; each micro-batch writes the groups it touched.
+    Copies share key, value and timestamp. The state holds a digest of these and the
+    first record's id for each group, no texts. A later copy writes nothing, unless its
+    id is smaller than that of the copy written before.
     """
-    s = read_records_stream(spark, source, max_files_per_trigger)
-    first = s.groupBy("key", "value", "timestamp").agg(
-        F.min(F.struct("partition", "offset")).alias("_first"))
-    rows = first.select(F.col("_first.partition").alias("partition"),
-                        F.col("_first.offset").alias("offset"), "key", "value", "timestamp")
-    return run_to_end(rows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    micros = F.unix_micros("timestamp").alias("micros")
+    # Nulls have no field in the JSON text, so they differ from empty strings.
+    copies = F.sha2(F.to_json(F.struct("key", "value", micros)), 256).alias("copies")
+    records = read_records_stream(spark, source, max_files_per_trigger).select(
+        copies, "partition", "offset", "key", "value", micros)
+    first = records.groupBy("copies").applyInPandasWithState(
+        _keep_first, FIRST_COPY, "partition int, offset long", "append",
+        GroupStateTimeout.NoTimeout)
+    return run_to_end(first.writeStream.outputMode("append").foreachBatch(batch_writer(sink)),
                       checkpoint, every)
 
 
 def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
-    groups = spark.read.parquet(sink)
-    # The first copy only ever moves to a smaller (partition, offset).
-    best = F.min(F.struct("partition", "offset"))
-    return groups.groupBy("key", "value", "timestamp").agg(best.alias("_f")).select(
-        F.col("_f.partition").alias("partition"), F.col("_f.offset").alias("offset"),
-        "key", "value", "timestamp")
+    """The first copies; where a smaller one came later, that one."""
+    first = F.min(F.struct("partition", "offset", "key", "value", "micros")).alias("_f")
+    return spark.read.parquet(sink).groupBy("copies").agg(first).select(
+        "_f.partition", "_f.offset", "_f.key", "_f.value",
+        F.timestamp_micros("_f.micros").alias("timestamp"))
 
 
 def stream_hourly_dead_letter_rate(spark: SparkSession, source: str | DataFrame, sink: str,
@@ -189,77 +212,80 @@ def read_latest_products(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(rows, "catalog_number").select(*TABLE_COLUMNS)
 
 
+BLOCKS = ("app_id string, block bigint, first_failure_id bigint, last_failure_id bigint, "
+          "first_at timestamp, last_at timestamp, span_ms bigint, is_burst boolean, "
+          f"renumbered_from bigint, {BATCH_COL} bigint")
+
+
 def stream_failure_bursts(spark: SparkSession, source: str | DataFrame, rules: DataFrame, out_root: str,
                           checkpoint: str, schema: T.StructType,
                           every: str | None = None) -> StreamingQuery:
     """Flag failure bursts as the log streams in, late rows placed by failure time.
 
-    Each micro-batch adds its rows to a failure log kept under ``out_root``.
-    A late row shifts every block after it, but none before: per touched
-    service, the stored blocks that end before the batch's earliest new
-    failure are kept, and only the failures after them are renumbered, on
-    from the kept blocks. Blocks are written per batch; the newest batch of
-    each service holds its current blocks.
+    Each micro-batch adds its rows to a failure log kept under ``out_root`` by day. A
+    late row shifts every block of its service after it, but none before: only the
+    failures after the last block that ends before the batch's earliest new failure are
+    read and numbered again. Their blocks are written with the number from which they
+    replace the service's older ones.
     """
     stream = (source if isinstance(source, DataFrame)
               else spark.readStream.schema(schema).parquet(source))
     log_path, blocks_path = f"{out_root}/log", f"{out_root}/blocks"
+    spark.createDataFrame([], BLOCKS).write.mode("ignore").partitionBy(BATCH_COL).parquet(
+        blocks_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["failure_id"]).select("app_id", "failed_at", "failure_id")
-        write_batch(rows, log_path, batch_id)
+        rows = (batch.dropDuplicates(["failure_id"]).select("app_id", "failed_at", "failure_id")
+                .withColumn("day", F.to_date("failed_at")))
+        write_batch(rows, log_path, batch_id, ["day"])
         earliest = rows.groupBy("app_id").agg(
             F.min(F.struct("failed_at", "failure_id")).alias("_new"))
-        kept = _kept_blocks(spark, blocks_path, batch_id, earliest)
-        resume = kept.groupBy("app_id").agg(
+        kept = _current_blocks(spark, blocks_path, batch_id).join(earliest, "app_id").filter(
+            F.struct("last_at", "last_failure_id") < F.col("_new"))
+        resume = earliest.select("app_id").join(kept.groupBy("app_id").agg(
             F.count(F.lit(1)).alias("blocks"),
-            F.max(F.struct("last_at", "last_failure_id")).alias("_end"))
-        log = (spark.read.parquet(log_path).filter(F.col(BATCH_COL) <= batch_id)
-               .drop(BATCH_COL).join(earliest.select("app_id"), "app_id", "left_semi")
-               .dropDuplicates(["failure_id"]))
-        tail = log.join(resume.select("app_id", "_end"), "app_id", "left").filter(
-            F.col("_end").isNull()
-            | (F.struct("failed_at", "failure_id") > F.col("_end"))).drop("_end")
-        fresh = failure_blocks(tail, rules, blocks_before=resume.select("app_id", "blocks"))
-        current = kept.unionByName(fresh.select(*kept.columns))
-        write_batch(current.unionByName(_no_block_marker(spark, earliest.select("app_id"),
-                                                         current)), blocks_path, batch_id)
+            F.max(F.struct(F.col("last_at").alias("failed_at"),
+                           F.col("last_failure_id").alias("failure_id"))).alias("_end")),
+            "app_id", "left").fillna(0, ["blocks"]).persist()
+        try:
+            # The first day to read; null if a service has no block to go on from.
+            whole, day = resume.agg(F.bool_or(F.col("_end").isNull()),
+                                    F.min(F.to_date("_end.failed_at"))).first()
+            log = spark.read.schema(rows.schema.add(BATCH_COL, "long")).parquet(log_path).filter(
+                F.col(BATCH_COL) <= batch_id)
+            if not whole and day is not None:
+                log = log.filter(F.col("day") >= F.lit(day))
+            tail = (log.join(resume, "app_id").filter(
+                F.col("_end").isNull() | (F.struct("failed_at", "failure_id") > F.col("_end")))
+                .select("app_id", "failed_at", "failure_id").dropDuplicates(["failure_id"]))
+            start = resume.select("app_id", (F.col("blocks") + 1).alias("renumbered_from"))
+            fresh = failure_blocks(tail, rules, blocks_before=resume.select("app_id", "blocks"))
+            # One row per touched service even if it has no full block any more.
+            write_batch(start.join(fresh.drop("block_size"), "app_id", "left"), blocks_path,
+                        batch_id)
+        finally:
+            resume.unpersist()
 
     return run_to_end(stream.writeStream.foreachBatch(process), checkpoint, every)
 
 
-def _kept_blocks(spark: SparkSession, blocks_path: str, batch_id: int,
-                 earliest: DataFrame) -> DataFrame:
-    """Stored full blocks of the touched services that end before their earliest new failure."""
-    columns = ["app_id", "block", "first_failure_id", "last_failure_id", "first_at", "last_at",
-               "span_ms", "is_burst", "block_size"]
-    try:
-        stored = spark.read.parquet(blocks_path).filter(F.col(BATCH_COL) < batch_id)
-    except Exception:
-        return spark.createDataFrame([], "app_id string, block bigint, first_failure_id bigint, "
-                                         "last_failure_id bigint, first_at timestamp, "
-                                         "last_at timestamp, span_ms bigint, is_burst boolean, "
-                                         "block_size bigint")
-    newest = stored.groupBy("app_id").agg(F.max(BATCH_COL).alias("_newest"))
-    current = (stored.join(newest, "app_id").filter(F.col(BATCH_COL) == F.col("_newest"))
-               .filter(F.col("block").isNotNull()))
-    before = current.join(earliest, "app_id").filter(
-        F.struct("last_at", "last_failure_id") < F.col("_new"))
-    return before.select(*columns)
-
-
-def _no_block_marker(spark: SparkSession, apps: DataFrame, blocks: DataFrame) -> DataFrame:
-    """A row with a null block for each touched service, so emptied services are seen."""
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in blocks.schema.fields
-            if f.name != "app_id"]
-    return apps.select("app_id", *cols)
+def _current_blocks(spark: SparkSession, blocks_path: str,
+                    before_batch: int | None = None) -> DataFrame:
+    """Full blocks that no later micro-batch has replaced."""
+    stored = spark.read.schema(BLOCKS).parquet(blocks_path)
+    if before_batch is not None:
+        stored = stored.filter(F.col(BATCH_COL) < before_batch)
+    later = Window.partitionBy("app_id").orderBy(F.desc(BATCH_COL)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    replaced = stored.select("app_id", BATCH_COL, "renumbered_from").distinct().select(
+        "app_id", BATCH_COL, F.min("renumbered_from").over(later).alias("_gone_from"))
+    return stored.join(replaced, ["app_id", BATCH_COL]).filter(
+        F.col("_gone_from").isNull() | (F.col("block") < F.col("_gone_from"))).filter(
+        F.col("block").isNotNull()).drop("_gone_from", "renumbered_from", BATCH_COL)
 
 
 def read_failure_bursts(spark: SparkSession, out_root: str) -> DataFrame:
-    blocks = spark.read.parquet(f"{out_root}/blocks")
-    newest = blocks.groupBy("app_id").agg(F.max(BATCH_COL).alias("_newest"))
-    current = blocks.join(newest, "app_id").filter(F.col(BATCH_COL) == F.col("_newest"))
-    return current.filter(F.col("block").isNotNull() & F.col("is_burst")).select(
+    return _current_blocks(spark, f"{out_root}/blocks").filter("is_burst").select(
         "app_id", "block", "first_failure_id", "last_failure_id", "first_at", "last_at",
         "span_ms", "is_burst")
 
@@ -267,7 +293,7 @@ def read_failure_bursts(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
                          products_source: str | DataFrame, out_root: str, checkpoint: str, country: str = "001",
                          topics: Topics | None = None, every: str | None = None,
-                         wait: bool = False) -> StreamingQuery:
+                         wait: bool = False, contract: Contract = ORDER) -> StreamingQuery:
     """The enrichment over both topics read as streams, with five outputs.
 
     Each micro-batch routes its orders, filters and re-keys both sides,
@@ -283,7 +309,8 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
 
     An order without a current version is dropped. With ``wait`` it is stored instead,
     until the first version of its catalog number arrives, and enriched with that one;
-    ``joined_at`` is then the version's time, else the order's.
+    ``joined_at`` is then the version's time, else the order's. Orders are checked against
+    ``contract``.
     """
     topics = topics or Topics.for_country(country)
     orders = read_records_stream(spark, orders_source).withColumn("_side", F.lit("order"))
@@ -299,17 +326,19 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
         batch = first_seen(spark, batch, ["_side", *RECORD_ID], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
-            _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait)
+            _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait,
+                          contract)
         finally:
             batch.unpersist()
 
     return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
 
-def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait) -> None:
+def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait,
+                  contract) -> None:
     raw_o = batch.filter(F.col("_side") == "order").drop("_side")
     raw_p = batch.filter(F.col("_side") == "product").drop("_side")
-    checked = checked_orders(raw_o)
+    checked = checked_orders(raw_o, contract)
     labelled = split(checked, [(topics.canonical, F.col("is_valid"))],
                      default=topics.dead_letters, label_col="_out")
     routed = labelled.select("key", "value", F.col("_out").alias("topic"), "partition", "offset",

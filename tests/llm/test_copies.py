@@ -67,6 +67,24 @@ def test_near_copies_match_all_pairs(spark, data_dir):
         assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in found)
 
 
+def test_pairs_in_crowded_nodes_are_found(spark):
+    """Documents that are all alike, but only those of a pair enough to be linked."""
+    rng = random.Random(1)
+    texts = {}
+    for pair in range(100):
+        own = [f"word{k}" for k in range(300)]
+        for k in rng.sample(range(300), 9):
+            own[k] = f"pair{pair}_{k}"
+        for side in range(2):
+            words = own[:]
+            for k in rng.sample(range(300), 3):
+                words[k] = f"side{pair}_{side}_{k}"
+            texts[2 * pair + side] = " ".join(words)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_copies.near_copies(table, 3, 0.85, node_limit=20).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in texts}
+
+
 def test_linked_sets_match_all_pairs():
     rng = np.random.default_rng(4)
     base = rng.choice(10_000, 80, replace=False).astype(np.uint64)

@@ -4,8 +4,9 @@ A document is the set of its word shingles. In each of several independent trees
 it follows a path: at every level the shingle with the smallest hash chooses the
 branch. Similar sets choose the same shingles, so they tend to reach the same node.
 Documents that share a node are compared on their full sets. A node with too many
-documents is compared in blocks around one shared member and then branches further;
-what is still too large at the last level is compared block by block, all of it.
+documents is first compared in blocks around one shared member. If that does not link
+all of them, the node branches further, along several paths at once; what is still too
+large at the last level is compared block by block, all of it.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.common import WordHashes, mixed, prepare, read, sorted_groups
+from tidewater.llm.common import (WordHashes, mixed, prepare, read, small_side,
+                                  sorted_groups)
 from tidewater.llm.components import components
 
-# Tokens on the path to a node of the first and of the second level.
-DEPTHS = (3, 8)
+# Tokens on the path to a node of the first level, and from there to one of the second.
+DEPTHS = (3, 5)
+
+# Ids of documents in nodes that branch further are broadcast up to this number.
+BROADCAST_IDS = 1_000_000
 
 
 def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -106,8 +111,11 @@ def near_copies(docs: DataFrame, width: int = 5, share: float = 0.8, recall: flo
     null or without words link with nothing, and rows without a doc_id are kept.
     """
     prepare(docs.sparkSession)
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - share ** DEPTHS[0]))
-    factors = np.random.default_rng(20).integers(1, 2**63, trees * DEPTHS[-1], np.uint64) * 2 + 1
+    # Either level may miss half of what is allowed.
+    trees, branches = (math.ceil(math.log((1 - recall) / 2) / math.log(1 - share ** d))
+                       for d in DEPTHS)
+    ends = np.cumsum([DEPTHS[0]] * trees + [DEPTHS[1]] * branches)
+    factors = np.random.default_rng(20).integers(1, 2**63, ends[-1], np.uint64) * 2 + 1
 
     def signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -118,10 +126,10 @@ def near_copies(docs: DataFrame, width: int = 5, share: float = 0.8, recall: flo
                 if not len(values):
                     rows.append((doc_id, 0, None, None))
                     continue
-                path = _path_hashes(values, factors).reshape(trees, -1)
+                paths = np.split(_path_hashes(values, factors), ends[:-1])
                 rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()),
-                             [xxhash.xxh3_64_intdigest(path[t, :d].tobytes(), t) - 2**63
-                              for d in DEPTHS for t in range(trees)]))
+                             [xxhash.xxh3_64_intdigest(path.tobytes(), i) - 2**63
+                              for i, path in enumerate(paths)]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "nodes"])
 
     signed = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
@@ -130,8 +138,6 @@ def near_copies(docs: DataFrame, width: int = 5, share: float = 0.8, recall: flo
     classes = (signed.where("digest is not null and doc_id is not null")
                .groupBy("digest").agg(F.min("doc_id").alias("first_id"),
                                       F.first("nodes").alias("nodes")))
-    groups = _shared_nodes(classes, trees, node_limit).checkpoint()
-
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for frame in frames:
@@ -145,12 +151,20 @@ def near_copies(docs: DataFrame, width: int = 5, share: float = 0.8, recall: flo
             if found:
                 yield pd.DataFrame(ids[np.array(found)], columns=["a", "b"])
 
-    wanted = groups.select("first_id").distinct()
-    full = (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-            .join(wanted, "first_id").mapInPandas(sets, "first_id long, shingles binary"))
-    found = (groups.join(full, "first_id").repartition("group_id")
-             .sortWithinPartitions("group_id").mapInPandas(links, "a long, b long"))
-    joined = components(found)
+    def compared(groups: DataFrame, wanted: DataFrame) -> DataFrame:
+        full = (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
+                .join(wanted, "first_id").mapInPandas(sets, "first_id long, shingles binary"))
+        return (groups.join(full, "first_id").repartition("group_id")
+                .sortWithinPartitions("group_id").mapInPandas(links, "a long, b long"))
+
+    nodes = _shared(classes.select("first_id", F.posexplode(F.slice("nodes", 1, trees))
+                                   .alias("tree", "node")), "tree", "node").checkpoint()
+    groups = _first_groups(nodes, node_limit).checkpoint()
+    joined = components(compared(groups, groups.select("first_id").distinct()))
+    further = _further_groups(nodes, joined, classes.select(
+        "first_id", F.slice("nodes", trees + 1, branches).alias("nodes")), node_limit).checkpoint()
+    joined = components(joined.toDF("a", "b").union(
+        compared(further, small_side(further.select("first_id").distinct(), BROADCAST_IDS))))
     names = (classes.select("digest", "first_id")
              .join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("digest", F.coalesce("component", "first_id").alias("component_id")))
@@ -162,35 +176,54 @@ def near_copies(docs: DataFrame, width: int = 5, share: float = 0.8, recall: flo
                     .alias("kept")))
 
 
-def _shared_nodes(classes: DataFrame, trees: int, limit: int) -> DataFrame:
-    """(group_id, first_id): documents to compare with each other, at most about
-    ``limit`` in a group. Nodes with the same documents give one group."""
-    def sized(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("tree", "node").agg(
-            F.count("*").alias("n"), F.min("first_id").alias("hub"),
-            F.bit_xor(F.xxhash64("first_id")).alias("same")).where("n > 1")
-        return rows.join(sizes, ["tree", "node"])
-
-    top = sized(classes.select("first_id", F.posexplode(F.slice("nodes", 1, trees))
-                               .alias("tree", "node")))
-    crowded = top.where(F.col("n") > limit)
-    deeper = sized(crowded.select("first_id", "tree").join(
-        classes.select("first_id", "nodes"), "first_id").select(
-        "first_id", "tree", F.get("nodes", F.col("tree") + trees).alias("node")))
+def _shared(rows: DataFrame, *node: str) -> DataFrame:
+    """The rows (first_id and the columns ``node``) of nodes with several documents: with n,
+    their number, hub, the smallest, and same, equal for nodes with the same documents."""
+    sizes = rows.groupBy(*node).agg(
+        F.count("*").alias("n"), F.min("first_id").alias("hub"),
+        F.bit_xor(F.xxhash64("first_id")).alias("same")).where("n > 1")
+    return rows.join(sizes, list(node)).select("first_id", "n", "hub", "same")
+
+
+def _first_groups(nodes: DataFrame, limit: int) -> DataFrame:
+    """(group_id, first_id): whole nodes of up to ``limit`` documents, and blocks of larger
+    ones, each with the node's hub."""
     blocks = F.ceil(F.col("n") / (limit / 2)).cast("int")
     block = F.pmod(F.xxhash64("first_id", F.lit(7)), blocks)
-    around_hub = crowded.select(F.xxhash64("same", "n", block).alias("group_id"),
-                                F.explode(F.array("first_id", "hub")).alias("first_id"))
+    whole = nodes.where(F.col("n") <= limit).select(
+        F.xxhash64("same", "n").alias("group_id"), "first_id")
+    around_hub = nodes.where(F.col("n") > limit).select(
+        F.xxhash64("same", "n", block).alias("group_id"),
+        F.explode(F.array("first_id", "hub")).alias("first_id"))
+    return whole.union(around_hub).distinct()
+
+
+def _further_groups(nodes: DataFrame, joined: DataFrame, paths: DataFrame,
+                    limit: int) -> DataFrame:
+    """(group_id, first_id) for nodes of more than ``limit`` documents that ``joined``, the
+    components so far, leaves in several parts. ``paths``: first_id and nodes, the ends of
+    the paths on which they branch."""
+    def parted(rows: DataFrame, *node: str) -> DataFrame:
+        several = rows.groupBy(*node).agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        return rows.join(several.where("low < high").select(*node), list(node))
+
+    crowded = (nodes.where(F.col("n") > limit).select("first_id", "same", "n").distinct()
+               .join(joined.toDF("first_id", "part"), "first_id", "left")
+               .withColumn("part", F.coalesce("part", "first_id")))
+    branched = parted(crowded, "same", "n").join(paths, "first_id").select(
+        "first_id", "part", F.col("same").alias("above"), F.posexplode("nodes").alias("path", "node"))
+    deeper = _shared(parted(branched, "above", "path", "node"), "above", "path", "node")
+    whole = deeper.where(F.col("n") <= limit).select(
+        F.xxhash64("same", "n").alias("group_id"), "first_id")
     # Each pair of blocks meets in one group.
-    still = deeper.where(F.col("n") > limit).select(
+    blocks = F.ceil(F.col("n") / (limit / 2)).cast("int")
+    block = F.pmod(F.xxhash64("first_id", F.lit(7)), blocks)
+    in_pairs = deeper.where(F.col("n") > limit).select(
         "first_id", "same", "n", block.alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    all_blocks = still.select(F.xxhash64("same", "n", F.least("block", "other"),
-                                         F.greatest("block", "other")).alias("group_id"),
-                              "first_id")
-    small = [rows.where(F.col("n") <= limit).select(F.xxhash64("same", "n").alias("group_id"),
-                                                    "first_id") for rows in (top, deeper)]
-    return small[0].union(small[1]).union(around_hub).union(all_blocks).distinct()
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+        F.xxhash64("same", "n", F.least("block", "other"), F.greatest("block", "other"))
+        .alias("group_id"), "first_id")
+    return whole.union(in_pairs).distinct()
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:

@@ -54,10 +54,11 @@ def phrase_places(text: list[bytes], phrases: Mapping[bytes, str]) -> list[tuple
     joined = b" " + b" ".join(text) + b" "
     found = []
     for phrase, label in phrases.items():
-        at = joined.find(phrase)
+        number, last, at = 0, 0, joined.find(phrase)
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
-            at = joined.find(phrase, at + 1)
+            number += joined.count(b" ", last, at)
+            found.append((number, label))
+            last, at = at, joined.find(phrase, at + 1)
     return found
 
 

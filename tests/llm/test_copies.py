@@ -197,6 +197,21 @@ def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     assert leaks.without_leaks(odd_docs, benchmark).count() == odd_docs.count()
 
 
+def test_leaks_of_parts_of_an_item(spark):
+    words = prose(2_000_000, 90).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    replaced = lambda part, places: ["new" if k in places else w for k, w in enumerate(part)]
+    # Words of the item, and how many of them the passage has.
+    parts = {15: (words[30:45], 15), 16: (words[30:46], 16), 17: (words[40:57], 17),
+             24: (replaced(words[30:54], (7, 15)), 24),
+             50: (replaced(words[20:70], range(4, 50, 5)), 49), 14: (words[30:44], None)}
+    texts = [(i, f"{prose(70_000 + 500 * i, 40)} {' '.join(part)} {prose(90_000 + 500 * i, 40)}")
+             for i, (part, _) in parts.items()]
+    found = leaks.leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {r["doc_id"]: (r["start"], r["n_words"]) for r in found} == {
+        i: (40, n) for i, (_, n) in parts.items() if n}
+
+
 def test_leaks_match_a_plain_search(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -39,18 +39,49 @@ def _seeds(codes: Column) -> Column:
     return F.flatten(F.transform(places, at))
 
 
+def _passages(equal: Column, least: Column, min_share: float) -> Column:
+    """Passages (start, n_words, share) among the places of ``equal`` words, from the left.
+
+    Each begins and ends with an equal word, has ``least`` words and ``min_share`` of them
+    equal, and reaches as far as that holds. Any passage holds one with at most twice
+    ``least`` equal words, so only those are tried at each place.
+    """
+    last = F.size(equal) - 1
+
+    def passage(a: Column, b: Column) -> Column:
+        n_words = F.get(equal, b) - F.get(equal, a) + 1
+        return F.struct(F.get(equal, a).cast("long").alias("start"),
+                        n_words.cast("long").alias("n_words"),
+                        ((b - a + 1) / n_words).alias("share"))
+
+    def fits(a: Column, b: Column) -> Column:
+        found = passage(a, b)
+        return (found["n_words"] >= least) & (found["share"] >= min_share)
+
+    def add(done: Column, a: Column) -> Column:
+        free = F.coalesce(F.get(done, F.size(done) - 1)["b"] < a, F.lit(True))
+        near = F.exists(F.sequence(a, F.least(a + 2 * least, last)), lambda b: fits(a, b))
+        furthest = F.array_max(F.filter(F.sequence(a, last), lambda b: fits(a, b)))
+        return F.when(free & near, F.concat(done, F.array(F.struct(
+            a.alias("a"), furthest.alias("b"))))).otherwise(done)
+
+    ends = F.aggregate(F.sequence(F.lit(0), last),
+                       F.array().cast("array<struct<a:int,b:int>>"), add)
+    return F.transform(ends, lambda e: passage(e["a"], e["b"]))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15,
           min_share: float = 0.75) -> DataFrame:
     """Passages of benchmark items in documents, also with some words replaced.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
-    ignored. The item is laid over the document where their seeds match. The passage
-    reaches from the first to the last matching seed; it counts if it has ``min_words``
-    words, or all but three of a shorter item's, and ``min_share`` of them are equal.
-    Items under 12 words, null texts and rows without an id match nothing.
+    ignored. The item is laid over the document where their seeds match. A passage begins
+    and ends with an equal word; it counts if it has ``min_words`` words, or all but three
+    of a shorter item's, and ``min_share`` of them are equal. Items under 12 words, null
+    texts and rows without an id match nothing.
 
-    Returns one row per document, item and alignment: doc_id, item_id, start and n_words
-    (of the passage, in words from 0) and share (of equal words).
+    Returns one row per passage: doc_id, item_id, start and n_words (of the passage, in
+    words from 0) and share (of equal words).
     """
     prepare(docs.sparkSession)
     items = (benchmark.select("item_id", word_codes(F.col("text")).alias("item_codes"))
@@ -67,20 +98,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15,
            .groupBy("doc_id", "item_id", (place - item_place).alias("shift"))
            .agg(F.min(place).cast("int").alias("start"),
                 (F.max(place) + SPAN).cast("int").alias("end")))
-    # Replaced words can hide the seeds at an end: look up to three words further.
-    item_size = F.size("item_codes")
-    start = F.greatest(F.col("start") - 3, F.col("shift"), F.lit(0)).cast("int")
-    end = F.least(F.col("end") + 3, F.col("shift") + item_size, F.size("codes")).cast("int")
-    size = end - start
-    same = F.size(F.filter(F.sequence(start, end - 1), lambda i: F.get("codes", i) == F.get(
-        "item_codes", (i - F.col("shift")).cast("int"))))
+    # Replaced words can hide the seeds at an end: look further, as far as a passage may need.
+    item_size, shift = F.size("item_codes"), F.col("shift")
+    start = F.greatest(F.col("start") - 2 * min_words, shift, F.lit(0)).cast("int")
+    end = F.least(F.col("end") + 2 * min_words, shift + item_size, F.size("codes")).cast("int")
+    equal = F.filter(F.sequence(start, end - 1), lambda i: F.get("codes", i) == F.get(
+        "item_codes", (i - shift).cast("int")))
+    least = F.least(F.lit(min_words), item_size - 3)
     return (texts.join(met, "doc_id").join(items, "item_id")
-            .select("doc_id", "item_id", start.cast("long").alias("start"),
-                    size.cast("long").alias("n_words"), (same / size).alias("share"),
-                    item_size.alias("item_size"))
-            .where((F.col("n_words") >= F.least(F.lit(min_words), F.col("item_size") - 3))
-                   & (F.col("share") >= min_share))
-            .drop("item_size").distinct())
+            .select("doc_id", "item_id", equal.alias("equal"), least.alias("least"))
+            .where(F.size("equal") >= min_share * F.col("least"))
+            .select("doc_id", "item_id", F.inline(_passages(F.col("equal"), F.col("least"),
+                                                            min_share)))
+            .distinct())
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

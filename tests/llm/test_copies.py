@@ -212,6 +212,15 @@ def test_leaks_of_parts_of_an_item(spark):
         i: (40, n) for i, (_, n) in parts.items() if n}
 
 
+def test_leaks_of_separate_quotes_from_an_item(spark):
+    words = prose(2_000_000, 60).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    text = " ".join(words[:20] + prose(70_000, 20).split() + words[40:])
+    found = leaks.leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), benchmark)
+    assert sorted((r["start"], r["n_words"], r["share"]) for r in found.collect()) == [
+        (0, 20, 1), (40, 20, 1)]
+
+
 def test_leaks_match_a_plain_search(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -82,7 +82,9 @@ class TemplateJoin:
 
     def __init__(self, templates: Mapping[str, str], order: Mapping[bytes, int], threshold: float):
         self.order = order
-        self.templates = []
+        # Distinct words, how many are needed, the label, and over how many words they may be
+        # spread where line breaks don't bound them.
+        self.templates: list[tuple[list[bytes], int, str, int]] = []
         self.by_word: dict[bytes, list[tuple[int, int]]] = {}
         for text, label in templates.items():
             tokens = sorted(set(words(text)), key=order.__getitem__)
@@ -91,31 +93,49 @@ class TemplateJoin:
                 continue
             for place, word in enumerate(tokens[:len(tokens) - need + 1]):
                 self.by_word.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((tokens, need, label))
+            self.templates.append((tokens, need, label, len(words(text)) * 3 // 2))
+        self.reach = max((reach for *_, reach in self.templates), default=1)
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of every template that ``block`` contains well enough."""
+    def _held(self, block: list[bytes]) -> Iterator[tuple[int, float]]:
+        """(number, containment) of every template that ``block`` contains well enough."""
         held = set(block)
         first: dict[int, int] = {}
         for word in sorted(held & self.by_word.keys(), key=self.order.__getitem__):
             for number, place in self.by_word[word]:
                 first.setdefault(number, place)
         for number, place in first.items():
-            tokens, need, label = self.templates[number]
+            tokens, need, _, _ = self.templates[number]
             if len(held) < need or len(tokens) - place < need:
                 continue
             common = sum(t in held for t in tokens[place:])
             if common >= need:
-                yield label, common / len(tokens)
+                yield number, common / len(tokens)
+
+    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
+        """(label, containment) of every template that ``block`` contains well enough."""
+        for number, share in self._held(block):
+            yield self.templates[number][2], share
+
+    def wrapped(self, text: list[bytes]) -> Iterator[tuple[str, float]]:
+        """(label, containment) of every template in a text of any number of lines. Its words
+        must stand close together, so that those of separate remarks don't add up."""
+        for start in range(0, max(len(text) - self.reach, 1), self.reach):
+            block = text[start:start + 2 * self.reach]
+            for number, _ in self._held(block):
+                tokens, need, label, reach = self.templates[number]
+                common = max(len(set(block[at:at + reach]).intersection(tokens))
+                             for at in range(max(len(block) - reach, 0) + 1))
+                if common >= need:
+                    yield label, common / len(tokens)
 
 
 def licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
              phrases: Mapping[str, str] = PHRASES, threshold: float = 0.9) -> DataFrame:
     """Licenses stated in each text of ``docs`` (doc_id, text; other columns are ignored).
 
-    ``phrases`` are found word by word; ``templates`` in blocks (lines, or parts of long
-    lines) that hold at least ``threshold`` of their distinct words. Both map a text to
-    a label and are small lists that every task holds.
+    ``phrases`` are found word by word; ``templates`` in blocks (lines, parts of long lines,
+    or neighbouring words across line breaks) that hold at least ``threshold`` of their
+    distinct words. Both map a text to a label and are small lists that every task holds.
 
     Returns per row: doc_id, n_words, n_base (places of phrases), first_word and last_word
     (smallest and largest first word of a place, from 0; null without one), base_labels
@@ -132,6 +152,9 @@ def licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
         places = phrase_places(all_words, sought)
         base, labels, score = {label for _, label in places}, set(), float(bool(places))
         if not join.by_word.keys().isdisjoint(all_words):
+            for label, share in join.wrapped(all_words):
+                labels.add(label)
+                score = max(score, share)
             for line in (text or "").split("\n"):
                 block = words(line)
                 for start in range(0, max(len(block) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):

@@ -175,6 +175,16 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert repeats.without_repeats(odd_docs).count() == odd_docs.count()
 
 
+def test_repeated_passages_of_repeated_rows(spark):
+    passage = " ".join(f"{prose(20 * i, 10)}." for i in range(6))
+    rows = [(1, passage), (2, f"Own start. {passage}"), (2, f"Own start. {passage}"),
+            (3, f"Short: {prose(0, 3)}. {prose(20, 10)}. {prose(40, 10)}. End."),
+            (3, f"Short: {prose(0, 3)}. {prose(20, 10)}. {prose(40, 10)}. End.")]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    # 20 repeated words in document 3 stay below the limit, however often it stands there.
+    assert [(r["doc_id"], r["n_words"]) for r in found.collect()] == [(2, 60)]
+
+
 def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     rng = random.Random(6)
     items = {i: prose(1_000_000 + 1000 * i, 16 + 3 * i) for i in range(1, 12)}

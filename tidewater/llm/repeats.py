@@ -58,7 +58,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "repeated_sentences")
     first.write.parquet(folder)
     first = docs.sparkSession.read.parquet(folder)
+    # Dealt out by document once, for dropping the places of repeated rows and for the runs.
     later = (places.join(first, "hash").where(F.struct("doc_id", "number") > F.col("first"))
+             .repartition("doc_id").dropDuplicates(["doc_id", "number", "start", "hash"])
              .withColumn("run", F.col("number") - F.row_number().over(
                  Window.partitionBy("doc_id").orderBy("number", "start"))))
     return (later.groupBy("doc_id", "run")

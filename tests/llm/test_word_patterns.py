@@ -76,19 +76,20 @@ def test_tokens_match_another_implementation(ranks):
     vocabulary = byte_pairs.parse_ranks(ranks)
     expected = tiktoken.Encoding("check", pat_str=byte_pairs.PRE_TOKEN, special_tokens={},
                                  mergeable_ranks=vocabulary).encode_ordinary_batch(texts)
-    assert byte_pairs.Encoder(vocabulary, byte_pairs.PRE_TOKEN).encode(texts) == expected
+    found = byte_pairs.Encoder(vocabulary).encode(texts)
+    assert [ids.tolist() for ids in found] == expected
     # Forgets what it knows after each batch.
-    forgetful = byte_pairs.Encoder(vocabulary, byte_pairs.PRE_TOKEN, remembered=0)
-    assert [forgetful.encode([text])[0] for text in texts[:50]] == expected[:50]
+    forgetful = byte_pairs.Encoder(vocabulary, remembered=0)
+    assert [forgetful.encode([text])[0].tolist() for text in texts[:50]] == expected[:50]
 
 
 def test_lower_ranks_that_come_up_go_first():
     """Merging b and c brings up the pair a, bc, which ranks below b, c itself."""
     vocabulary = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"bc": 257, b"bcb": 258}
     texts = ["abcbc", "bcabcbcb", "abcabcabc", "bcbcbc"]
-    expected = tiktoken.Encoding("check", pat_str=r"\w+", special_tokens={},
+    expected = tiktoken.Encoding("check", pat_str=byte_pairs.PRE_TOKEN, special_tokens={},
                                  mergeable_ranks=vocabulary).encode_ordinary_batch(texts)
-    assert byte_pairs.Encoder(vocabulary, r"\w+").encode(texts) == expected
+    assert [ids.tolist() for ids in byte_pairs.Encoder(vocabulary).encode(texts)] == expected
 
 
 def test_token_round_trip(spark, ranks, odd_docs, no_docs):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +24,10 @@ from tidewater.llm.common import prepare, read
 
 # How this family of vocabularies cuts texts: endings such as 's, words, numbers, other
 # signs, each with a space before it, and white space.
-PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+split = regex.compile(PRE_TOKEN).findall
+# White space of more than one character, or at the end of a text.
+wide_space = re.compile(r"\s\s|\s\Z").search
 
 
 class RankQueue:
@@ -42,11 +46,8 @@ class RankQueue:
             if ranks <= 1:
                 break
 
-    def push(self, rank: int, positions: list[int]) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket += positions
-            return
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Fill an empty bucket."""
         self.buckets[rank] = positions
         for level in self.levels:
             word, bit = rank >> 6, 1 << (rank & 63)
@@ -71,60 +72,85 @@ class RankQueue:
         return rank, sorted(self.buckets.pop(rank))
 
 
-class PairRanks(dict):
-    """Ranks of pairs of tokens by first << 32 | second; ``none`` for those that don't merge.
-    Up to a million pairs are remembered."""
+class Neighbours(dict):
+    """Ranks of one token's pairs with the tokens after it, or before it, as they come up;
+    ``none`` for those that don't merge."""
 
-    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes]):
+    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes], own: int, after: bool):
         super().__init__()
-        self.ranks, self.tokens, self.none = ranks, tokens, len(tokens)
-
-    def __missing__(self, pair: int) -> int:
-        first, second = pair >> 32, pair & 0xFFFFFFFF
-        rank = self.none
-        if first != rank and second != rank:
-            rank = self.ranks.get(self.tokens[first] + self.tokens[second], rank)
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[pair] = rank
+        self.ranks, self.tokens, self.own, self.after = ranks, tokens, tokens[own], after
+        self[len(tokens)] = len(tokens)
+
+    def __missing__(self, other: int) -> int:
+        token = self.tokens[other]
+        pair = self.own + token if self.after else token + self.own
+        self[other] = rank = self.ranks.get(pair, len(self.tokens))
         return rank
 
 
 class Encoder:
-    """Token ids of texts. Ids of pre-tokens are remembered until these hold ``remembered``
-    bytes; the new ones of a batch are merged together, in one queue."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str, remembered: int = 4_000_000):
-        self.ranks, self.remembered, self.held = ranks, remembered, 0
-        self.split = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
-        self.pairs = PairRanks(ranks, tokens_by_id(ranks))
-        self.queue = RankQueue(self.pairs.none)
+    """Token ids of texts. Words and pre-tokens are remembered until they hold ``remembered``
+    characters; new ones are merged together, in one queue for about ``together`` characters."""
+
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 4_000_000,
+                 together: int = 2_000_000):
+        self.ranks, self.tokens = ranks, tokens_by_id(ranks)
+        self.remembered, self.together, self.held = remembered, together, 0
+        # The ids of each word or pre-token as the bytes of 32-bit numbers.
+        self.known: dict[str, bytes] = {}
+        self.neighbours: dict[int, tuple[Neighbours, Neighbours]] = {}
+        none = len(self.tokens)
+        self.queue = RankQueue(none)
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        self.double = np.array([[ranks.get(bytes([a, b]), self.pairs.none) for b in range(256)]
+        self.double = np.array([[ranks.get(bytes([a, b]), none) for b in range(256)]
                                 for a in range(256)])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        pieces = [self.split(text) for text in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= self.together or end == len(texts):
+                found += self._encode(texts[start:end])
+                start, size = end, 0
+        return found
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        # No pre-token reaches across a single space, so words can be looked up as a whole.
+        words = [split(text) if wide_space(text) else text.replace(" ", "\ud800 ").split("\ud800")
+                 for text in texts]
         if self.held > self.remembered:
             self.known.clear()
+            self.neighbours.clear()
             self.held = 0
-        new = []
-        for piece in set(chain.from_iterable(pieces)) - self.known.keys():
+        known, ranks = self.known, self.ranks
+        new = {word: split(word) for word in set(chain.from_iterable(words)).difference(known)}
+        pieces = {}
+        for piece in set(chain.from_iterable(new.values())).difference(known):
             data = piece.encode()
             self.held += len(data)
-            if data in self.ranks:
-                self.known[piece] = [self.ranks[data]]
+            if data in ranks:
+                known[piece] = ranks[data].to_bytes(4, "little")
             else:
-                new.append((piece, data))
-        if new:
-            self.known.update(zip([piece for piece, _ in new], self.merged([d for _, d in new])))
-        return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in pieces]
-
-    def merged(self, pieces: list[bytes]) -> Iterator[list[int]]:
+                pieces[piece] = data
+        if pieces:
+            known.update(zip(pieces, self.merged(list(pieces.values()))))
+        for word, parts in new.items():
+            if len(parts) != 1:
+                self.held += len(word)
+                known[word] = b"".join(map(known.__getitem__, parts))
+        return [np.frombuffer(b"".join(map(known.__getitem__, w)), "<i4") for w in words]
+
+    def _beside(self, rank: int) -> tuple[Neighbours, Neighbours]:
+        both = self.neighbours.get(rank)
+        if both is None:
+            both = self.neighbours[rank] = (Neighbours(self.ranks, self.tokens, rank, True),
+                                            Neighbours(self.ranks, self.tokens, rank, False))
+        return both
+
+    def merged(self, pieces: list[bytes]) -> Iterator[bytes]:
         """The ids of each piece. All pieces lie in one linked list that is cut between them;
         its last place stands for both ends of a piece and merges with nothing."""
-        none, pairs, push = self.pairs.none, self.pairs, self.queue.push
+        none, queue, buckets = len(self.tokens), self.queue, self.queue.buckets
         data = np.frombuffer(b"".join(pieces), np.uint8)
         size, ends = len(data), np.cumsum([len(piece) for piece in pieces])
         places = np.arange(size + 1)
@@ -138,11 +164,12 @@ class Encoder:
         order = np.argsort(ranks, kind="stable")[:np.count_nonzero(ranks != none)]
         starts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
         for rank, same in zip(ranks[order[starts]].tolist(), np.split(order, starts[1:])):
-            push(rank, same.tolist())
+            queue.open(rank, same.tolist())
         tokens = np.append(self.single[data], none).tolist()
         after, before, ranks = after.tolist(), before.tolist(), ranks.tolist()
-        while self.queue.buckets:
-            rank, same = self.queue.pop()
+        while buckets:
+            rank, same = queue.pop()
+            with_next, with_last = self._beside(rank)
             for number, i in enumerate(same):
                 if ranks[i] != rank:
                     continue
@@ -152,24 +179,32 @@ class Encoder:
                 tokens[i] = rank
                 tokens[gone] = -1
                 ranks[gone] = none
-                ranks[i] = with_right = pairs[rank << 32 | tokens[right]]
-                if with_right != none:
-                    push(with_right, [i])
-                with_left = pairs[tokens[left] << 32 | rank]
+                ranks[i] = new = with_next[tokens[right]]
+                lowest = new
+                if new != none:
+                    if new in buckets:
+                        buckets[new].append(i)
+                    else:
+                        queue.open(new, [i])
                 if left != size:
-                    ranks[left] = with_left
-                    if with_left != none:
-                        push(with_left, [left])
-                if with_right < rank or with_left < rank:
+                    ranks[left] = new = with_last[tokens[left]]
+                    if new != none:
+                        if new in buckets:
+                            buckets[new].append(left)
+                        else:
+                            queue.open(new, [left])
+                        if new < lowest:
+                            lowest = new
+                if lowest < rank:
                     # A lower rank has come up, which goes before the rest of this bucket.
                     if number + 1 < len(same):
-                        push(rank, same[number + 1:])
+                        queue.open(rank, same[number + 1:])
                     break
-        alive = np.array(tokens[:-1]) >= 0
-        counts = np.add.reduceat(alive, np.concatenate([[0], ends[:-1]]), dtype=np.int64)
-        ids = [token for token in tokens[:-1] if token >= 0]
-        stops = np.cumsum(counts).tolist()
-        return (ids[a:b] for a, b in zip([0, *stops], stops))
+        ids = np.array(tokens[:-1], "<i4")
+        alive = ids >= 0
+        stops = (4 * np.cumsum(alive)[ends - 1]).tolist()
+        flat = ids[alive].tobytes()
+        return (flat[a:b] for a, b in zip([0, *stops], stops))
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -187,8 +222,8 @@ def tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(content: bytes, pattern: str) -> Encoder:
-    return Encoder(parse_ranks(content), pattern)
+def _encoder(content: bytes) -> Encoder:
+    return Encoder(parse_ranks(content))
 
 
 @lru_cache(maxsize=2)
@@ -203,7 +238,7 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, ranks: bytes, pattern: str = PRE_TOKEN) -> DataFrame:
+def encoded(docs: DataFrame, ranks: bytes) -> DataFrame:
     """(doc_id, ids) of each row of ``docs`` (doc_id, text): the token ids of its whole text.
 
     Null and empty texts have no ids. Strings that look like special tokens are ordinary
@@ -213,11 +248,11 @@ def encoded(docs: DataFrame, ranks: bytes, pattern: str = PRE_TOKEN) -> DataFram
     prepare(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = _encoder(ranks, pattern).encode
+        encode_texts = _encoder(ranks).encode
         for batch in batches:
             ids = encode_texts([text or "" for text in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],

@@ -189,12 +189,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, filter_bits: int = 24,
         for leading, part in held.groupby("leading"):
             rows, n = part[WORDS].to_numpy(), part["n"].to_numpy()
             found = list(frequent_prefixes(rows, n, least, leading))
-            yield pd.DataFrame({"codes": [f[0] for f in found], "n": [f[1] for f in found]})
             # Shorter beginnings are hot words only; other tasks have more of their places.
             for size in range(2, leading):
                 some = rows[:, size - 1] != BREAK
                 short, counts = sums(rows[some, :size], n[some])
-                yield pd.DataFrame({"codes": list(short), "n": counts})
+                found += zip(short.tolist(), counts.tolist())
+            if found:
+                yield pd.DataFrame(found, columns=["codes", "n"])
 
     route = F.xxhash64("w1", "w2", F.when(F.col("leading") > 2, F.col("w3")),
                        F.when(F.col("leading") > 3, F.col("w4")))

@@ -58,13 +58,17 @@ def by_language(frame: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, [word for word in text.split(b" ") if word]
 
 
-def sums(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows of ``values`` and their sums of ``n``. Rows are grouped by a hash and
-    compared in full; in the rare case of equal hashes a row can come twice."""
+def row_hashes(values: np.ndarray) -> np.ndarray:
     key = np.zeros(len(values), np.uint64)
     for column in values.T:
         key = mixed(key * np.uint64(3) + column.view(np.uint64))
-    order = np.argsort(key, kind="stable")
+    return key
+
+
+def sums(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``values`` and their sums of ``n``. Rows are grouped by a hash and
+    compared in full; in the rare case of equal hashes a row can come twice."""
+    order = np.argsort(row_hashes(values), kind="stable")
     values, n = values[order], n[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]).any(axis=1)
@@ -89,11 +93,16 @@ def frequent_prefixes(rows: np.ndarray, n: np.ndarray, least: int, shortest: int
     rows have a sum of ``n`` of ``least`` or more.
 
     A three-way quicksort of pointers to the rows, one word after the other. Parts whose sum
-    is too small are left unsorted.
+    is too small are left unsorted; most are known as such before, from sums over hashes of
+    the first ``shortest`` words.
     """
-    parts = [(np.arange(len(rows)), 0)]
+    slots = row_hashes(rows[:, :shortest]) & np.uint64((4 << len(rows).bit_length()) - 1)
+    slots = slots.view(np.int64)
+    parts = [(np.flatnonzero(np.bincount(slots, n)[slots] >= least), 0)]
     while parts:
         pointers, depth = parts.pop()
+        if not len(pointers):
+            continue
         words = rows[pointers, depth]
         pivot = words[len(words) // 2]
         for part in (pointers[words < pivot], pointers[words > pivot]):

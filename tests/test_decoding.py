@@ -47,6 +47,9 @@ CASES = [
     ("escaped letter", order(event='"Bestellung \\u00fcbernommen"'), 0),
     ("not a number", order(quantity="NaN"), 1),
     ("key is text", order(key='"40718"'), 1),
+    ("bare fraction as a field name", order(extra=', 1.5: "x"'), 1),
+    ("bare exponent as a field name", order(extra=',1e3 :"x"'), 1),
+    ("bare long number as a field name", order(extra=', 1234567890123456:"x"'), 1),
 ]
 
 

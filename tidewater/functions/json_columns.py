@@ -72,9 +72,10 @@ def lenient_boolean(v: Column) -> Column:
 
 
 # Numbers that a JSON parser does not give back as written: with a fraction or an
-# exponent, minus zero, and those of 16 digits or more.
+# exponent, minus zero, and those of 16 digits or more. Before a colon such a number
+# stands for a field name, which makes the text malformed.
 REWRITTEN_NUMBER = (r"(?<![\w.+-])(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
-                    r"|-0|-?[1-9]\d{15,})(?![\w.+-])")
+                    r"|-0|-?[1-9]\d{15,})(?![\w.+-]|\s*:)")
 
 # Characters that stand for an escaped backslash and an escaped quote for a moment.
 ESCAPES = {"\\\\": "\ufdd0", '\\"': "\ufdd1"}

@@ -6,13 +6,15 @@ on the same checkpoint it carries on after the last committed micro-batch.
 Single-topic jobs take ``max_files_per_trigger`` to bound a micro-batch
 during a backlog. The enrichment reads two topics and takes no such limit:
 limits apply per source, so orders could outrun the products they need.
-Records are never dropped for lateness: the jobs set no watermark, so late
-rows update their hour, window or block like any other.
+Records are never dropped for lateness: late rows count in their hour, window
+or block like any other. What was read is remembered as runs of offsets, so a
+record delivered again changes nothing and the memory doesn't grow with the topic.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,33 +37,69 @@ from tidewater.plans.inputs import checked_orders, order_fields, product_fields
 from tidewater.plans.pipeline import Topics, enriched_document
 from tidewater.plans.products import TABLE_COLUMNS, country_products
 from tidewater.functions.json_columns import encode_document
-from tidewater.sources.records import RECORD_ID, read_records_stream
-from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, latest_rows,
+from tidewater.sources.records import RECORD_ID, distinct_records, read_records_stream
+from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, read_batches,
                                        run_to_end, write_batch)
 
+# What names a partition among several topics.
+PARTITION = ["topic", "partition"]
+
 ENRICHED_OUTPUT_SCHEMA = (
     f"key string, value string, {ENRICHED_SCHEMA}, product_partition int, "
     f"product_offset bigint, joined_at timestamp, topic string, {BATCH_COL} bigint")
 
 
+def _for_new_records(spark: SparkSession, source: str | DataFrame, checkpoint: str,
+                     max_files_per_trigger: int | None, every: str | None,
+                     handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Call ``handle`` with the records of each micro-batch that no earlier one had.
+
+    What was read is remembered as runs of offsets beside the checkpoint.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        handle(first_seen(spark, batch, PARTITION, f"{checkpoint}/seen", batch_id), batch_id)
+
+    stream = read_records_stream(spark, source, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(process), checkpoint, every)
+
+
 def stream_records(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    every: str | None = None) -> StreamingQuery:
     """Copy a record stream to a parquet dataset, one row per record, exactly once."""
-    s = read_records_stream(spark, source, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    return run_to_end(s.writeStream.format("parquet").option("path", sink), checkpoint, every)
+    return _for_new_records(
+        spark, source, checkpoint, max_files_per_trigger, every,
+        lambda records, batch_id: write_batch(distinct_records(records), sink, batch_id))
+
+
+def stream_seen_offsets(spark: SparkSession, source: str | DataFrame, checkpoint: str,
+                        max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Keep account of the offsets read from a record stream, as runs of consecutive ones."""
+    return _for_new_records(spark, source, checkpoint, max_files_per_trigger, every,
+                            lambda records, batch_id: None)
+
+
+def read_seen_offsets(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(topic, partition, first_offset, last_offset) of each run read so far. The offsets
+    between two runs of a partition are those that never came."""
+    runs = spark.read.parquet(f"{checkpoint}/seen/slot*")
+    last = runs.agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return runs.join(F.broadcast(last), BATCH_COL).drop(BATCH_COL)
 
 
 def stream_route_orders(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         every: str | None = None) -> StreamingQuery:
     """Route a raw order stream into ``branch=canonical`` and ``branch=dead_letter``."""
-    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
-    labelled = split(c, [("canonical", F.col("is_valid"))], default="dead_letter")
-    rows = labelled.select("partition", "offset", "key", "value", "timestamp",
-                           "branch").dropDuplicates(RECORD_ID)
-    writer = rows.writeStream.format("parquet").option("path", sink).partitionBy("branch")
-    return run_to_end(writer, checkpoint, every)
+    def route(records: DataFrame, batch_id: int) -> None:
+        labelled = split(checked_orders(records), [("canonical", F.col("is_valid"))],
+                         default="dead_letter")
+        rows = distinct_records(labelled.select("partition", "offset", "key", "value", "timestamp",
+                                                "branch"))
+        write_batch(rows, sink, batch_id, ["branch"])
+
+    return _for_new_records(spark, source, checkpoint, max_files_per_trigger, every, route)
 
 
 FIRST_COPY = "copies string, partition int, offset long, key string, value string, micros long"
@@ -116,18 +154,22 @@ def stream_hourly_dead_letter_rate(spark: SparkSession, source: str | DataFrame,
                                    checkpoint: str,
                                    max_files_per_trigger: int | None = None,
                                    every: str | None = None) -> StreamingQuery:
-    """Records and dead letters per UTC hour, kept up to date as records arrive."""
-    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger))
-    records = c.select("partition", "offset", "timestamp", "is_valid").dropDuplicates(RECORD_ID)
-    hourly = records.groupBy(floor_to("timestamp", 3600).alias("hour")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("dead_letters"))
-    return run_to_end(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
-                      checkpoint, every)
+    """Records and dead letters per UTC hour, counted as records arrive: each micro-batch
+    adds the counts of its new records, late ones included."""
+    def count(records: DataFrame, batch_id: int) -> None:
+        rows = distinct_records(checked_orders(records).select("partition", "offset", "timestamp",
+                                                               "is_valid"))
+        write_batch(rows.groupBy(floor_to("timestamp", 3600).alias("hour")).agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("dead_letters")), sink, batch_id)
+
+    return _for_new_records(spark, source, checkpoint, max_files_per_trigger, every, count)
 
 
 def read_hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
-    rows = latest_rows(spark, sink, ["hour"])
+    rows = read_batches(spark, sink, "hour timestamp, records long, dead_letters long")
+    rows = rows.groupBy("hour").agg(
+        F.sum("records").alias("records"), F.sum("dead_letters").alias("dead_letters"))
     return rows.select("hour", "records", "dead_letters",
                        (F.col("dead_letters") / F.col("records")).alias("rate"))
 
@@ -136,23 +178,25 @@ def stream_order_windows(spark: SparkSession, source: str | DataFrame, sink: str
                          window_seconds: int = 600,
                          max_files_per_trigger: int | None = None,
                          every: str | None = None) -> StreamingQuery:
-    """Valid orders and quantity per key country in fixed windows of record time."""
-    c = checked_orders(read_records_stream(spark, source, max_files_per_trigger)).filter(
-        F.col("is_valid"))
-    records = c.select("partition", "offset", "timestamp",
-                       F.col("doc.key.country").alias("country"),
-                       whole_number("doc.value.quantity").alias("quantity")
-                       ).dropDuplicates(RECORD_ID)
-    windows = records.groupBy(floor_to("timestamp", window_seconds).alias("window_start"),
-                              "country").agg(F.count(F.lit(1)).alias("orders"),
-                                             fitting_long(F.sum("quantity")).alias("quantity"))
-    return run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_writer(sink)),
-                      checkpoint, every)
+    """Valid orders and quantity per key country in fixed windows of record time, added up
+    as for the dead letter rate."""
+    def count(records: DataFrame, batch_id: int) -> None:
+        rows = distinct_records(checked_orders(records).filter("is_valid").select(
+            "partition", "offset", "timestamp", F.col("doc.key.country").alias("country"),
+            whole_number("doc.value.quantity").alias("quantity")))
+        write_batch(rows.groupBy(floor_to("timestamp", window_seconds).alias("window_start"),
+                                 "country").agg(F.count(F.lit(1)).alias("orders"),
+                                                F.sum("quantity").alias("quantity")),
+                    sink, batch_id)
+
+    return _for_new_records(spark, source, checkpoint, max_files_per_trigger, every, count)
 
 
 def read_order_windows(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_rows(spark, sink, ["window_start", "country"]).select(
-        "window_start", "country", "orders", "quantity")
+    rows = read_batches(spark, sink, "window_start timestamp, country string, orders long, "
+                                     "quantity decimal(38,0)")
+    return rows.groupBy("window_start", "country").agg(
+        F.sum("orders").alias("orders"), fitting_long(F.sum("quantity")).alias("quantity"))
 
 
 PRODUCT_ROW = T.StructType([
@@ -323,7 +367,7 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A record delivered again in a later micro-batch is the same record.
-        batch = first_seen(spark, batch, ["_side", *RECORD_ID], f"{out_root}/seen", batch_id)
+        batch = first_seen(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
             _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait,

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.offset_ranges import joined_runs, offset_runs, outside_runs
+
 BATCH_COL = "batch_id"
 
 
@@ -31,36 +33,26 @@ def batch_writer(path: str, partition_by: list[str] | None = None):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest written row per key across all micro-batch folders."""
-    df = spark.read.parquet(path)
-    others = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    best = F.max_by(F.struct(*others), F.col(BATCH_COL))
-    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col("_r." + c).alias(c)
-                                                                  for c in others])
-
-
-# Offsets in one folder of the log of seen records.
-SEEN_RANGE = 1_000_000
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches; none if there were none yet."""
+    rows = spark.read.schema(f"{schema}, {BATCH_COL} long").parquet(path)
+    return rows.drop(BATCH_COL)
 
 
-def first_seen(spark: SparkSession, batch: DataFrame, ids: list[str], path: str,
+def first_seen(spark: SparkSession, batch: DataFrame, keys: list[str], path: str,
                batch_id: int) -> DataFrame:
-    """Rows of a micro-batch whose ``ids`` (offset among them) no earlier batch had.
+    """Rows of a micro-batch whose offset no earlier batch had in the partition that
+    ``keys`` name.
 
-    The ids are logged below ``path`` by batch and range of offsets; only the ranges that
-    the batch touches are read. A retried batch replaces its own log.
+    Offsets are kept below ``path`` as runs of consecutive ones, in two folders that take
+    turns: a retried batch starts from the runs before it and replaces its own.
     """
-    ranges = F.floor(F.col("offset") / SEEN_RANGE).cast("long")
-    here = batch.select(*ids).distinct().withColumn("range", ranges)
-    # One row per million offsets between the first and the last of the batch, at most.
-    touched = [r[0] for r in here.select("range").distinct().collect()]
-    log_schema = here.withColumn(BATCH_COL, F.lit(0).cast("long")).schema
-    # The log's folder exists from here on, also for the first batch.
-    write_batch(here, path, batch_id, ["range"])
-    before = (spark.read.schema(log_schema).parquet(path)
-              .where(F.col("range").isin(touched) & (F.col(BATCH_COL) < batch_id)).select(*ids))
-    return batch.join(before, ids, "left_anti") if touched else batch
+    new = offset_runs(batch, keys)
+    before = (spark.read.schema(new.schema).parquet(f"{path}/slot{(batch_id - 1) % 2}")
+              if batch_id else spark.createDataFrame([], new.schema))
+    (joined_runs(before.unionByName(new), keys).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").parquet(f"{path}/slot{batch_id % 2}"))
+    return outside_runs(batch, before, keys)
 
 
 def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from datetime import datetime
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -337,7 +338,8 @@ def read_failure_bursts(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
                          products_source: str | DataFrame, out_root: str, checkpoint: str, country: str = "001",
                          topics: Topics | None = None, every: str | None = None,
-                         wait: bool = False, contract: Contract = ORDER) -> StreamingQuery:
+                         wait: bool = False, contract: Contract = ORDER,
+                         expire_after: int | None = None) -> StreamingQuery:
     """The enrichment over both topics read as streams, with five outputs.
 
     Each micro-batch routes its orders, filters and re-keys both sides,
@@ -353,33 +355,35 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
 
     An order without a current version is dropped. With ``wait`` it is stored instead,
     until the first version of its catalog number arrives, and enriched with that one;
-    ``joined_at`` is then the version's time, else the order's. Orders are checked against
+    ``joined_at`` is then the version's time, else the order's. With ``expire_after`` it waits
+    for that many seconds only: once any record of either topic is later, the order is
+    reported by ``read_expired`` and no version brings it back. Orders are checked against
     ``contract``.
     """
     topics = topics or Topics.for_country(country)
     orders = read_records_stream(spark, orders_source).withColumn("_side", F.lit("order"))
     products = read_records_stream(spark, products_source).withColumn("_side", F.lit("product"))
     both = orders.unionByName(products)
-    state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
     # The folder of enriched orders exists even if no order ever finds a product.
     (spark.createDataFrame([], ENRICHED_OUTPUT_SCHEMA).write.mode("ignore")
-     .partitionBy("topic", BATCH_COL).parquet(f"{out_path}_enriched"))
+     .partitionBy("topic", BATCH_COL).parquet(f"{out_root}/outputs_enriched"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A record delivered again in a later micro-batch is the same record.
         batch = first_seen(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
-            _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait,
-                          contract)
+            _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contract,
+                          expire_after)
         finally:
             batch.unpersist()
 
     return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
 
-def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics, wait,
-                  contract) -> None:
+def _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contract,
+                  expire_after) -> None:
+    state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
     raw_o = batch.filter(F.col("_side") == "order").drop("_side")
     raw_p = batch.filter(F.col("_side") == "product").drop("_side")
     checked = checked_orders(raw_o, contract)
@@ -428,8 +432,9 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics,
                                  how="left" if wait else "inner").withColumn(
                 "joined_at", F.col("timestamp"))
             if wait:
-                pairs = _with_waiting(spark, pairs, orders.columns, new_versions,
-                                      f"{state_path}/waiting", batch_id)
+                pairs = _with_waiting(spark, pairs, orders.columns, new_versions, out_root,
+                                      batch_id, batch.agg(F.max("timestamp")).first()[0],
+                                      expire_after)
             merged = merge_order_product(pairs, keep=[
                 F.col("version_partition").alias("product_partition"),
                 F.col("version_offset").alias("product_offset"), "joined_at"])
@@ -444,11 +449,13 @@ def _enrich_batch(spark, batch, batch_id, state_path, out_path, country, topics,
 
 
 def _with_waiting(spark: SparkSession, pairs: DataFrame, order_columns: list[str],
-                  new_versions: DataFrame, path: str, batch_id: int) -> DataFrame:
+                  new_versions: DataFrame, out_root: str, batch_id: int, latest: datetime | None,
+                  expire_after: int | None) -> DataFrame:
     """The matched pairs of a micro-batch and those of orders whose first version came in it.
 
-    Orders that wait on are stored in the batch's slot below ``path``.
+    Orders that wait on are stored in the batch's slot, and expired ones with the outputs.
     """
+    path = f"{out_root}/product_state/waiting"
     matched = F.col("version_offset").isNotNull()
     waiting = pairs.where(~matched).select(*order_columns)
     if batch_id > 0:
@@ -462,9 +469,26 @@ def _with_waiting(spark: SparkSession, pairs: DataFrame, order_columns: list[str
                 F.col("_v.partition").alias("version_partition"),
                 F.col("_v.offset").alias("version_offset"),
                 *[f"_v.{c}" for c in others if c.startswith("p_")]))
-    (waiting.join(first, "catalog_number", "left_anti").write.mode("overwrite")
+    limit = F.make_dt_interval(secs=F.lit(expire_after))
+    tried = waiting.join(first, "catalog_number", "left").withColumn(
+        "expired_at", F.col("timestamp") + limit)
+    in_time = F.col("joined_at").isNotNull() & F.coalesce(
+        F.col("joined_at") <= F.col("expired_at"), F.lit(True))
+    expired = ~in_time & F.coalesce(F.col("expired_at") < F.lit(latest), F.lit(False))
+    (tried.where(~in_time & ~expired).select(*order_columns).write.mode("overwrite")
      .parquet(f"{path}{batch_id % 2}"))
-    return pairs.where(matched).unionByName(waiting.join(first, "catalog_number"))
+    if expire_after is not None:
+        write_batch(tried.where(expired).select(
+            "order_partition", "order_offset", "catalog_number", "order_number", "timestamp",
+            "expired_at"), f"{out_root}/expired", batch_id)
+    return pairs.where(matched).unionByName(tried.where(in_time).drop("expired_at"))
+
+
+def read_expired(spark: SparkSession, out_root: str) -> DataFrame:
+    """Orders that waited longer than the limit, with the moment at which it passed."""
+    return read_batches(spark, f"{out_root}/expired",
+                        "order_partition int, order_offset long, catalog_number string, "
+                        "order_number string, timestamp timestamp, expired_at timestamp")
 
 
 def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,17 @@ def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-# Numbers are only counted, so their value doesn't matter.
-DECODER = json.JSONDecoder(parse_int=lambda text: 0, parse_float=lambda text: 0,
-                           parse_constant=_no_constant)
+def message_decoder() -> json.JSONDecoder:
+    """Numbers are only counted, so their value doesn't matter."""
+    return json.JSONDecoder(parse_int=lambda text: 0, parse_float=lambda text: 0,
+                            parse_constant=_no_constant)
 
 
-def first_object(text: str | None) -> dict | None:
+def first_object(text: str | None, decoder: json.JSONDecoder) -> dict | None:
     """The JSON object that a text begins with, or None. What follows it is ignored."""
     text = (text or "").lstrip(" \t\r\n")
     try:
-        return DECODER.raw_decode(text)[0] if text.startswith("{") else None
+        return decoder.raw_decode(text)[0] if text.startswith("{") else None
     except (ValueError, RecursionError):
         return None
 
@@ -70,11 +73,15 @@ def inferred_contract(messages: DataFrame, percent: int = 98) -> DataFrame:
     a field is required where its parent object is there, the other rules apply to values
     that are not null, length and pattern to texts only.
     """
+    # Ships these functions with the job, so that executors need not have this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decoder = message_decoder()
         for frame in frames:
             seen: Counter = Counter()
             for text in frame["value"]:
-                document = first_object(text)
+                document = first_object(text, decoder)
                 if document is not None:
                     observe(document, seen)
             if seen:

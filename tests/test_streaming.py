@@ -115,6 +115,18 @@ def test_a_later_copy_writes_nothing_unless_its_id_is_smaller(spark):
     assert {r["timestamp"] for r in kept if r["offset"] < 10} == {T0}
 
 
+def test_copies_are_found_without_python_workers(spark):
+    w = new_work_dir(spark, "test_stream_copy_plan")
+    # Made-up records, one of them on a negative partition, as replayed records are.
+    rows = [("a", "x", -2, 5, 0), ("a", "x", -2, 3, 0), ("a", "x", 1, 0, 0), ("b", "x", 0, 0, 0)]
+    envelope(spark, rows).write.parquet(f"{w}/in/slice=0")
+    query = jobs.stream_dedupe_orders(spark, f"{w}/in/*", f"{w}/out", f"{w}/ckpt")
+    # One Python call for each group of copies would take longer than all other work.
+    assert not query.lastProgress["stateOperators"]
+    kept = jobs.read_deduped(spark, f"{w}/out").collect()
+    assert sorted((r["partition"], r["offset"]) for r in kept) == [(-2, 3), (0, 0)]
+
+
 def test_live_enrichment_equals_batch_for_random_cuts(spark):
     import datetime as dt
     import random

@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 from datetime import datetime
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -103,22 +104,25 @@ def stream_route_orders(spark: SparkSession, source: str | DataFrame, sink: str,
     return _for_new_records(spark, source, checkpoint, max_files_per_trigger, every, route)
 
 
-FIRST_COPY = "copies string, partition int, offset long, key string, value string, micros long"
+FIRST_COPY = ("copies string, partition int, offset long, key string, value string, micros long, "
+              "replaced_partition int, replaced_offset long")
 
+# More than any offset: partition * OFFSETS + offset orders records as (partition, offset) does.
+OFFSETS = Decimal(10 ** 19)
 
-def _keep_first(key, chunks, state):
-    """Per group of copies: emit the smallest (partition, offset) so far, when it changes."""
-    best, row = (state.get if state.exists else None), None
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["partition", "offset"]).iloc[:1]
-        here = (int(top["partition"].iloc[0]), int(top["offset"].iloc[0]))
-        if best is None or here < tuple(best):
-            best, row = here, top
-    if row is not None:
-        state.update(best)
-        yield row
+
+def _first_copies(records: DataFrame) -> DataFrame:
+    """Per group of copies the smallest (partition, offset), found without sorting texts."""
+    place = (F.col("partition") * F.lit(OFFSETS) + F.col("offset")).cast("decimal(38,0)")
+    first = records.groupBy("key", "value", F.unix_micros("timestamp").alias("micros")).agg(
+        F.min(place).alias("_place"))
+    offset = F.pmod("_place", F.lit(OFFSETS))
+    # Nulls have no field in the JSON text, so they differ from empty strings.
+    copies = F.sha2(F.to_json(F.struct("key", "value", "micros")), 256)
+    return first.select(
+        copies.alias("copies"),
+        ((F.col("_place") - offset) / F.lit(OFFSETS)).cast("int").alias("partition"),
+        offset.cast("long").alias("offset"), "key", "value", "micros")
 
 
 def stream_dedupe_orders(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
@@ -126,29 +130,38 @@ def stream_dedupe_orders(spark: SparkSession, source: str | DataFrame, sink: str
                          every: str | None = None) -> StreamingQuery:
     """Keep the first copy (smallest partition, then offset) of each group of copies.
 
-    Copies share key, value and timestamp. The state holds a digest of these and the
-    first record's id for each group, no texts. A later copy writes nothing, unless its
-    id is smaller than that of the copy written before.
+    Copies share key, value and timestamp. The rows written are what the stream remembers:
+    each holds a digest of these and the record's id, and a micro-batch reads digests and
+    ids, no texts, of earlier rows in its own span of time. A later copy writes nothing,
+    unless its id is smaller than that of the copy written before, which it then replaces.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    micros = F.unix_micros("timestamp").alias("micros")
-    # Nulls have no field in the JSON text, so they differ from empty strings.
-    copies = F.sha2(F.to_json(F.struct("key", "value", micros)), 256).alias("copies")
-    records = read_records_stream(spark, source, max_files_per_trigger).select(
-        copies, "partition", "offset", "key", "value", micros)
-    first = records.groupBy("copies").applyInPandasWithState(
-        _keep_first, FIRST_COPY, "partition int, offset long", "append",
-        GroupStateTimeout.NoTimeout)
-    return run_to_end(first.writeStream.outputMode("append").foreachBatch(batch_writer(sink)),
-                      checkpoint, every)
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        first = _first_copies(batch)
+        time = F.unix_micros("timestamp")
+        start, end = batch.agg(F.min(time), F.max(time)).first()
+        seen = (spark.read.schema(f"{FIRST_COPY}, {BATCH_COL} long").parquet(sink) if batch_id
+                else spark.createDataFrame([], f"{FIRST_COPY}, {BATCH_COL} long"))
+        here = F.col("micros").between(F.lit(start), F.lit(end)) | F.col("micros").isNull()
+        before = seen.where((F.col(BATCH_COL) < batch_id) & here).groupBy("copies").agg(
+            F.min(F.struct("partition", "offset")).alias("_old"))
+        kept = first.join(before, "copies", "left").where(
+            F.col("_old").isNull() | (F.struct("partition", "offset") < F.col("_old")))
+        write_batch(kept.select("*", F.col("_old.partition").alias("replaced_partition"),
+                                F.col("_old.offset").alias("replaced_offset")).drop("_old"),
+                    sink, batch_id)
+
+    stream = read_records_stream(spark, source, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(keep_first), checkpoint, every)
 
 
 def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
     """The first copies; where a smaller one came later, that one."""
-    first = F.min(F.struct("partition", "offset", "key", "value", "micros")).alias("_f")
-    return spark.read.parquet(sink).groupBy("copies").agg(first).select(
-        "_f.partition", "_f.offset", "_f.key", "_f.value",
-        F.timestamp_micros("_f.micros").alias("timestamp"))
+    rows = read_batches(spark, sink, FIRST_COPY)
+    replaced = rows.where("replaced_offset is not null").select(
+        "copies", F.col("replaced_partition").alias("partition"),
+        F.col("replaced_offset").alias("offset"))
+    return rows.join(replaced, ["copies", "partition", "offset"], "left_anti").select(
+        "partition", "offset", "key", "value", F.timestamp_micros("micros").alias("timestamp"))
 
 
 def stream_hourly_dead_letter_rate(spark: SparkSession, source: str | DataFrame, sink: str,

@@ -67,3 +67,12 @@ def test_no_enabled_service_gives_no_rows(spark):
     run_services(spark, configs, "unused", "unused", root)
     rows = read_services(spark, configs, root)
     assert rows.count() == 0 and rows.columns[:2] == ["app_id", "order_partition"]
+
+
+def test_many_gaps_are_looked_up_in_one_pass(spark):
+    # Made-up offsets: every third one was read before, each a run of its own.
+    ids = spark.range(0, 60_000).selectExpr("'a' topic", "0 partition", "id offset")
+    runs = ids.where("offset % 3 = 0").selectExpr("topic", "partition", "offset first_offset",
+                                                  "offset last_offset")
+    found = offset_ranges.inside_runs(ids, runs, ["topic", "partition"])
+    assert found.where("offset % 3 = 0").count() == found.count() == 20_000

@@ -38,17 +38,27 @@ def offset_runs(records: DataFrame, keys: list[str]) -> DataFrame:
     return joined_runs(pieces, keys)
 
 
-def outside_runs(records: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``records`` whose offset lies in none of ``runs``.
+def inside_runs(ids: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``ids`` (``keys`` and ``offset``) whose offset lies in one of ``runs``.
 
-    Long runs are looked up only for the blocks of offsets that the records touch.
+    In each block of offsets that the ids touch, ids and starts of runs are sorted together:
+    an id lies in a run if the last run that starts up to it also ends at or after it. Runs
+    may be many, as late records leave gaps.
     """
-    touched = records.select(*keys, _block("offset").alias("_block")).distinct()
-    pieces = touched.join(runs, keys).where(
+    blocks = ids.withColumn("_block", _block("offset"))
+    starts = blocks.select(*keys, "_block").distinct().join(runs, keys).where(
         (F.col("_block") >= _block("first_offset")) & (F.col("_block") <= _block("last_offset")))
-    blocks = records.withColumn("_block", _block("offset"))
-    held = [F.col(f"r.{k}") == F.col(f"p.{k}") for k in [*keys, "_block"]]
-    return blocks.alias("r").join(
-        pieces.alias("p"), [*held, F.col("r.offset").between(F.col("p.first_offset"),
-                                                             F.col("p.last_offset"))],
-        "left_anti").drop("_block")
+    order = Window.partitionBy(*keys, "_block").orderBy("offset")
+    both = blocks.unionByName(
+        starts.select(*keys, "_block", F.col("first_offset").alias("offset"),
+                      F.col("last_offset").alias("_end")), allowMissingColumns=True)
+    # Rows of equal offset are in one another's frame.
+    reached = F.max("_end").over(order.rangeBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("_reached", reached).where(
+        F.col("_end").isNull() & (F.col("_reached") >= F.col("offset"))).select(*ids.columns)
+
+
+def outside_runs(records: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``records`` whose offset lies in none of ``runs``."""
+    ids = [*keys, "offset"]
+    return records.join(inside_runs(records.select(*ids), runs, keys), ids, "left_anti")

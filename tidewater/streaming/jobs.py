@@ -39,7 +39,7 @@ from tidewater.plans.inputs import checked_orders, order_fields, product_fields
 from tidewater.plans.pipeline import Topics, enriched_document
 from tidewater.plans.products import TABLE_COLUMNS, country_products
 from tidewater.functions.json_columns import encode_document
-from tidewater.sources.records import RECORD_ID, distinct_records, read_records_stream
+from tidewater.sources.records import distinct_records, read_records_stream
 from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, read_batches,
                                        run_to_end, write_batch)
 
@@ -382,11 +382,11 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
      .partitionBy("topic", BATCH_COL).parquet(f"{out_root}/outputs_enriched"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A record delivered again in a later micro-batch is the same record.
-        batch = first_seen(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
         batch.persist()
         try:
-            _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contract,
+            # A record delivered again is the same record.
+            records = first_seen(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
+            _enrich_batch(spark, records, batch_id, out_root, country, topics, wait, contract,
                           expire_after)
         finally:
             batch.unpersist()
@@ -394,6 +394,12 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
     return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written once and read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contract,
                   expire_after) -> None:
     state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
@@ -403,62 +409,61 @@ def _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contr
     labelled = split(checked, [(topics.canonical, F.col("is_valid"))],
                      default=topics.dead_letters, label_col="_out")
     routed = labelled.select("key", "value", F.col("_out").alias("topic"), "partition", "offset",
-                             "timestamp", "is_valid", *order_fields()).dropDuplicates(RECORD_ID)
-    routed.persist()
-    try:
-        filtered = (routed.filter(F.col("is_valid") & (F.col("key_country") == F.lit(country)))
-                    .withColumn("key", F.col("catalog_number"))
-                    .withColumn("topic", F.lit(topics.filtered_orders)))
-        kept_p = country_products(raw_p, country, on_error="fail")
-        prod_rows = kept_p.select(
-            F.col("doc.value.catalog_number").alias("key"), "value",
-            F.lit(topics.filtered_products).alias("topic"), "partition", "offset", "timestamp",
-            *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit")
-        ).dropDuplicates(RECORD_ID)
-        orders = filtered.select(
-            F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
-            "timestamp", "key_catalog_number", "key_country", "catalog_number", "order_number",
-            "quantity", "sales_date", "value_country", "event_name", "source_system")
-        first = orders.agg(F.min("timestamp")).first()[0]
-
-        new_versions = joinable_versions(prod_rows.drop("key", "value", "topic"))
-        if batch_id == 0:
-            stored = None
-            versions = new_versions
-        else:
-            stored = spark.read.parquet(f"{state_path}/slot{(batch_id - 1) % 2}").select(
-                *new_versions.columns)
-            versions = stored.unionByName(new_versions)
-        latest_by_key(versions, "catalog_number").write.mode("overwrite").parquet(
-            f"{state_path}/slot{batch_id % 2}")
-        if stored is not None and first is not None:
-            # Versions already in the table are current for every order of
-            # this micro-batch, whatever their own timestamp.
-            visible = stored.withColumn("timestamp", F.least("timestamp", F.lit(first)))
-            versions = visible.unionByName(new_versions)
-        envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
-        outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
-                   .unionByName(prod_rows.select(*envelope)))
-        write_batch(outputs, out_path, batch_id, ["topic"])
-        if first is not None or wait:
-            pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders),
-                                 how="left" if wait else "inner").withColumn(
-                "joined_at", F.col("timestamp"))
-            if wait:
-                pairs = _with_waiting(spark, pairs, orders.columns, new_versions, out_root,
-                                      batch_id, batch.agg(F.max("timestamp")).first()[0],
-                                      expire_after)
-            merged = merge_order_product(pairs, keep=[
-                F.col("version_partition").alias("product_partition"),
-                F.col("version_offset").alias("product_offset"), "joined_at"])
-            enriched = merged.select(
-                F.col("catalog_number").alias("key"),
-                encode_document(enriched_document(merged)).alias("value"),
-                F.lit(topics.enriched).alias("topic"), *ENRICHED_COLUMNS,
-                "product_partition", "product_offset", "joined_at")
-            write_batch(enriched, f"{out_path}_enriched", batch_id, ["topic"])
-    finally:
-        routed.unpersist()
+                             "timestamp", "is_valid", *order_fields())
+    # Stored and read again, so that each record is parsed once and later plans stay short.
+    routed = _stored(routed, f"{state_path}/routed")
+    filtered = (routed.filter(F.col("is_valid") & (F.col("key_country") == F.lit(country)))
+                .withColumn("key", F.col("catalog_number"))
+                .withColumn("topic", F.lit(topics.filtered_orders)))
+    kept_p = country_products(raw_p, country, on_error="fail")
+    prod_rows = kept_p.select(
+        F.col("doc.value.catalog_number").alias("key"), "value",
+        F.lit(topics.filtered_products).alias("topic"), "partition", "offset", "timestamp",
+        *product_fields(), F.col("doc.audit").isNotNull().alias("has_audit"))
+    prod_rows = _stored(prod_rows, f"{state_path}/products")
+    orders = filtered.select(
+        F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+        "timestamp", "key_catalog_number", "key_country", "catalog_number", "order_number",
+        "quantity", "sales_date", "value_country", "event_name", "source_system")
+    first = orders.agg(F.min("timestamp")).first()[0]
+
+    new_versions = joinable_versions(prod_rows.drop("key", "value", "topic"))
+    if batch_id == 0:
+        stored = None
+        versions = new_versions
+    else:
+        stored = spark.read.parquet(f"{state_path}/slot{(batch_id - 1) % 2}").select(
+            *new_versions.columns)
+        versions = stored.unionByName(new_versions)
+    latest_by_key(versions, "catalog_number").write.mode("overwrite").parquet(
+        f"{state_path}/slot{batch_id % 2}")
+    if stored is not None and first is not None:
+        # Versions already in the table are current for every order of
+        # this micro-batch, whatever their own timestamp.
+        visible = stored.withColumn("timestamp", F.least("timestamp", F.lit(first)))
+        versions = visible.unionByName(new_versions)
+    envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
+               .unionByName(prod_rows.select(*envelope)))
+    write_batch(outputs, out_path, batch_id, ["topic"])
+    if first is not None or wait:
+        pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders),
+                             how="left" if wait else "inner").withColumn(
+            "joined_at", F.col("timestamp"))
+        if wait:
+            pairs = _stored(pairs, f"{state_path}/pairs")
+            pairs = _with_waiting(spark, pairs, orders.columns, new_versions, out_root,
+                                  batch_id, batch.agg(F.max("timestamp")).first()[0],
+                                  expire_after)
+        merged = merge_order_product(pairs, keep=[
+            F.col("version_partition").alias("product_partition"),
+            F.col("version_offset").alias("product_offset"), "joined_at"])
+        enriched = merged.select(
+            F.col("catalog_number").alias("key"),
+            encode_document(enriched_document(merged)).alias("value"),
+            F.lit(topics.enriched).alias("topic"), *ENRICHED_COLUMNS,
+            "product_partition", "product_offset", "joined_at")
+        write_batch(enriched, f"{out_path}_enriched", batch_id, ["topic"])
 
 
 def _with_waiting(spark: SparkSession, pairs: DataFrame, order_columns: list[str],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.offset_ranges import joined_runs, offset_runs, outside_runs
+from tidewater.operators.offset_ranges import inside_runs, joined_runs, offset_runs
 
 BATCH_COL = "batch_id"
 
@@ -41,18 +41,29 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def first_seen(spark: SparkSession, batch: DataFrame, keys: list[str], path: str,
                batch_id: int) -> DataFrame:
-    """Rows of a micro-batch whose offset no earlier batch had in the partition that
-    ``keys`` name.
+    """One row for each record of a micro-batch whose offset no earlier batch had in the
+    partition that ``keys`` name.
 
     Offsets are kept below ``path`` as runs of consecutive ones, in two folders that take
-    turns: a retried batch starts from the runs before it and replaces its own.
+    turns: a retried batch starts from the runs before it and replaces its own. The offsets
+    that came again are stored too: they are few, so that Spark can broadcast them and the
+    records are not shuffled.
     """
+    ids, slot = [*keys, "offset"], batch_id % 2
     new = offset_runs(batch, keys)
-    before = (spark.read.schema(new.schema).parquet(f"{path}/slot{(batch_id - 1) % 2}")
+    before = (spark.read.schema(new.schema).parquet(f"{path}/slot{1 - slot}")
               if batch_id else spark.createDataFrame([], new.schema))
     (joined_runs(before.unionByName(new), keys).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{path}/slot{batch_id % 2}"))
-    return outside_runs(batch, before, keys)
+     .write.mode("overwrite").parquet(f"{path}/slot{slot}"))
+    counts = batch.groupBy(*ids).agg((F.count(F.lit(1)) > 1).alias("_twice"))
+    known = inside_runs(counts, before, keys).withColumn("_known", F.lit(True))
+    (counts.where("_twice").withColumn("_known", F.lit(False)).unionByName(known)
+     .groupBy(*ids).agg(F.max("_known").alias("_known"))
+     .write.mode("overwrite").parquet(f"{path}/again{slot}"))
+    again = spark.read.schema(batch.select(*ids).schema.add("_known", "boolean")).parquet(
+        f"{path}/again{slot}")
+    twice = batch.join(again.where("not _known"), ids, "left_semi").dropDuplicates(ids)
+    return batch.join(again, ids, "left_anti").unionByName(twice).select(*batch.columns)
 
 
 def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.offset_ranges import inside_runs, joined_runs, offset_runs
+from tidewater.sources.records import replace_partitions
 
 BATCH_COL = "batch_id"
 
@@ -21,9 +22,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to its own folder, replacing it if the batch is retried."""
     cols = list(partition_by or []) + [BATCH_COL]
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+    replace_partitions(df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), path, cols)
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None):

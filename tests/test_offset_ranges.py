@@ -76,3 +76,12 @@ def test_many_gaps_are_looked_up_in_one_pass(spark):
                                                   "offset last_offset")
     found = offset_ranges.inside_runs(ids, runs, ["topic", "partition"])
     assert found.where("offset % 3 = 0").count() == found.count() == 20_000
+
+
+def test_common_runs_equal_plain_sets(spark):
+    rng = random.Random(4)
+    sides = [{(rng.randrange(3), rng.randrange(120)) for _ in range(200)} for _ in range(2)]
+    runs = [offset_ranges.offset_runs(envelope(spark, [("k", "v", p, o, 0) for p, o in side]), KEYS)
+            for side in sides]
+    found = offset_ranges.single_ids(offset_ranges.common_runs(*runs, KEYS)).collect()
+    assert sorted((r["partition"], r["offset"]) for r in found) == sorted(sides[0] & sides[1])

@@ -7,6 +7,8 @@ number grows with the gaps between the offsets, not with the offsets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,39 @@ def joined_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
                  F.max("last_offset").alias("last_offset")).drop("_run"))
 
 
+def counted_runs(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs within blocks of the offsets in ``records``, which come in any order; those that
+    ``records`` hold more than once have runs of their own, marked ``repeated``.
+
+    The ids are shuffled once: blocks stay together for counting and for numbering.
+    """
+    block = [*keys, "_block"]
+    ids = (records.select(*keys, "offset", _block("offset").alias("_block")).repartition(*block)
+           .groupBy(*block, "offset").agg((F.count(F.lit(1)) > 1).alias("repeated")))
+    place = F.row_number().over(Window.partitionBy(*block, "repeated").orderBy("offset"))
+    return (ids.withColumn("_run", F.col("offset") - place).groupBy(*block, "repeated", "_run")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+            .drop("_block", "_run"))
+
+
 def offset_runs(records: DataFrame, keys: list[str]) -> DataFrame:
     """The runs of the offsets in ``records``, which may repeat and come in any order."""
-    ids = records.select(*keys, "offset").distinct().withColumn("_block", _block("offset"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy("offset"))
-    pieces = (ids.withColumn("_run", F.col("offset") - place).groupBy(*keys, "_block", "_run")
-              .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
-    return joined_runs(pieces, keys)
+    return joined_runs(counted_runs(records, keys), keys)
+
+
+def common_runs(runs: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The offsets that lie both in ``runs`` and in ``others``, as runs. Neither side may
+    overlap itself."""
+    both = runs.select(*keys, "first_offset", "last_offset").unionByName(
+        others.select(*keys, "first_offset", "last_offset"))
+    edges = (both.select(*keys, F.col("first_offset").alias("first_offset"), F.lit(1).alias("_open"))
+             .unionByName(both.select(*keys, (F.col("last_offset") + 1).alias("first_offset"),
+                                      F.lit(-1).alias("_open")))
+             .groupBy(*keys, "first_offset").agg(F.sum("_open").alias("_open")))
+    order = Window.partitionBy(*keys).orderBy("first_offset")
+    return (edges.withColumn("_depth", F.sum("_open").over(order))
+            .withColumn("last_offset", F.lead("first_offset").over(order) - 1)
+            .where("_depth = 2").select(*keys, "first_offset", "last_offset"))
 
 
 def inside_runs(ids: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,3 +90,24 @@ def outside_runs(records: DataFrame, runs: DataFrame, keys: list[str]) -> DataFr
     """The rows of ``records`` whose offset lies in none of ``runs``."""
     ids = [*keys, "offset"]
     return records.join(inside_runs(records.select(*ids), runs, keys), ids, "left_anti")
+
+
+def single_ids(runs: DataFrame) -> DataFrame:
+    """One row with its ``offset`` for each offset of the runs."""
+    return runs.withColumn("offset", F.explode(F.sequence("first_offset", "last_offset"))).drop(
+        "first_offset", "last_offset")
+
+
+def without_repeats(rows: DataFrame, again: DataFrame,
+                    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``derive(rows)`` without rows of known ids, and with one row for each other id of
+    ``again``. ``derive`` works row by row and keeps the ids.
+
+    All but the few repeated rows pass ``derive`` once, before the join: in one piece of
+    generated code with the join above it, a JSON parse runs much slower.
+    """
+    ids = [c for c in again.columns if c != "_known"]
+    derived = derive(rows)
+    once = derived.join(again, ids, "left").where(F.col("_known").isNull()).select(*derived.columns)
+    twice = rows.join(again.where("not _known"), ids, "left_semi").dropDuplicates(ids)
+    return once.unionByName(derive(twice))

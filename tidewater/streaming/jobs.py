@@ -31,17 +31,18 @@ from tidewater.functions.quantities import fitting_long, whole_number
 from tidewater.functions.time_columns import floor_to
 from tidewater.operators.lookup import as_of_lookup, occupied_buckets
 from tidewater.operators.monitoring import failure_blocks
+from tidewater.operators.offset_ranges import without_repeats
 from tidewater.operators.routing import split
 from tidewater.operators.tables import latest_by_key
 from tidewater.plans.enrichment import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, joinable_versions,
                                         merge_order_product)
-from tidewater.plans.inputs import checked_orders, order_fields, product_fields
-from tidewater.plans.pipeline import Topics, enriched_document
+from tidewater.plans.inputs import checked_orders, order_rows, product_fields
+from tidewater.plans.pipeline import Topics, enriched_document, topic_path
 from tidewater.plans.products import TABLE_COLUMNS, country_products
 from tidewater.functions.json_columns import encode_document
-from tidewater.sources.records import distinct_records, read_records_stream
-from tidewater.streaming.sinks import (BATCH_COL, batch_writer, first_seen, read_batches,
-                                       run_to_end, write_batch)
+from tidewater.sources.records import ENVELOPE_COLUMNS, distinct_records, read_records_stream
+from tidewater.streaming.sinks import (BATCH_COL, batch_writer, delivered_again, first_seen,
+                                       read_batches, run_to_end, write_batch)
 
 # What names a partition among several topics.
 PARTITION = ["topic", "partition"]
@@ -373,23 +374,35 @@ def stream_enrich_orders(spark: SparkSession, orders_source: str | DataFrame,
     reported by ``read_expired`` and no version brings it back. Orders are checked against
     ``contract``.
     """
+    both = in_step(read_records_stream(spark, orders_source),
+                   read_records_stream(spark, products_source))
+    return enrich_in_step(spark, both, out_root, checkpoint, country, topics, every, wait, contract,
+                          expire_after)
+
+
+def in_step(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Both topics as one stream, so that a micro-batch holds what each delivered until then.
+    Columns that only one of them has are null for the other."""
+    return orders.withColumn("_side", F.lit("order")).unionByName(
+        products.withColumn("_side", F.lit("product")), allowMissingColumns=True)
+
+
+def enrich_in_step(spark: SparkSession, both: DataFrame, out_root: str, checkpoint: str,
+                   country: str = "001", topics: Topics | None = None, every: str | None = None,
+                   wait: bool = False, contract: Contract = ORDER,
+                   expire_after: int | None = None) -> StreamingQuery:
+    """``stream_enrich_orders`` over one stream of both topics, from ``in_step``. Orders that
+    were checked already (``order_rows``) are taken as they are."""
     topics = topics or Topics.for_country(country)
-    orders = read_records_stream(spark, orders_source).withColumn("_side", F.lit("order"))
-    products = read_records_stream(spark, products_source).withColumn("_side", F.lit("product"))
-    both = orders.unionByName(products)
     # The folder of enriched orders exists even if no order ever finds a product.
     (spark.createDataFrame([], ENRICHED_OUTPUT_SCHEMA).write.mode("ignore")
      .partitionBy("topic", BATCH_COL).parquet(f"{out_root}/outputs_enriched"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # A record delivered again is the same record.
-            records = first_seen(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
-            _enrich_batch(spark, records, batch_id, out_root, country, topics, wait, contract,
-                          expire_after)
-        finally:
-            batch.unpersist()
+        # A record delivered again is the same record.
+        again = delivered_again(spark, batch, ["_side", "partition"], f"{out_root}/seen", batch_id)
+        _enrich_batch(spark, batch, again, batch_id, out_root, country, topics, wait, contract,
+                      expire_after)
 
     return run_to_end(both.writeStream.foreachBatch(process), checkpoint, every)
 
@@ -400,22 +413,29 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contract,
+def _enrich_batch(spark, batch, again, batch_id, out_root, country, topics, wait, contract,
                   expire_after) -> None:
     state_path, out_path = f"{out_root}/product_state", f"{out_root}/outputs"
     raw_o = batch.filter(F.col("_side") == "order").drop("_side")
-    raw_p = batch.filter(F.col("_side") == "product").drop("_side")
-    checked = checked_orders(raw_o, contract)
-    labelled = split(checked, [(topics.canonical, F.col("is_valid"))],
-                     default=topics.dead_letters, label_col="_out")
-    routed = labelled.select("key", "value", F.col("_out").alias("topic"), "partition", "offset",
-                             "timestamp", "is_valid", *order_fields())
-    # Stored and read again, so that each record is parsed once and later plans stay short.
-    routed = _stored(routed, f"{state_path}/routed")
-    filtered = (routed.filter(F.col("is_valid") & (F.col("key_country") == F.lit(country)))
+    raw_p = batch.filter(F.col("_side") == "product").select(*ENVELOPE_COLUMNS)
+    of_orders, of_products = [again.filter(F.col("_side") == side).drop("_side")
+                              for side in ("order", "product")]
+    checked = (without_repeats(raw_o, of_orders) if "is_valid" in batch.columns else
+               without_repeats(raw_o, of_orders, lambda rows: order_rows(rows, contract)))
+    routed = split(checked, [(topics.canonical, F.col("is_valid"))],
+                   default=topics.dead_letters, label_col="topic")
+    # The outputs keep the parsed fields: each record is parsed and written once.
+    fields = routed.drop("topic").schema
+    canonical = f"{topic_path(out_path, topics.canonical)}/{BATCH_COL}={batch_id}"
+    # So that the folder exists without a valid order, too.
+    spark.createDataFrame([], fields).write.mode("overwrite").parquet(canonical)
+    write_batch(routed, out_path, batch_id, ["topic"])
+    filtered = (spark.read.schema(fields).parquet(canonical)
+                .filter(F.col("key_country") == F.lit(country))
                 .withColumn("key", F.col("catalog_number"))
                 .withColumn("topic", F.lit(topics.filtered_orders)))
-    kept_p = country_products(raw_p, country, on_error="fail")
+    filtered = _stored(filtered, f"{state_path}/filtered")
+    kept_p = country_products(without_repeats(raw_p, of_products), country, on_error="fail")
     prod_rows = kept_p.select(
         F.col("doc.value.catalog_number").alias("key"), "value",
         F.lit(topics.filtered_products).alias("topic"), "partition", "offset", "timestamp",
@@ -443,9 +463,8 @@ def _enrich_batch(spark, batch, batch_id, out_root, country, topics, wait, contr
         visible = stored.withColumn("timestamp", F.least("timestamp", F.lit(first)))
         versions = visible.unionByName(new_versions)
     envelope = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    outputs = (routed.select(*envelope).unionByName(filtered.select(*envelope))
-               .unionByName(prod_rows.select(*envelope)))
-    write_batch(outputs, out_path, batch_id, ["topic"])
+    write_batch(filtered.select(*envelope).unionByName(prod_rows.select(*envelope)), out_path,
+                batch_id, ["topic"])
     if first is not None or wait:
         pairs = as_of_lookup(orders, versions, "catalog_number", occupied_buckets(orders),
                              how="left" if wait else "inner").withColumn(

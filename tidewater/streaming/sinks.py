@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.offset_ranges import inside_runs, joined_runs, offset_runs
+from tidewater.operators.offset_ranges import (common_runs, counted_runs, joined_runs, single_ids,
+                                               without_repeats)
 from tidewater.sources.records import replace_partitions
 
 BATCH_COL = "batch_id"
@@ -38,31 +39,38 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.drop(BATCH_COL)
 
 
-def first_seen(spark: SparkSession, batch: DataFrame, keys: list[str], path: str,
-               batch_id: int) -> DataFrame:
-    """One row for each record of a micro-batch whose offset no earlier batch had in the
-    partition that ``keys`` name.
+def delivered_again(spark: SparkSession, batch: DataFrame, keys: list[str], path: str,
+                    batch_id: int) -> DataFrame:
+    """Ids (``keys`` and offset) of a micro-batch that an earlier batch had, ``_known``, or
+    that it holds more than once, not ``_known``.
 
     Offsets are kept below ``path`` as runs of consecutive ones, in two folders that take
-    turns: a retried batch starts from the runs before it and replaces its own. The offsets
-    that came again are stored too: they are few, so that Spark can broadcast them and the
-    records are not shuffled.
+    turns: a retried batch starts from the runs before it and replaces its own. Only runs are
+    compared, and only those that came again are written out as single ids: they are few, so
+    that Spark can broadcast them and the records are not shuffled.
     """
-    ids, slot = [*keys, "offset"], batch_id % 2
-    new = offset_runs(batch, keys)
-    before = (spark.read.schema(new.schema).parquet(f"{path}/slot{1 - slot}")
-              if batch_id else spark.createDataFrame([], new.schema))
-    (joined_runs(before.unionByName(new), keys).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+    slot = batch_id % 2
+    counted = counted_runs(batch, keys)
+    counted.write.mode("overwrite").parquet(f"{path}/read{slot}")
+    new = spark.read.schema(counted.schema).parquet(f"{path}/read{slot}")
+    runs = new.drop("repeated")
+    before = (spark.read.schema(runs.schema).parquet(f"{path}/slot{1 - slot}")
+              if batch_id else spark.createDataFrame([], runs.schema))
+    (joined_runs(before.unionByName(runs), keys).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{path}/slot{slot}"))
-    counts = batch.groupBy(*ids).agg((F.count(F.lit(1)) > 1).alias("_twice"))
-    known = inside_runs(counts, before, keys).withColumn("_known", F.lit(True))
-    (counts.where("_twice").withColumn("_known", F.lit(False)).unionByName(known)
-     .groupBy(*ids).agg(F.max("_known").alias("_known"))
+    again = common_runs(runs, before, keys).withColumn("_known", F.lit(True)).unionByName(
+        new.where("repeated").drop("repeated").withColumn("_known", F.lit(False)))
+    (single_ids(again).groupBy(*keys, "offset").agg(F.max("_known").alias("_known"))
      .write.mode("overwrite").parquet(f"{path}/again{slot}"))
-    again = spark.read.schema(batch.select(*ids).schema.add("_known", "boolean")).parquet(
+    return spark.read.schema(batch.select(*keys, "offset").schema.add("_known", "boolean")).parquet(
         f"{path}/again{slot}")
-    twice = batch.join(again.where("not _known"), ids, "left_semi").dropDuplicates(ids)
-    return batch.join(again, ids, "left_anti").unionByName(twice).select(*batch.columns)
+
+
+def first_seen(spark: SparkSession, batch: DataFrame, keys: list[str], path: str,
+               batch_id: int) -> DataFrame:
+    """One row for each record of a micro-batch whose offset no earlier batch had in the
+    partition that ``keys`` name."""
+    return without_repeats(batch, delivered_again(spark, batch, keys, path, batch_id))
 
 
 def run_to_end(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:

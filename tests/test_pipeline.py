@@ -7,7 +7,7 @@ from documents import order, product
 from helpers import envelope, same_rows
 from tidewater.plans import enrichment
 from tidewater.plans.inputs import raw_orders, raw_products
-from tidewater.plans.pipeline import Topics, enrich_orders_job, read_topic
+from tidewater.plans.pipeline import Topics, enrich_orders_job, read_topic, route_orders
 from tidewater.session import new_work_dir
 
 
@@ -89,3 +89,12 @@ def test_services_in_one_pass_equal_one_job_per_country(spark, data_dir):
     import pandas as pd
     expected = pd.concat(parts, ignore_index=True)
     assert same_rows(expected[list(got.columns)], got)
+
+
+def test_copies_are_found_without_comparing_whole_records(spark):
+    # Made-up records, one of them delivered three times.
+    rows = envelope(spark, [("a", "{}", 0, 1, 0)] * 3 + [("b", "{}", 0, 2, 0)])
+    routed = route_orders(rows, Topics())
+    assert sorted(r["offset"] for r in routed.collect()) == [1, 2]
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[key#" not in plan

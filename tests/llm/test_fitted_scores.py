@@ -95,3 +95,12 @@ def test_preference_weights_order_pairs():
     first = np.where(value[a] > value[b], a, b)
     weights = quality.preference_weights(x[first], x[a + b - first])
     assert ((x[first] - x[a + b - first]) @ weights >= 0).mean() > 0.97
+
+
+def test_every_labelled_document_is_in_a_pair(spark):
+    # Made-up features: each document has its own number.
+    rows = spark.range(1, 3004).selectExpr("id doc_id", "int(id > 3) label", "array(double(id)) x")
+    gaps = [r.gap[0] for r in quality.paired(rows, {0: 3, 1: 3000}).collect()]
+    assert len(gaps) == 3000 and min(gaps) > 0
+    # Each document of label 1 once, so the sum is fixed but for the three others.
+    assert abs(sum(gaps) - (sum(range(4, 3004)) - 1000 * (1 + 2 + 3))) < 1e-6
